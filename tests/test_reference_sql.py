@@ -1,0 +1,61 @@
+"""Every batch job equals its reference SQL on two table sets: a regular one
+and a small one rich in nulls, copies and repeated keys."""
+
+import pytest
+
+from feedpulse.plans import activity_jobs as A
+from feedpulse.plans import activity_jobs_sql as AS
+from feedpulse.plans import edit_jobs as E
+from feedpulse.plans import edit_jobs_sql as ES
+from tests.conftest import tables
+from tests.oracle import assert_same, duck
+
+CASES = [
+    (E.read_edit_feed, ES.READ_EDIT_FEED_SQL),
+    (E.read_channels, ES.READ_CHANNELS_SQL),
+    (E.parse_edits, ES.PARSE_EDITS_SQL),
+    (E.parse_edits_unicode, ES.PARSE_EDITS_UNICODE_SQL),
+    (E.rejected_edits, ES.REJECTED_EDITS_SQL),
+    (E.subscribed_edits, ES.SUBSCRIBED_EDITS_SQL),
+    (E.english_edits, ES.ENGLISH_EDITS_SQL),
+    (E.vandalism_reverts, ES.VANDALISM_REVERTS_SQL),
+    (E.vandalism_counts, ES.VANDALISM_COUNTS_SQL),
+    (E.windowed_edit_counts, ES.WINDOWED_EDIT_COUNTS_SQL),
+    (E.channel_counts, ES.CHANNEL_COUNTS_SQL),
+    (E.page_counts, ES.PAGE_COUNTS_SQL),
+    (E.user_counts, ES.USER_COUNTS_SQL),
+    (E.ranked_channels, ES.RANKED_CHANNELS_SQL),
+    (E.top_channels, ES.TOP_CHANNELS_SQL),
+    (E.top_pages, ES.TOP_PAGES_SQL),
+    (E.top_users, ES.TOP_USERS_SQL),
+    (E.channel_hourly_counts, ES.CHANNEL_HOURLY_COUNTS_SQL),
+    (E.bucket_counts, ES.BUCKET_COUNTS_SQL),
+    (E.page_hourly_vectors, ES.PAGE_HOURLY_VECTORS_SQL),
+    (E.weighted_average, ES.WEIGHTED_AVERAGE_SQL),
+    (E.deviation_about, ES.DEVIATION_ABOUT_SQL),
+    (E.series_mean, ES.SERIES_MEAN_SQL),
+    (E.active_pages, ES.ACTIVE_PAGES_SQL),
+    (E.page_anomalies, ES.PAGE_ANOMALIES_SQL),
+    (E.user_anomalies, ES.USER_ANOMALIES_SQL),
+    (A.read_activity_polls, AS.READ_ACTIVITY_POLLS_SQL),
+    (A.valid_polls, AS.VALID_POLLS_SQL),
+    (A.rejected_polls, AS.REJECTED_POLLS_SQL),
+    (A.parse_activity, AS.PARSE_ACTIVITY_SQL),
+    (A.rejected_activity_elements, AS.REJECTED_ACTIVITY_ELEMENTS_SQL),
+    (A.new_activity, AS.NEW_ACTIVITY_SQL),
+    (A.new_activity_unprimed, AS.NEW_ACTIVITY_UNPRIMED_SQL),
+    (A.member_counts, AS.MEMBER_COUNTS_SQL),
+    (A.member_type_counts, AS.MEMBER_TYPE_COUNTS_SQL),
+    (A.top_members, AS.TOP_MEMBERS_SQL),
+    (A.leaderboard, AS.LEADERBOARD_SQL),
+    (A.member_roster, AS.MEMBER_ROSTER_SQL),
+    (A.roster_as_of, AS.ROSTER_AS_OF_SQL),
+    (A.member_activity, AS.MEMBER_ACTIVITY_SQL),
+]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, job, sql, table_set):
+    d = tables(table_set)
+    assert_same(job(spark, d), duck(d), sql)
