@@ -7,11 +7,15 @@ Windows are ``[as_of - 24 h, as_of)``; ``as_of`` defaults to
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse.functions.timecols import DEFAULT_AS_OF_MS
 from feedpulse.operators import activity as A
 from feedpulse.operators import roster as R
+from feedpulse.operators import sliding as W
+from feedpulse.operators.counts import top_per_group
 from feedpulse.plans import loaders as L
+from feedpulse.session import scratch_path
 
 
 def read_activity_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +87,37 @@ def top_members(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF
 def leaderboard(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """The ranked top-20 activity leaderboard."""
     return top_members(spark, tables_dir, as_of)
+
+
+SLIDING_START_MS = 1772622000000  # 2026-03-04 11:00:00 UTC
+
+
+def sliding_member_counts(spark: SparkSession, tables_dir: str,
+                          start: int = SLIDING_START_MS, end: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """New events per member over 24 hours at every 10-second slide of a range."""
+    activity = A.new_activity(L.polls(spark, tables_dir, distinct=False))
+    return W.sliding_counts(activity, ["username"], start, end, W.SLIDING_ACTIVITY_WINDOW_MS)
+
+
+def sliding_leaderboard(spark: SparkSession, tables_dir: str,
+                        start: int = SLIDING_START_MS, end: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """The top-20 leaderboard at every 10-second slide of a range."""
+    counts = sliding_member_counts(spark, tables_dir, start, end)
+    return top_per_group(counts, ["window_end"], "username", 20).select(
+        "window_end", "rank", "username", "count")
+
+
+def leaderboard_report(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS,
+                       report_dir: str | None = None) -> DataFrame:
+    """Writes the fixed-width leaderboard report (one text file, replacing
+    the previous one) and returns its lines as ``(rank, line)``, read back
+    from the written report."""
+    path = report_dir or scratch_path(spark, "leaderboard-report")
+    write_report(A.leaderboard_lines(leaderboard(spark, tables_dir, as_of)), path)
+    return spark.read.text(path).select(A.report_rank("value").alias("rank"), F.col("value").alias("line"))
+
+
+def write_report(lines: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with the report: one file, lines in rank order.
+    The report holds at most a leaderboard's rows, so one writer suffices."""
+    lines.orderBy("rank").coalesce(1).select("line").write.mode("overwrite").text(path)

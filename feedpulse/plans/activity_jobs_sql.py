@@ -127,3 +127,17 @@ WHERE EXISTS (
     AND NOT EXISTS (SELECT 1 FROM f WHERE f.org = r.org AND f.fetched_at <= a.ts
                       AND (f.fetched_at > r.fetched_at
                            OR (f.fetched_at = r.fetched_at AND f.fetch_id > r.fetch_id))))"""
+
+SLIDING_START_MS = 1772622000000  # 2026-03-04 11:00:00 UTC
+
+SLIDING_MEMBER_COUNTS_SQL = f"""
+SELECT make_timestamptz(s.e_ms * 1000) AS window_end, a.username, count(*) AS count
+FROM (SELECT range * 10000 AS e_ms FROM range({SLIDING_START_MS // 10000}, {AS_OF_MS // 10000 + 1})) s
+JOIN ({NEW_ACTIVITY_SQL}) a ON epoch_ms(a.ts) >= s.e_ms - 86400000 AND epoch_ms(a.ts) < s.e_ms
+GROUP BY ALL"""
+
+SLIDING_LEADERBOARD_SQL = f"""
+SELECT window_end, rank, username, count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY count DESC, username) AS INTEGER) AS rank
+  FROM ({SLIDING_MEMBER_COUNTS_SQL}))
+WHERE rank <= 20"""

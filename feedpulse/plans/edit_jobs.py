@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedpulse.functions.timecols import DEFAULT_AS_OF_MS
 from feedpulse.operators import counts as C
 from feedpulse.operators import edits as E
+from feedpulse.operators import payloads as P
 from feedpulse.operators import series as S
+from feedpulse.operators import sliding as W
 from feedpulse.plans import loaders as L
 
 
@@ -144,3 +146,63 @@ def page_anomalies(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS
 def user_anomalies(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Hourly edit-rate statistics of every busy user per channel."""
     return S.user_anomalies(L.edits(spark, tables_dir), as_of)
+
+
+# Default ranges of the sliding jobs.
+SLIDING_COUNTS_START_MS = 1772622000000  # 2026-03-04 11:00:00 UTC
+SLIDING_ANOMALIES_START_MS = 1772539200000  # 2026-03-03 12:00:00 UTC
+
+
+def sliding_channel_counts(spark: SparkSession, tables_dir: str,
+                           start: int = SLIDING_COUNTS_START_MS, end: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Channel counts over 60 minutes at every 10-second slide of a range."""
+    return W.sliding_counts(L.edits(spark, tables_dir), ["channel"], start, end, C.COUNT_WINDOW_MS)
+
+
+def sliding_top_pages(spark: SparkSession, tables_dir: str,
+                      start: int = SLIDING_COUNTS_START_MS, end: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Top 20 pages per channel at every 10-second slide of a range."""
+    return W.sliding_top(L.edits(spark, tables_dir), ["channel"], "page", start, end, C.COUNT_WINDOW_MS)
+
+
+def sliding_top_users(spark: SparkSession, tables_dir: str,
+                      start: int = SLIDING_COUNTS_START_MS, end: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Top 20 users per channel at every 10-second slide of a range."""
+    return W.sliding_top(L.edits(spark, tables_dir), ["channel"], "username", start, end, C.COUNT_WINDOW_MS)
+
+
+def sliding_anomalies(spark: SparkSession, tables_dir: str,
+                      start: int = SLIDING_ANOMALIES_START_MS, end: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Page rate statistics at every 10-minute instant of a range."""
+    return W.sliding_rate_anomalies(L.edits(spark, tables_dir), ["channel", "page"], start, end)
+
+
+def edit_log_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed edit as JSON arrays per 10-second batch."""
+    return P.edit_log_payload(L.edits(spark, tables_dir))
+
+
+def vandalism_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vandalism reverts as JSON arrays per 10-second batch."""
+    return P.vandalism_payload(E.vandalism_reverts(L.edits(spark, tables_dir)))
+
+
+def channel_counts_payload(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """The channel-count envelope at an instant."""
+    ranked = C.ranked_channels(C.channel_counts(L.edits(spark, tables_dir), as_of))
+    return P.channel_counts_payload(ranked, as_of)
+
+
+def top_pages_payload(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """The top-pages envelope at an instant."""
+    return P.top_pages_payload(C.top_pages(C.page_counts(L.edits(spark, tables_dir), as_of)), as_of)
+
+
+def top_users_payload(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """The top-users envelope at an instant."""
+    return P.top_users_payload(C.top_users(C.user_counts(L.edits(spark, tables_dir), as_of)), as_of)
+
+
+def anomalies_payload(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Page rate statistics at an instant as chunked JSON arrays."""
+    return P.anomalies_payload(S.page_anomalies(L.edits(spark, tables_dir), as_of), as_of)

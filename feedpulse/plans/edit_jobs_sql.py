@@ -155,3 +155,48 @@ FROM ({_stats(key)}) WHERE active > 10"""
 
 PAGE_ANOMALIES_SQL = _anomalies("page")
 USER_ANOMALIES_SQL = _anomalies("username")
+
+# Sliding jobs: every slide end joined with the rows of its own window.
+SLIDING_COUNTS_START_MS = 1772622000000  # 2026-03-04 11:00:00 UTC
+SLIDING_ANOMALIES_START_MS = 1772539200000  # 2026-03-03 12:00:00 UTC
+
+_SLIDES = f"""SELECT range * 10000 AS e_ms
+FROM range({SLIDING_COUNTS_START_MS // 10000}, {AS_OF_MS // 10000 + 1})"""
+
+
+def _sliding(keys: str) -> str:
+    return f"""
+SELECT make_timestamptz(s.e_ms * 1000) AS window_end, {keys}, count(*) AS count
+FROM ({_SLIDES}) s JOIN ({PARSE_EDITS_SQL}) e
+  ON epoch_ms(e.ts) >= s.e_ms - 3600000 AND epoch_ms(e.ts) < s.e_ms
+GROUP BY ALL"""
+
+
+SLIDING_CHANNEL_COUNTS_SQL = _sliding("e.channel")
+
+
+def _sliding_top(item: str) -> str:
+    return f"""
+SELECT window_end, channel, rank, {item}, count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end, channel ORDER BY count DESC, {item}) AS INTEGER) AS rank
+  FROM ({_sliding(f"e.channel, e.{item}")}))
+WHERE rank <= 20"""
+
+
+SLIDING_TOP_PAGES_SQL = _sliding_top("page")
+SLIDING_TOP_USERS_SQL = _sliding_top("username")
+
+SLIDING_ANOMALIES_SQL = f"""
+WITH s AS (SELECT range * 600000 AS e_ms
+           FROM range({SLIDING_ANOMALIES_START_MS // 600000}, {AS_OF_MS // 600000 + 1})),
+b AS (SELECT s.e_ms, e.channel, e.page, (s.e_ms - epoch_ms(e.ts)) // 3600000 AS bucket, count(*) AS c
+      FROM s JOIN ({PARSE_EDITS_SQL}) e
+        ON epoch_ms(e.ts) > s.e_ms - 86400000 AND epoch_ms(e.ts) <= s.e_ms
+      GROUP BY ALL),
+st AS (SELECT e_ms, channel, page,
+              sum((24 - bucket) * c)::HUGEINT AS sw, sum(c)::HUGEINT AS s1, sum(c * c)::HUGEINT AS s2,
+              count(*) AS active, CAST(coalesce(sum(c) FILTER (WHERE bucket = 0), 0) AS BIGINT) AS newest
+       FROM b GROUP BY ALL)
+SELECT make_timestamptz(e_ms * 1000) AS as_of, channel, page, {_MEAN} AS mean, {_DEV} AS standard_deviation,
+       newest AS count
+FROM st WHERE active > 10"""

@@ -51,6 +51,13 @@ CASES = [
     (A.member_roster, AS.MEMBER_ROSTER_SQL),
     (A.roster_as_of, AS.ROSTER_AS_OF_SQL),
     (A.member_activity, AS.MEMBER_ACTIVITY_SQL),
+    (A.leaderboard_report, AS.LEADERBOARD_REPORT_SQL),
+    (E.sliding_channel_counts, ES.SLIDING_CHANNEL_COUNTS_SQL),
+    (E.sliding_top_pages, ES.SLIDING_TOP_PAGES_SQL),
+    (E.sliding_top_users, ES.SLIDING_TOP_USERS_SQL),
+    (E.sliding_anomalies, ES.SLIDING_ANOMALIES_SQL),
+    (A.sliding_member_counts, AS.SLIDING_MEMBER_COUNTS_SQL),
+    (A.sliding_leaderboard, AS.SLIDING_LEADERBOARD_SQL),
 ]
 
 
