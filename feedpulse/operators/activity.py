@@ -45,21 +45,24 @@ def rejected_polls(polls: DataFrame) -> DataFrame:
             .select("username", "poll_seq", "ts", "status", reason.alias("reason")))
 
 
-def activity_elements(polls: DataFrame) -> DataFrame:
-    """One row per element of every valid poll body, classified.
-
-    Columns: ``username, poll_seq, ts, pos`` (index in the body), ``id``,
-    ``event_type`` and ``reason`` (null for a well-formed event, else
-    ``not_object``, ``bad_id`` or ``bad_type``). Bodies are parsed where they
-    are read; nothing is shuffled here.
+def poll_elements(polls: DataFrame) -> DataFrame:
+    """Every poll with one row per body element, or one row with a null
+    ``pos`` when the poll is invalid or its array is empty.
+
+    Columns: ``username, poll_seq, ts, pos, id, event_type`` and ``reason``
+    (null for a well-formed event, else ``not_object``, ``bad_id``,
+    ``bad_type``, or ``no_element`` for the placeholder row). Bodies are
+    parsed where they are read; nothing is shuffled here.
     """
     arr = json_array_elements(parsed_json("body"))
-    el = (polls.where(F.col("status") == 200)
-          .select("username", "poll_seq", "ts", F.posexplode(arr).alias("pos", "_e")))
+    usable = F.coalesce((F.col("status") == 200) & arr.isNotNull(), F.lit(False))
+    el = polls.select("username", "poll_seq", "ts",
+                      F.posexplode_outer(F.when(usable, arr)).alias("pos", "_e"))
     id_value = whole_number(string_field("_e", "id"))
     type_value = string_field("_e", "type")
     type_ok = type_value.isin(*schemas.EVENT_TYPES)
-    reason = (F.when(id_value.isNotNull() & F.coalesce(type_ok, F.lit(False)), F.lit(None).cast("string"))
+    reason = (F.when(F.col("pos").isNull(), "no_element")
+              .when(id_value.isNotNull() & F.coalesce(type_ok, F.lit(False)), F.lit(None).cast("string"))
               .when(~is_json_object("_e"), "not_object")
               .when(id_value.isNull(), "bad_id")
               .otherwise("bad_type"))
@@ -67,6 +70,12 @@ def activity_elements(polls: DataFrame) -> DataFrame:
                      type_value.alias("event_type"), reason.alias("reason"))
 
 
+def activity_elements(polls: DataFrame) -> DataFrame:
+    """One classified row per element of every valid poll body (see
+    :func:`poll_elements`; placeholder rows are left out)."""
+    return poll_elements(polls).where(F.col("pos").isNotNull())
+
+
 def _distinct_events(polls: DataFrame) -> DataFrame:
     """Well-formed events, one per (poll, position): a response that landed
     twice yields the same positions and collapses here, on the small parsed
@@ -147,5 +156,5 @@ def report_rank(line_col: str = "value"):
 
 
 __all__ = ["valid_polls", "rejected_polls", "activity_elements", "parse_activity",
-           "rejected_activity_elements", "new_activity", "member_counts", "member_type_counts",
+           "rejected_activity_elements", "poll_elements", "new_activity", "member_counts", "member_type_counts",
            "top_members", "leaderboard_lines", "report_rank"]

@@ -44,6 +44,22 @@ def rejected_edits(raw: DataFrame, ascii_only: bool = True) -> DataFrame:
             .select("channel", "message", "ts"))
 
 
+def split_edits(raw: DataFrame, ascii_only: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(tagged, edits, rejects)`` from one parse of each line.
+
+    ``tagged`` carries the parse result; persist it when both outputs are
+    written, so each line is matched once.
+    """
+    tagged = _with_fields(raw, ascii_only)
+    f = F.col(_FIELDS)
+    edits = (tagged.where(is_edit(f))
+             .select(F.expr("substring(channel, 2)").alias("channel"),
+                     f[1].alias("page"), f[2].alias("diff"), f[3].alias("username"),
+                     f[4].alias("comment"), "ts"))
+    rejects = tagged.where(~is_edit(f)).select("channel", "message", "ts")
+    return tagged, edits, rejects
+
+
 def subscribed_edits(raw: DataFrame, channels: DataFrame) -> DataFrame:
     """Feed lines whose channel is on the list, compared ignoring ASCII case.
 

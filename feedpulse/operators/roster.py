@@ -65,16 +65,19 @@ def member_roster(pages: DataFrame) -> DataFrame:
             .select("org", "fetch_id", "fetched_at", "login"))
 
 
-def latest_fetches(pages: DataFrame, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
-    """Each org's latest fetch at or before ``T`` (ties by greater fetch_id)."""
-    f = fetch_times(pages).where(F.col("fetched_at") <= instant(as_of_ms))
+def latest_fetches(pages: DataFrame, as_of_ms: int | None = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Each org's latest fetch at or before ``T`` (ties by greater fetch_id);
+    with ``as_of_ms=None`` simply its latest fetch."""
+    f = fetch_times(pages)
+    if as_of_ms is not None:
+        f = f.where(F.col("fetched_at") <= instant(as_of_ms))
     best = F.max(F.struct("fetched_at", "fetch_id")).alias("_best")
     return (f.groupBy("org").agg(best)
             .select("org", F.col("_best.fetch_id").alias("fetch_id"),
                     F.col("_best.fetched_at").alias("fetched_at")))
 
 
-def roster_as_of(pages: DataFrame, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def roster_as_of(pages: DataFrame, as_of_ms: int | None = DEFAULT_AS_OF_MS) -> DataFrame:
     """The roster in force at ``T``: per org, the members of its latest fetch
     at or before ``T`` (no rows when that fetch yielded no members)."""
     roster = member_roster(pages).select(*_FETCH, "login")

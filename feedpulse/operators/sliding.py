@@ -69,38 +69,39 @@ def sliding_top(df: DataFrame, group: list[str], item: str, start_ms: int, end_m
     return top_per_group(counts, ["window_end", *group], item, k)
 
 
-def sliding_rate_anomalies(edits: DataFrame, keys: list[str], start_ms: int, end_ms: int,
-                           slide_ms: int = ANOMALY_SLIDE_MS, bucket_ms: int = HOUR_MS,
-                           n: int = BUCKETS, min_active: int = MIN_ACTIVE_BUCKETS) -> DataFrame:
-    """Hourly edit-rate statistics at every slide instant ``E`` in ``[start, end]``.
-
-    Rows are counted in right-closed panes ``((p-1) slide, p slide]``; at
-    instant ``e`` pane ``p`` lies in bucket ``(e - p) div (bucket / slide)``.
-    A key needs more than ``min_active`` distinct busy panes in the whole span
-    to pass the gate at any instant, so keys below that are dropped before the
-    per-instant expansion; the pane list kept per key is bounded by the span.
+def anomaly_panes(edits: DataFrame, keys: list[str], slide_ms: int = ANOMALY_SLIDE_MS) -> DataFrame:
+    """``(*keys, pane, n)``: counts in right-closed panes ``((p-1) slide, p slide]``."""
+    pane = F.floor((F.unix_millis("ts") - F.lit(1)) / F.lit(slide_ms)) + 1
+    return (edits.select(*keys, pane.alias("pane"))
+            .groupBy(*keys, "pane").agg(F.count(F.lit(1)).alias("n")))
+
+
+def anomalies_from_panes(panes: DataFrame, keys: list[str], e1: int, e2: int,
+                         slide_ms: int = ANOMALY_SLIDE_MS, bucket_ms: int = HOUR_MS,
+                         n: int = BUCKETS, min_active: int = MIN_ACTIVE_BUCKETS) -> DataFrame:
+    """Rate statistics at every instant ``e * slide`` for ``e`` in ``[e1, e2]``
+    from right-closed pane counts ``(*keys, pane, n)``.
+
+    At instant ``e`` pane ``p`` lies in bucket ``(e - p) div (bucket / slide)``.
+    A key needs more than ``min_active`` busy panes in the span to pass the
+    gate at any instant, so keys below that are dropped before the
+    per-instant expansion; the pane list kept per key is bounded by the span
+    (``(e2 - e1) + n * bucket / slide`` panes), not by the data.
     """
     if bucket_ms % slide_ms:
         raise ValueError("the bucket must be a whole number of slides")
     per = bucket_ms // slide_ms
     reach = n * per
-    e1, e2 = slide_range(start_ms, end_ms, slide_ms)
-    lo_ms, hi_ms = e1 * slide_ms - n * bucket_ms, e2 * slide_ms
-    ms = F.unix_millis("ts")
-    pane = F.floor((ms - F.lit(1)) / F.lit(slide_ms)) + 1
-    panes = (edits.where((F.col("ts") > F.timestamp_millis(F.lit(lo_ms)))
-                         & (F.col("ts") <= F.timestamp_millis(F.lit(hi_ms))))
-             .select(*keys, pane.alias("_p"))
-             .groupBy(*keys, "_p").agg(F.count(F.lit(1)).alias("_n")))
-    busy = (panes.groupBy(*keys).agg(F.collect_list(F.struct("_p", "_n")).alias("_panes"))
+    span = panes.where((F.col("pane") > F.lit(e1 - reach)) & (F.col("pane") <= F.lit(e2)))
+    busy = (span.groupBy(*keys).agg(F.collect_list(F.struct("pane", "n")).alias("_panes"))
             .where(F.size("_panes") > min_active))
     cells = (busy.select(*keys, F.inline("_panes"))
-             .withColumn("_lo", F.greatest(F.col("_p"), F.lit(e1)))
-             .withColumn("_hi", F.least(F.col("_p") + reach - 1, F.lit(e2)))
+             .withColumn("_lo", F.greatest(F.col("pane"), F.lit(e1)))
+             .withColumn("_hi", F.least(F.col("pane") + reach - 1, F.lit(e2)))
              .where(F.col("_lo") <= F.col("_hi"))
              .withColumn("_e", F.explode(F.sequence("_lo", "_hi"))))
-    bucket = F.floor((F.col("_e") - F.col("_p")) / F.lit(per))
-    sums = [F.coalesce(F.sum(F.when(bucket == i, F.col("_n"))), F.lit(0)).alias(f"c{i}")
+    bucket = F.floor((F.col("_e") - F.col("pane")) / F.lit(per))
+    sums = [F.coalesce(F.sum(F.when(bucket == i, F.col("n"))), F.lit(0)).alias(f"c{i}")
             for i in range(n)]
     wide = cells.groupBy("_e", *keys).agg(*sums)
     stats = series_statistics(wide, ["_e", *keys], n)
@@ -111,5 +112,17 @@ def sliding_rate_anomalies(edits: DataFrame, keys: list[str], start_ms: int, end
                     F.col("newest").alias("count")))
 
 
+def sliding_rate_anomalies(edits: DataFrame, keys: list[str], start_ms: int, end_ms: int,
+                           slide_ms: int = ANOMALY_SLIDE_MS, bucket_ms: int = HOUR_MS,
+                           n: int = BUCKETS, min_active: int = MIN_ACTIVE_BUCKETS) -> DataFrame:
+    """Hourly edit-rate statistics at every slide instant ``E`` in ``[start, end]``."""
+    e1, e2 = slide_range(start_ms, end_ms, slide_ms)
+    lo_ms, hi_ms = e1 * slide_ms - n * bucket_ms, e2 * slide_ms
+    recent = edits.where((F.col("ts") > F.timestamp_millis(F.lit(lo_ms)))
+                         & (F.col("ts") <= F.timestamp_millis(F.lit(hi_ms))))
+    return anomalies_from_panes(anomaly_panes(recent, keys, slide_ms), keys, e1, e2,
+                                slide_ms, bucket_ms, n, min_active)
+
+
 SLIDING_COUNT_WINDOW_MS = HOUR_MS
 SLIDING_ACTIVITY_WINDOW_MS = DAY_MS

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse import schemas
+from feedpulse.sources.feed import stream_parquet
 
 
 def read_activity_polls(spark: SparkSession, path: str, stream: bool = False,
@@ -19,10 +20,7 @@ def read_activity_polls(spark: SparkSession, path: str, stream: bool = False,
     rows instead. As a stream rows are returned as they land.
     """
     if stream:
-        r = spark.readStream.schema(schemas.POLLS)
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        return r.parquet(path)
+        return stream_parquet(spark.readStream.schema(schemas.POLLS), path, max_files_per_trigger)
     df = spark.read.schema(schemas.POLLS).parquet(path)
     return df.dropDuplicates(["username", "poll_seq"]) if distinct else df
 

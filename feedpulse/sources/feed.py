@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedpulse import schemas
 from feedpulse.functions.text import strip_whitespace
@@ -18,13 +21,21 @@ def read_edit_feed(spark: SparkSession, path: str, stream: bool = False,
     every row once over the run.
     """
     if stream:
-        r = spark.readStream.schema(schemas.RAW_MESSAGES)
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        return r.parquet(path)
+        return stream_parquet(spark.readStream.schema(schemas.RAW_MESSAGES), path, max_files_per_trigger)
     return spark.read.schema(schemas.RAW_MESSAGES).parquet(path)
 
 
+def stream_parquet(reader: DataStreamReader, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over a landing folder. A path naming one file is
+    watched through its folder, restricted to that file name."""
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
+
+
 def default_channels(spark: SparkSession) -> DataFrame:
     """The six channels subscribed when no list is given."""
     return spark.createDataFrame([(c,) for c in schemas.DEFAULT_CHANNELS], schemas.CHANNELS)
