@@ -200,3 +200,23 @@ st AS (SELECT e_ms, channel, page,
 SELECT make_timestamptz(e_ms * 1000) AS as_of, channel, page, {_MEAN} AS mean, {_DEV} AS standard_deviation,
        newest AS count
 FROM st WHERE active > 10"""
+
+# Envelope payloads: the exact compact JSON text.
+CHANNEL_COUNTS_PAYLOAD_SQL = f"""
+SELECT {AS_OF} AS as_of,
+       json_object('timestamp', {AS_OF_MS}::BIGINT, 'page_edits', coalesce(
+         (SELECT to_json(list(json_object('channel', channel, 'count', count) ORDER BY rank))
+          FROM ({RANKED_CHANNELS_SQL})), '[]'::JSON))::VARCHAR AS payload"""
+
+
+def _top_envelope(key: str, item: str, sql: str) -> str:
+    return f"""
+SELECT {AS_OF} AS as_of,
+       json_object('timestamp', {AS_OF_MS}::BIGINT, '{key}', coalesce(
+         (SELECT to_json(list(json_object('channel', channel, '{item}', {item}, 'count', count)
+                              ORDER BY channel, rank))
+          FROM ({sql})), '[]'::JSON))::VARCHAR AS payload"""
+
+
+TOP_PAGES_PAYLOAD_SQL = _top_envelope("top_pages", "page", TOP_PAGES_SQL)
+TOP_USERS_PAYLOAD_SQL = _top_envelope("top_users", "username", TOP_USERS_SQL)

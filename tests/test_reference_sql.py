@@ -56,6 +56,9 @@ CASES = [
     (E.sliding_top_pages, ES.SLIDING_TOP_PAGES_SQL),
     (E.sliding_top_users, ES.SLIDING_TOP_USERS_SQL),
     (E.sliding_anomalies, ES.SLIDING_ANOMALIES_SQL),
+    (E.channel_counts_payload, ES.CHANNEL_COUNTS_PAYLOAD_SQL),
+    (E.top_pages_payload, ES.TOP_PAGES_PAYLOAD_SQL),
+    (E.top_users_payload, ES.TOP_USERS_PAYLOAD_SQL),
     (A.sliding_member_counts, AS.SLIDING_MEMBER_COUNTS_SQL),
     (A.sliding_leaderboard, AS.SLIDING_LEADERBOARD_SQL),
 ]
