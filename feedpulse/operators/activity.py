@@ -55,9 +55,8 @@ def poll_elements(polls: DataFrame) -> DataFrame:
     parsed where they are read; nothing is shuffled here.
     """
     arr = json_array_elements(parsed_json("body"))
-    usable = F.coalesce((F.col("status") == 200) & arr.isNotNull(), F.lit(False))
     el = polls.select("username", "poll_seq", "ts",
-                      F.posexplode_outer(F.when(usable, arr)).alias("pos", "_e"))
+                      F.posexplode_outer(F.when(F.col("status") == 200, arr)).alias("pos", "_e"))
     id_value = whole_number(string_field("_e", "id"))
     type_value = string_field("_e", "type")
     type_ok = type_value.isin(*schemas.EVENT_TYPES)

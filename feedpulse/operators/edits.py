@@ -18,7 +18,11 @@ _FIELDS = "_fields"
 
 
 def _with_fields(raw: DataFrame, ascii_only: bool) -> DataFrame:
-    return raw.withColumn(_FIELDS, edit_fields("message", ascii_only))
+    """``raw`` plus the parse result. The result comes out of a one-element
+    ``explode`` so that filters on it stay above the parse: a plain column
+    would let the optimizer copy the regex into a pushed-down filter and
+    match every line twice."""
+    return raw.select(*raw.columns, F.explode(F.array(edit_fields("message", ascii_only))).alias(_FIELDS))
 
 
 def parse_edits(raw: DataFrame, ascii_only: bool = True) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from feedpulse.operators.edits import parse_edits
 from feedpulse.session import table_path
 from feedpulse.sources import read_activity_polls, read_channels, read_edit_feed, read_roster_pages
+from feedpulse.sources.feed import spread
 
 
 def raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_edit_feed(spark, table_path(tables_dir, "raw_messages"))
+    return spread(read_edit_feed(spark, table_path(tables_dir, "raw_messages")))
 
 
 def edits(spark: SparkSession, tables_dir: str, ascii_only: bool = True) -> DataFrame:
@@ -22,7 +23,9 @@ def channels(spark: SparkSession, tables_dir: str | None) -> DataFrame:
 
 
 def polls(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    return read_activity_polls(spark, table_path(tables_dir, "polls"), distinct=distinct)
+    p = read_activity_polls(spark, table_path(tables_dir, "polls"), distinct=False)
+    p = spread(p)
+    return p.dropDuplicates(["username", "poll_seq"]) if distinct else p
 
 
 def roster_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

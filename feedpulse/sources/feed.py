@@ -59,3 +59,17 @@ def read_channels(spark: SparkSession, path: str | None = None, fmt: str = "parq
     return (raw.select(line.alias("channel"))
             .where(F.col("channel").startswith("#"))
             .distinct())
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when the scan comes in fewer splits, e.g. one large
+    file with a single row group. Per-row parsing after it then uses every
+    core. Scans that already have enough splits are returned unchanged, so on
+    a large input this adds nothing. Filters and column pruning still reach
+    the scan below the exchange.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -3,6 +3,7 @@ checkpoint give the same results as the batch jobs over all rows."""
 
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ def _split(src, dest_dir, parts, order_by=None):
     return paths
 
 
+def _land(paths, landing):
+    """Copy files into the landing folder with increasing modification
+    times: the file source takes new files in that order."""
+    base = time.time() - 1000
+    for i, p in enumerate(paths):
+        dest = shutil.copy(p, landing)
+        os.utime(dest, (base + i, base + i))
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
@@ -42,12 +52,11 @@ def test_edit_feed_across_batches_and_restart(spark, scratch):
     staged = _split(src, f"{scratch}/staged", 3)
     landing = f"{scratch}/landing"
     os.makedirs(landing)
-    for p in staged[:2]:
-        shutil.copy(p, landing)
+    _land(staged[:2], landing)
     out = f"{scratch}/app"
     outputs = Outputs(anomalies=False)
     run_edit_feed(spark, landing, out, subscribe=False, outputs=outputs, max_files_per_trigger=1)
-    shutil.copy(staged[2], landing)
+    _land(staged[2:], landing)
     app = run_edit_feed(spark, landing, out, subscribe=False, outputs=outputs, max_files_per_trigger=1)
 
     raw = read_edit_feed(spark, src)
@@ -80,11 +89,10 @@ def test_activity_marks_survive_batches_and_restart(spark, scratch):
     staged = _split(src, f"{scratch}/staged", 3, order_by=[("poll_seq", "ascending")])
     landing = f"{scratch}/landing"
     os.makedirs(landing)
-    shutil.copy(staged[0], landing)
+    _land(staged[:1], landing)
     out = f"{scratch}/ingest"
     run_activity_ingest(spark, landing, out, max_files_per_trigger=1)
-    for p in staged[1:]:
-        shutil.copy(p, landing)
+    _land(staged[1:], landing)
     run_activity_ingest(spark, landing, out, max_files_per_trigger=1)
     got = spark.read.parquet(f"{out}/activity")
     want = A.new_activity(read_activity_polls(spark, src, distinct=False))
