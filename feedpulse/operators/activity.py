@@ -19,6 +19,7 @@ from feedpulse.functions.jsoncols import (is_json_object, json_array_elements, p
 from feedpulse.functions.timecols import DAY_MS, DEFAULT_AS_OF_MS
 from feedpulse.operators.counts import ranked, windowed_counts
 from feedpulse.operators.scan import previous_max
+from feedpulse.session import materialized
 
 ACTIVITY_WINDOW_MS = DAY_MS
 _POLL_KEY = ["username", "poll_seq"]
@@ -101,12 +102,13 @@ def new_activity(polls: DataFrame, primed: bool = True) -> DataFrame:
     """Events above the member's high-water mark of earlier polls.
 
     ``polls`` may hold copies of a response. Steps: events are parsed and
-    deduplicated per poll; each poll's maximum id is taken; the exclusive
+    deduplicated per poll, and written once as a table in the checkpoint
+    folder (three branches read them); each poll's maximum id is taken; the exclusive
     running maximum over the member's polls (in ``poll_seq`` order) gives the
     mark before each poll; events above it are kept. With ``primed`` the
     member's first poll (the lowest ``poll_seq`` of any status) emits nothing.
     """
-    events = _distinct_events(polls)
+    events = materialized(_distinct_events(polls), "activity-events")
     poll_max = events.groupBy(*_POLL_KEY).agg(F.max("id").alias("poll_max"))
     marks = previous_max(poll_max, ["username"], "poll_seq", "poll_max", out="mark").drop("poll_max")
     if primed:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.timecols import SECOND_MS, instant
-from feedpulse.operators.joins import sized_broadcast
 
 DEFAULT_CHUNK_ROWS = 5_000
 BATCH_MS = 10 * SECOND_MS
@@ -28,10 +27,16 @@ def edit_object(ts: str = "ts") -> Column:
 def chunked_arrays(df: DataFrame, group: list[str], obj: Column,
                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """``(*group, chunk, payload)``: each group's objects as JSON arrays of
-    about ``chunk_rows`` elements. Every row lands in exactly one chunk."""
+    about ``chunk_rows`` elements. Every row lands in exactly one chunk.
+
+    The per-group sizes (one row per group) are joined back without a
+    separate counting job: both sides share the input's exchanges, and
+    adaptive execution broadcasts the sizes once their measured shuffle
+    output is small, or keeps a shuffled join when there are very many groups.
+    """
     sizes = df.groupBy(*group).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(chunk_rows))).alias("_parts"))
-    tagged = df.join(sized_broadcast(sizes), group)
+    tagged = df.join(sizes, group)
     sub = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_parts"))
     chunks = (tagged.select(*group, sub.alias("_sub"), obj.alias("_o"))
               .groupBy(*group, "_sub").agg(F.to_json(F.collect_list("_o")).alias("payload")))

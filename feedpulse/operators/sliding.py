@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.timecols import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from feedpulse.operators.counts import top_per_group
-from feedpulse.operators.series import BUCKETS, MIN_ACTIVE_BUCKETS, series_statistics
+from feedpulse.operators.series import BUCKETS, MIN_ACTIVE_BUCKETS
 
 COUNT_SLIDE_MS = 10 * SECOND_MS
 ANOMALY_SLIDE_MS = 10 * MINUTE_MS
@@ -82,34 +82,63 @@ def anomalies_from_panes(panes: DataFrame, keys: list[str], e1: int, e2: int,
     """Rate statistics at every instant ``e * slide`` for ``e`` in ``[e1, e2]``
     from right-closed pane counts ``(*keys, pane, n)``.
 
-    At instant ``e`` pane ``p`` lies in bucket ``(e - p) div (bucket / slide)``.
-    A key needs more than ``min_active`` busy panes in the span to pass the
-    gate at any instant, so keys below that are dropped before the
-    per-instant expansion; the pane list kept per key is bounded by the span
-    (``(e2 - e1) + n * bucket / slide`` panes), not by the data.
+    With ``per = bucket / slide`` panes per bucket, instants of the same phase
+    ``phi = e mod per`` share bucket boundaries: pane ``p`` falls in block
+    ``b = ceil((p - phi) / per)`` and, at instant ``e = per * B + phi``,
+    bucket ``i`` is block ``B - i``. So each pane is rolled up into one
+    hourly block per phase, and each block becomes two change points: it
+    enters the 24-bucket window at ``B = b`` and leaves at ``B = b + 24``.
+    Running sums over the change points give, between consecutive change
+    points, the window's ``s1 = sum H``, ``sb = sum b * H``, ``s2 = sum H^2``
+    and busy-bucket count. Inside such a segment the weighted sum is linear in
+    ``B`` (``sw = (24 - B) * s1 + sb``) and the newest bucket is non-empty only
+    at the segment start, so only gated segments are expanded to instants.
+    Work is about ``per`` times the panes plus the output; the ordered scan
+    per key and phase holds two rows per block of the span.
     """
     if bucket_ms % slide_ms:
         raise ValueError("the bucket must be a whole number of slides")
     per = bucket_ms // slide_ms
-    reach = n * per
-    span = panes.where((F.col("pane") > F.lit(e1 - reach)) & (F.col("pane") <= F.lit(e2)))
-    busy = (span.groupBy(*keys).agg(F.collect_list(F.struct("pane", "n")).alias("_panes"))
-            .where(F.size("_panes") > min_active))
-    cells = (busy.select(*keys, F.inline("_panes"))
-             .withColumn("_lo", F.greatest(F.col("pane"), F.lit(e1)))
-             .withColumn("_hi", F.least(F.col("pane") + reach - 1, F.lit(e2)))
-             .where(F.col("_lo") <= F.col("_hi"))
-             .withColumn("_e", F.explode(F.sequence("_lo", "_hi"))))
-    bucket = F.floor((F.col("_e") - F.col("pane")) / F.lit(per))
-    sums = [F.coalesce(F.sum(F.when(bucket == i, F.col("n"))), F.lit(0)).alias(f"c{i}")
-            for i in range(n)]
-    wide = cells.groupBy("_e", *keys).agg(*sums)
-    stats = series_statistics(wide, ["_e", *keys], n)
-    return (stats.where(F.col("active_buckets") > min_active)
-            .select(F.timestamp_millis(F.col("_e") * F.lit(slide_ms)).alias("as_of"), *keys,
-                    F.col("weighted_average").alias("mean"),
-                    F.col("deviation").alias("standard_deviation"),
-                    F.col("newest").alias("count")))
+    part = [*keys, "_phi"]
+    span = panes.where((F.col("pane") > F.lit(e1 - n * per)) & (F.col("pane") <= F.lit(e2)))
+    phased = span.select(*keys, "n", "pane", F.explode(F.sequence(F.lit(0), F.lit(per - 1))).alias("_phi"))
+    block = F.floor((F.col("pane") - F.col("_phi") + F.lit(per - 1)) / F.lit(per))
+    blocks = phased.groupBy(*part, block.alias("_b")).agg(F.sum("n").alias("_h"))
+    h, b = F.col("_h"), F.col("_b")
+    changes = blocks.select(*part, F.inline(F.array(
+        F.struct(b.alias("_at"), h.alias("_d1"), (h * b).alias("_db"), (h * h).alias("_d2"),
+                 F.lit(1).alias("_dn"), h.alias("_enter")),
+        F.struct((b + n).alias("_at"), (-h).alias("_d1"), (-h * b).alias("_db"), (-h * h).alias("_d2"),
+                 F.lit(-1).alias("_dn"), F.lit(0).cast("long").alias("_enter")))))
+    upto = Window.partitionBy(*part).orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    here = Window.partitionBy(*part, "_at")
+    level = changes.select(
+        *part, "_at",
+        F.sum("_d1").over(upto).alias("s1"), F.sum("_db").over(upto).alias("sb"),
+        F.sum("_d2").over(upto).alias("s2"), F.sum("_dn").over(upto).alias("busy"),
+        F.sum("_enter").over(here).alias("enter")).distinct()
+    nxt = F.lead("_at").over(Window.partitionBy(*part).orderBy("_at"))
+    phi = F.col("_phi")
+    first = F.greatest(F.col("_at"), F.ceil((F.lit(e1) - phi) / F.lit(per)))
+    last = F.least(F.col("_next") - 1, F.floor((F.lit(e2) - phi) / F.lit(per)))
+    segs = (level.withColumn("_next", nxt).where(F.col("busy") > min_active)
+            .withColumn("_lo", first).withColumn("_hi", last)
+            .where(F.col("_lo") <= F.col("_hi")))
+    inst = segs.select(*part, "_at", "s1", "sb", "s2", "busy", "enter",
+                       F.explode(F.sequence("_lo", "_hi")).alias("_B"))
+    dec = "decimal(38,0)"
+    sw = (F.lit(n) - F.col("_B")) * F.col("s1") + F.col("sb")
+    tri = n * (n + 1) // 2
+    numerator = (F.lit(tri * tri).cast(dec) * F.col("s2").cast(dec)
+                 - F.lit(2 * tri).cast(dec) * sw.cast(dec) * F.col("s1").cast(dec)
+                 + F.lit(n).cast(dec) * sw.cast(dec) * sw.cast(dec))
+    newest = F.when(F.col("_B") == F.col("_at"), F.col("enter")).otherwise(F.lit(0))
+    e = F.col("_B") * F.lit(per) + phi
+    return inst.select(
+        F.timestamp_millis(e * F.lit(slide_ms)).alias("as_of"), *keys,
+        (sw.cast("double") / F.lit(float(tri))).alias("mean"),
+        F.sqrt(numerator.cast("double") / F.lit(float(n * tri * tri))).alias("standard_deviation"),
+        newest.cast("long").alias("count"))
 
 
 def sliding_rate_anomalies(edits: DataFrame, keys: list[str], start_ms: int, end_ms: int,

@@ -65,3 +65,16 @@ def table_path(tables_dir: str, name: str) -> str:
     if "://" in tables_dir or os.path.exists(p):
         return p
     return os.path.join(tables_dir, name)
+
+
+def materialized(df, name: str = "stage"):
+    """Write ``df`` once as a Parquet table in a new folder below the shared
+    checkpoint root and continue from the written table. Used where several
+    branches of a plan read the same expensive intermediate, such as parsed
+    JSON bodies, which would otherwise be recomputed per branch; it also cuts
+    the lineage, so a lost executor does not send the job back to the raw
+    input."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

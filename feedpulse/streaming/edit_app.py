@@ -34,6 +34,7 @@ from feedpulse.operators import payloads as P
 from feedpulse.operators.edits import split_edits, subscribed_edits, vandalism_reverts
 from feedpulse.operators.sliding import ANOMALY_SLIDE_MS, anomalies_from_panes, anomaly_panes
 from feedpulse.sources import read_channels, read_edit_feed
+from feedpulse.sources.feed import spread
 from feedpulse.streaming.transport import FileTransport
 
 PANE_MS = 10 * SECOND_MS
@@ -112,6 +113,7 @@ class EditFeedApp:
         """The ``foreachBatch`` body."""
         spark = batch.sparkSession
         o = self.outputs
+        batch = spread(batch)
         src = subscribed_edits(batch, self.channels) if self.channels is not None else batch
         tagged, edits, rejects = split_edits(src, self.ascii_only)
         tagged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -180,15 +182,18 @@ class EditFeedApp:
     def publish_anomalies(self, spark: SparkSession, e1: int, e2: int, batch_id: int) -> None:
         """Statistics at every boundary ``e * 10 min`` for ``e`` in ``[e1, e2]``."""
         panes = spark.read.parquet(self.anomaly_panes_path).drop("batch_id")
-        stats = anomalies_from_panes(panes, ["channel", "page"], e1, e2)
-        obj = F.struct("channel", "page", "mean", "standard_deviation",
-                       F.unix_millis("as_of").alias("timestamp"), "count")
-        chunks = P.chunked_arrays(stats, ["as_of"], obj, self.chunk_rows)
-        instants = spark.range(e1, e2 + 1).select(
-            F.timestamp_millis(F.col("id") * F.lit(ANOMALY_SLIDE_MS)).alias("as_of"))
-        quiet = (instants.join(stats.select("as_of").distinct(), "as_of", "left_anti")
-                 .select("as_of", F.lit(0).alias("chunk"), F.lit("[]").alias("payload")))
-        self.transport.publish(ROUTE_ANOMALIES, chunks.unionByName(quiet), batch_id)
+        stats = anomalies_from_panes(panes, ["channel", "page"], e1, e2).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            obj = F.struct("channel", "page", "mean", "standard_deviation",
+                           F.unix_millis("as_of").alias("timestamp"), "count")
+            chunks = P.chunked_arrays(stats, ["as_of"], obj, self.chunk_rows)
+            instants = spark.range(e1, e2 + 1).select(
+                F.timestamp_millis(F.col("id") * F.lit(ANOMALY_SLIDE_MS)).alias("as_of"))
+            quiet = (instants.join(stats.select("as_of").distinct(), "as_of", "left_anti")
+                     .select("as_of", F.lit(0).alias("chunk"), F.lit("[]").alias("payload")))
+            self.transport.publish(ROUTE_ANOMALIES, chunks.unionByName(quiet), batch_id)
+        finally:
+            stats.unpersist()
 
     def start(self, feed: DataFrame, available_now: bool = True, processing_time: str = "10 seconds"):
         """Start the query on a streaming DataFrame of feed lines."""
