@@ -157,5 +157,25 @@ def report_rank(line_col: str = "value"):
 
 
 __all__ = ["valid_polls", "rejected_polls", "activity_elements", "parse_activity",
-           "rejected_activity_elements", "poll_elements", "new_activity", "member_counts", "member_type_counts",
+           "rejected_activity_elements", "poll_elements", "poll_health", "new_activity", "member_counts", "member_type_counts",
            "top_members", "leaderboard_lines", "report_rank"]
+
+
+def poll_health(polls: DataFrame) -> DataFrame:
+    """Distinct polls per member, UTC hour of the poll and outcome, to watch
+    the poller: ``ok`` (usable), ``rate_limited`` (403, 429), ``gone`` (404,
+    410), ``server_error`` (5xx), ``no_response`` (no status), ``unreadable``
+    (a 200 whose body is not a JSON array) or ``other_status``."""
+    status = F.col("status")
+    outcome = (F.when(status.isNull(), "no_response")
+               .when(_valid_flag(), "ok")
+               .when(status == 200, "unreadable")
+               .when(status.isin(403, 429), "rate_limited")
+               .when(status.isin(404, 410), "gone")
+               .when((status >= 500) & (status < 600), "server_error")
+               .otherwise("other_status"))
+    ms = F.unix_millis("ts")
+    hour = F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000)))
+    return (polls.select("username", "poll_seq", hour.alias("hour"), outcome.alias("outcome"))
+            .distinct()
+            .groupBy("username", "hour", "outcome").agg(F.count(F.lit(1)).alias("polls")))

@@ -84,3 +84,29 @@ def english_edits(edits: DataFrame) -> DataFrame:
 def vandalism_reverts(edits: DataFrame) -> DataFrame:
     """English and data-channel edits whose comment announces a vandalism revert."""
     return english_edits(edits).where(is_vandalism_revert_comment("comment"))
+
+
+# Shapes of rejected lines, tested in this order on the filtered line: only
+# white space; a log action (its diff link is empty); the start of an edit
+# line that does not complete (cut short or missing its size).
+REJECT_BLANK = r"^\s*$"
+REJECT_LOG_ACTION = r"^14\[\[07.*?14\]\]4 \S*10 02 5\* "
+REJECT_TRUNCATED = r"^14\[\[07"
+
+
+def rejected_edit_reasons(raw: DataFrame, ascii_only: bool = True) -> DataFrame:
+    """Rejected feed lines counted per channel, UTC hour and reason, to watch
+    the feed: ``blank`` (nothing but white space), ``log_action`` (no diff
+    link), ``truncated`` (an edit line that stops early or lacks its size),
+    else ``junk``."""
+    tagged = _with_fields(raw, ascii_only)
+    cleaned = F.element_at(F.col(_FIELDS), 1)
+    reason = (F.when(cleaned.rlike(REJECT_BLANK), "blank")
+              .when(cleaned.rlike(REJECT_LOG_ACTION), "log_action")
+              .when(cleaned.rlike(REJECT_TRUNCATED), "truncated")
+              .otherwise("junk"))
+    ms = F.unix_millis("ts")
+    hour = F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000)))
+    return (tagged.where(~is_edit(F.col(_FIELDS)))
+            .groupBy("channel", hour.alias("hour"), reason.alias("reason"))
+            .agg(F.count(F.lit(1)).alias("lines")))

@@ -112,3 +112,23 @@ def member_activity(activity: DataFrame, pages: DataFrame,
             & (F.col("a.ts") >= F.col("s.valid_from"))
             & (F.col("s.valid_to").isNull() | (F.col("a.ts") < F.col("s.valid_to"))))
     return a.join(s, cond, "left_semi").select(*[f"a.{c}" for c in activity.columns])
+
+
+def roster_changes(pages: DataFrame) -> DataFrame:
+    """Logins that joined or left each org between consecutive fetches
+    (ordered by fetch time, then fetch id): ``(org, fetch_id, fetched_at,
+    login, change)`` with ``change`` ``joined`` or ``left``. An org's first
+    fetch lists every member as joined; a fetch that yields no members lists
+    everyone as left, as it replaces the roster. Only equi-joins on
+    ``(org, fetch_id, login)``; the ordered scan is over one row per fetch."""
+    order = Window.partitionBy("org").orderBy("fetched_at", "fetch_id")
+    fetches = fetch_times(pages).withColumn("prev_id", F.lag("fetch_id").over(order))
+    members = member_roster(pages).select("org", "fetch_id", "login")
+    current = members.join(fetches, ["org", "fetch_id"])
+    prev = members.select("org", F.col("fetch_id").alias("prev_id"), "login")
+    joined = (current.join(prev, ["org", "prev_id", "login"], "left_anti")
+              .select("org", "fetch_id", "fetched_at", "login", F.lit("joined").alias("change")))
+    left = (fetches.where(F.col("prev_id").isNotNull()).join(prev, ["org", "prev_id"])
+            .join(members, ["org", "fetch_id", "login"], "left_anti")
+            .select("org", "fetch_id", "fetched_at", "login", F.lit("left").alias("change")))
+    return joined.unionByName(left)

@@ -149,3 +149,41 @@ def page_anomalies(edits: DataFrame, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFr
 def user_anomalies(edits: DataFrame, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Rate statistics per channel and user."""
     return rate_anomalies(edits, ["channel", "username"], as_of_ms)
+
+
+# Statistics of any keyed series held as sparse rows ``(*keys, bucket, value)``
+# with bucket 0 the newest point and ``size`` points per key; missing buckets
+# count as zeros.
+
+def series_weighted_average(series: DataFrame, keys: list[str], size: int,
+                            bucket: str = "bucket", value: str = "value") -> DataFrame:
+    """``(*keys, weighted_average)``: weights ``size, size - 1, ..., 1`` from
+    the newest point, divided by ``size (size + 1) / 2``."""
+    inside = series.where((F.col(bucket) >= 0) & (F.col(bucket) < size))
+    tri = size * (size + 1) / 2.0
+    return inside.groupBy(*keys).agg(
+        (F.sum((F.lit(size) - F.col(bucket)) * F.col(value)).cast("double") / F.lit(tri))
+        .alias("weighted_average"))
+
+
+def series_deviation_about(series: DataFrame, centres: DataFrame, keys: list[str], size: int,
+                           centre: str = "centre", bucket: str = "bucket",
+                           value: str = "value") -> DataFrame:
+    """``(*keys, deviation)``: population deviation of the ``size`` points of
+    each key about a supplied centre (not about their mean); 0.0 for a key
+    without points. ``centres`` holds ``(*keys, centre)``."""
+    inside = series.where((F.col(bucket) >= 0) & (F.col(bucket) < size))
+    sums = inside.groupBy(*keys).agg(F.sum(F.col(value)).alias("_s1"),
+                                     F.sum(F.col(value) * F.col(value)).alias("_s2"))
+    c = F.col(centre)
+    s1, s2 = F.coalesce(F.col("_s1"), F.lit(0)), F.coalesce(F.col("_s2"), F.lit(0))
+    var = (s2 - F.lit(2.0) * c * s1 + F.lit(float(size)) * c * c) / F.lit(float(size))
+    dev = F.when(F.col("_s1").isNull(), F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
+    return centres.join(sums, keys, "left").select(*keys, dev.alias("deviation"))
+
+
+def series_plain_mean(series: DataFrame, keys: list[str], size: int,
+                      bucket: str = "bucket", value: str = "value") -> DataFrame:
+    """``(*keys, mean)``: arithmetic mean of the ``size`` points (zeros included)."""
+    inside = series.where((F.col(bucket) >= 0) & (F.col(bucket) < size))
+    return inside.groupBy(*keys).agg((F.sum(F.col(value)).cast("double") / F.lit(float(size))).alias("mean"))

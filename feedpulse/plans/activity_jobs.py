@@ -121,3 +121,13 @@ def write_report(lines: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the report: one file, lines in rank order.
     The report holds at most a leaderboard's rows, so one writer suffices."""
     lines.orderBy("rank").coalesce(1).select("line").write.mode("overwrite").text(path)
+
+
+def poll_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Poll outcomes per member and hour."""
+    return A.poll_health(L.polls(spark, tables_dir, distinct=False))
+
+
+def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members joining and leaving between consecutive roster fetches."""
+    return R.roster_changes(L.roster_pages(spark, tables_dir))

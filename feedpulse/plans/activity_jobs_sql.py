@@ -141,3 +141,28 @@ SELECT window_end, rank, username, count FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY count DESC, username) AS INTEGER) AS rank
   FROM ({SLIDING_MEMBER_COUNTS_SQL}))
 WHERE rank <= 20"""
+
+POLL_HEALTH_SQL = f"""
+SELECT username, make_timestamptz((epoch_ms(ts) // 3600000) * 3600000 * 1000) AS hour,
+       CASE WHEN status IS NULL THEN 'no_response'
+            WHEN status = 200 AND coalesce({_IS_ARRAY}, false) THEN 'ok'
+            WHEN status = 200 THEN 'unreadable'
+            WHEN status IN (403, 429) THEN 'rate_limited'
+            WHEN status IN (404, 410) THEN 'gone'
+            WHEN status >= 500 AND status < 600 THEN 'server_error'
+            ELSE 'other_status' END AS outcome,
+       count(*) AS polls
+FROM ({READ_ACTIVITY_POLLS_SQL}) GROUP BY ALL"""
+
+ROSTER_CHANGES_SQL = f"""
+WITH f AS (SELECT org, fetch_id, fetched_at,
+                  lag(fetch_id) OVER (PARTITION BY org ORDER BY fetched_at, fetch_id) AS prev_id
+           FROM ({_FETCHES})),
+m AS (SELECT org, fetch_id, login FROM ({MEMBER_ROSTER_SQL}))
+SELECT f.org, f.fetch_id, f.fetched_at, m.login, 'joined' AS change
+FROM f JOIN m USING (org, fetch_id)
+WHERE NOT EXISTS (SELECT 1 FROM m p WHERE p.org = f.org AND p.fetch_id = f.prev_id AND p.login = m.login)
+UNION ALL
+SELECT f.org, f.fetch_id, f.fetched_at, p.login, 'left' AS change
+FROM f JOIN m p ON p.org = f.org AND p.fetch_id = f.prev_id
+WHERE NOT EXISTS (SELECT 1 FROM m c WHERE c.org = f.org AND c.fetch_id = f.fetch_id AND c.login = p.login)"""

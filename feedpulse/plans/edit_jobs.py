@@ -206,3 +206,8 @@ def top_users_payload(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT
 def anomalies_payload(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Page rate statistics at an instant as chunked JSON arrays."""
     return P.anomalies_payload(S.page_anomalies(L.edits(spark, tables_dir), as_of), as_of)
+
+
+def rejected_edit_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed lines per channel, hour and reason."""
+    return E.rejected_edit_reasons(L.raw_messages(spark, tables_dir))

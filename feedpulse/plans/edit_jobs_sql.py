@@ -220,3 +220,14 @@ SELECT {AS_OF} AS as_of,
 
 TOP_PAGES_PAYLOAD_SQL = _top_envelope("top_pages", "page", TOP_PAGES_SQL)
 TOP_USERS_PAYLOAD_SQL = _top_envelope("top_users", "username", TOP_USERS_SQL)
+
+REJECTED_EDIT_REASONS_SQL = rf"""
+SELECT channel, make_timestamptz((epoch_ms(ts) // 3600000) * 3600000 * 1000) AS hour,
+       CASE WHEN regexp_matches(m, '^\s*$') THEN 'blank'
+            WHEN regexp_matches(m, '^14\[\[07.*?14\]\]4 \S*10 02 5\* ') THEN 'log_action'
+            WHEN regexp_matches(m, '^14\[\[07') THEN 'truncated'
+            ELSE 'junk' END AS reason,
+       count(*) AS lines
+FROM (SELECT channel, ts, regexp_replace(message, '[^\x20-\x7F]', '', 'g') AS m FROM raw_messages)
+WHERE NOT regexp_matches(m, {EDIT_PATTERN_SQL})
+GROUP BY ALL"""

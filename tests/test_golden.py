@@ -263,3 +263,38 @@ def test_report_line(spark):
     assert lines[1] == "#01 - a.b" + "." * 60 + "...7 actions / day"
     assert lines[2].endswith("12345 actions / day")
     assert len(lines[1]) == len("#01 - ") + 63 + 4 + len(" actions / day")
+
+
+def test_generic_series_statistics(spark):
+    series = spark.createDataFrame([("k", 0, 3), ("k", 1, 2), ("k", 2, 1)],
+                                   "key string, bucket int, value long")
+    (wa,) = S.series_weighted_average(series, ["key"], 3).collect()
+    assert wa["weighted_average"] == pytest.approx(2.333333, abs=1e-6)
+    centres = spark.createDataFrame([("k", wa["weighted_average"]), ("empty", 1.5)], "key string, centre double")
+    devs = {r["key"]: r["deviation"] for r in S.series_deviation_about(series, centres, ["key"], 3).collect()}
+    assert devs["k"] == pytest.approx(0.881917, abs=1e-6)
+    assert devs["empty"] == 0.0
+    (m,) = S.series_plain_mean(series, ["key"], 3).collect()
+    assert m["mean"] == pytest.approx(2.0)
+
+
+def test_rejected_line_reasons(spark):
+    msgs = ["   ", "", line(flags="delete", diff="", size=""), line()[:70], "garbage", line()]
+    got = {r["reason"]: r["lines"] for r in E.rejected_edit_reasons(raw(spark, msgs)).collect()}
+    assert got == {"blank": 2, "log_action": 1, "truncated": 1, "junk": 1}
+
+
+def test_roster_changes_between_fetches(spark):
+    df = _pages(spark, [[(200, ["a", "b"], False)], [(200, ["b", "c"], False)], [(401, [], False)]])
+    got = sorted((r["fetch_id"], r["login"], r["change"]) for r in R.roster_changes(df).collect())
+    assert got == [(0, "a", "joined"), (0, "b", "joined"), (1, "a", "left"), (1, "c", "joined"),
+                   (2, "b", "left"), (2, "c", "left")]
+
+
+def test_poll_health_outcomes(spark):
+    rows = [("u", 1, 200, "[]"), ("u", 2, None, None), ("u", 3, 403, "{}"), ("u", 4, 502, ""),
+            ("u", 5, 404, "{}"), ("u", 6, 200, "<html>"), ("u", 6, 200, "<html>"), ("u", 7, 301, "")]
+    df = spark.createDataFrame([(u, s, ts(T), st, b) for u, s, st, b in rows], schemas.POLLS)
+    got = {r["outcome"]: r["polls"] for r in A.poll_health(df).collect()}
+    assert got == {"ok": 1, "no_response": 1, "rate_limited": 1, "server_error": 1, "gone": 1,
+                   "unreadable": 1, "other_status": 1}

@@ -52,6 +52,9 @@ CASES = [
     (A.roster_as_of, AS.ROSTER_AS_OF_SQL),
     (A.member_activity, AS.MEMBER_ACTIVITY_SQL),
     (A.leaderboard_report, AS.LEADERBOARD_REPORT_SQL),
+    (E.rejected_edit_reasons, ES.REJECTED_EDIT_REASONS_SQL),
+    (A.poll_health, AS.POLL_HEALTH_SQL),
+    (A.roster_changes, AS.ROSTER_CHANGES_SQL),
     (E.sliding_channel_counts, ES.SLIDING_CHANNEL_COUNTS_SQL),
     (E.sliding_top_pages, ES.SLIDING_TOP_PAGES_SQL),
     (E.sliding_top_users, ES.SLIDING_TOP_USERS_SQL),
