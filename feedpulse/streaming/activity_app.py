@@ -18,15 +18,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedpulse import schemas
-from feedpulse.functions.timecols import DAY_MS, SECOND_MS, pane_end_after
+from feedpulse.functions.timecols import DAY_MS, HOUR_MS, SECOND_MS, pane_end_after
 from feedpulse.operators.activity import leaderboard_lines, member_counts, poll_elements, top_members
 from feedpulse.operators.roster import member_activity
 from feedpulse.sources import read_activity_polls, read_roster_pages
+from feedpulse.streaming.tables import read_hours, write_hourly
 
 STATE_SCHEMA = "mark long, last_seq long"
 OUTPUT_SCHEMA = "kind string, id long, username string, event_type string, ts timestamp, poll_seq long"
@@ -100,11 +102,12 @@ def run_activity_ingest(spark: SparkSession, polls_path: str, out_dir: str, prim
 class ActivityApp:
     """New events of roster members and a 24-hour leaderboard report kept current.
 
-    Per micro-batch: new events are appended under the batch id; ``T`` is the
-    end of the 10-second pane holding the latest poll time read; members are
-    kept when they were on a roster in force at the event time (rosters are
-    re-read each batch, so a new fetch takes effect at once); the top 20 over
-    ``[T - 24 h, T)`` replace the leaderboard table and the text report.
+    Per micro-batch: new events are appended under their hour and the batch
+    id; ``T`` is the end of the 10-second pane holding the latest poll time
+    read; only the hours of ``[T - 24 h, T)`` are read back; members are kept
+    when they were on a roster in force at the event time (rosters are re-read
+    each batch, so a new fetch takes effect at once); the top 20 replace the
+    leaderboard table and the text report.
     """
 
     def __init__(self, out_dir: str, roster_pages_path: str, k: int = 20, window_ms: int = DAY_MS):
@@ -112,19 +115,35 @@ class ActivityApp:
         self.roster_pages_path = roster_pages_path
         self.k = k
         self.window_ms = window_ms
+        self._seen = None  # (latest poll ms, last batch id)
+
+    def _latest_before(self, spark: SparkSession, batch_id: int):
+        if self._seen is not None and self._seen[1] == batch_id - 1:
+            return self._seen[0]
+        try:
+            p = spark.read.parquet(f"{self.out}/progress").where(F.col("batch_id") < batch_id)
+        except AnalysisException:
+            return None
+        return p.agg(F.max("max_ms")).first()[0]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = batch.where(F.col("kind") == "event").select(*schemas.ACTIVITY_COLUMNS)
-        events.write.mode("overwrite").parquet(f"{self.out}/activity/batch_id={batch_id}")
-        (batch.agg(F.max(F.unix_millis("ts")).alias("max_ms"))
+        write_hourly(events, f"{self.out}/activity", F.floor(F.unix_millis("ts") / F.lit(HOUR_MS)), batch_id)
+        latest = batch.agg(F.max(F.unix_millis("ts"))).first()[0]
+        (spark.createDataFrame([(latest,)], "max_ms long")
          .write.mode("overwrite").parquet(f"{self.out}/progress/batch_id={batch_id}"))
-        hi = (spark.read.parquet(f"{self.out}/progress").where(F.col("batch_id") <= batch_id)
-              .agg(F.max("max_ms")).first()[0])
-        if hi is None:
+        before = self._latest_before(spark, batch_id)
+        hi = max(x for x in (before, latest, -1) if x is not None)
+        self._seen = (None if hi < 0 else hi, batch_id)
+        if hi < 0:
             return
         as_of = pane_end_after(hi, PANE_MS)
-        activity = spark.read.parquet(f"{self.out}/activity").drop("batch_id")
+        recent = read_hours(spark, f"{self.out}/activity", (as_of - self.window_ms) // HOUR_MS,
+                            (as_of - 1) // HOUR_MS)
+        if recent is None:
+            recent = spark.createDataFrame([], schemas.ACTIVITY)
+        activity = recent.select(*schemas.ACTIVITY_COLUMNS)
         members = member_activity(activity, read_roster_pages(spark, self.roster_pages_path))
         board = top_members(member_counts(members, as_of, self.window_ms), self.k).persist()
         try:

@@ -25,6 +25,7 @@ import argparse
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +36,12 @@ from feedpulse.operators.edits import split_edits, subscribed_edits, vandalism_r
 from feedpulse.operators.sliding import ANOMALY_SLIDE_MS, anomalies_from_panes, anomaly_panes
 from feedpulse.sources import read_channels, read_edit_feed
 from feedpulse.sources.feed import spread
+from feedpulse.streaming.tables import read_hours, write_hourly
 from feedpulse.streaming.transport import FileTransport
 
 PANE_MS = 10 * SECOND_MS
+HOUR_PANES = 360  # 10-second panes per hour
+HOUR_ANOMALY_PANES = 6  # 10-minute panes per hour
 
 ROUTE_LOG = "api/add_log"
 ROUTE_CHANNEL_COUNTS = "api/add_page_edits"
@@ -65,6 +69,12 @@ def batch_arrays(df: DataFrame, obj, chunk_rows: int = P.DEFAULT_CHUNK_ROWS) ->
     return chunks.unionByName(empty)
 
 
+def _either(pick, a, b):
+    """``pick`` of the values that are not None (None when both are)."""
+    values = [x for x in (a, b) if x is not None]
+    return pick(values) if values else None
+
+
 class EditFeedApp:
     """State and outputs of one edit-feed deployment below ``out_dir``."""
 
@@ -80,6 +90,7 @@ class EditFeedApp:
         self.count_window_ms = count_window_ms
         self.top_k = top_k
         self.chunk_rows = chunk_rows
+        self._seen = None  # (earliest ms, latest ms, last batch id) of batches processed
 
     # table locations
     @property
@@ -132,28 +143,40 @@ class EditFeedApp:
                 pane = F.floor(F.unix_millis("ts") / F.lit(PANE_MS))
                 panes = (edits.groupBy("channel", "page", "username", pane.alias("pane"))
                          .agg(F.count(F.lit(1)).alias("n")))
-                self._write(panes, self.panes_path, batch_id)
+                write_hourly(panes, self.panes_path, F.floor(F.col("pane") / HOUR_PANES), batch_id)
             if o.anomalies:
-                self._write(anomaly_panes(edits, ["channel", "page"]), self.anomaly_panes_path, batch_id)
+                hourly = anomaly_panes(edits, ["channel", "page"])
+                write_hourly(hourly, self.anomaly_panes_path,
+                             F.floor((F.col("pane") - 1) / HOUR_ANOMALY_PANES), batch_id)
             ms = F.unix_millis("ts")
             progress = batch.agg(F.min(ms).alias("min_ms"), F.max(ms).alias("max_ms"),
-                                 F.count(F.lit(1)).alias("rows"))
-            self._write(progress, self.progress_path, batch_id)
+                                 F.count(F.lit(1)).alias("rows")).first()
+            spark.createDataFrame([(progress["min_ms"], progress["max_ms"], progress["rows"])],
+                                  "min_ms long, max_ms long, rows long").write.mode("overwrite").parquet(
+                f"{self.progress_path}/batch_id={batch_id}")
         finally:
             tagged.unpersist()
-        if o.counts or o.anomalies:
-            self._snapshots(spark, batch_id)
-
-    def _progress(self, spark: SparkSession, batch_id: int):
-        p = spark.read.parquet(self.progress_path).where(F.col("batch_id") <= batch_id)
-        r = p.agg(F.min("min_ms").alias("lo"), F.max("max_ms").alias("hi"),
-                  F.max(F.when(F.col("batch_id") < batch_id, F.col("max_ms"))).alias("prev")).first()
-        return r["lo"], r["hi"], r["prev"]
-
-    def _snapshots(self, spark: SparkSession, batch_id: int) -> None:
-        lo, hi, prev = self._progress(spark, batch_id)
-        if hi is None:
-            return
+        prev_lo, prev_hi = self._seen_before(spark, batch_id)
+        lo = _either(min, prev_lo, progress["min_ms"])
+        hi = _either(max, prev_hi, progress["max_ms"])
+        self._seen = (lo, hi, batch_id)
+        if (o.counts or o.anomalies) and hi is not None:
+            self._snapshots(spark, batch_id, lo, hi, prev_hi)
+
+    def _seen_before(self, spark: SparkSession, batch_id: int):
+        """Earliest and latest times of the batches before ``batch_id``: kept in
+        memory while running, read from the progress table after a restart or
+        when a batch is replayed."""
+        if self._seen is not None and self._seen[2] == batch_id - 1:
+            return self._seen[0], self._seen[1]
+        try:
+            p = spark.read.parquet(self.progress_path).where(F.col("batch_id") < batch_id)
+        except AnalysisException:
+            return None, None
+        r = p.agg(F.min("min_ms").alias("lo"), F.max("max_ms").alias("hi")).first()
+        return r["lo"], r["hi"]
+
+    def _snapshots(self, spark: SparkSession, batch_id: int, lo: int, hi: int, prev) -> None:
         if self.outputs.counts:
             self.publish_counts(spark, pane_end_after(hi, PANE_MS), batch_id)
         if self.outputs.anomalies:
@@ -166,8 +189,10 @@ class EditFeedApp:
         """Channel counts, top pages and top users over ``[T - W, T)`` from the panes."""
         k_end = as_of_ms // PANE_MS
         k_start = k_end - self.count_window_ms // PANE_MS
-        recent = (spark.read.parquet(self.panes_path)
-                  .where((F.col("pane") >= k_start) & (F.col("pane") < k_end)))
+        stored = read_hours(spark, self.panes_path, k_start // HOUR_PANES, (k_end - 1) // HOUR_PANES)
+        if stored is None:
+            stored = spark.createDataFrame([], "channel string, page string, username string, pane long, n long")
+        recent = stored.where((F.col("pane") >= k_start) & (F.col("pane") < k_end))
 
         def summed(keys):
             return recent.groupBy(*keys).agg(F.sum("n").alias("count"))
@@ -181,7 +206,12 @@ class EditFeedApp:
 
     def publish_anomalies(self, spark: SparkSession, e1: int, e2: int, batch_id: int) -> None:
         """Statistics at every boundary ``e * 10 min`` for ``e`` in ``[e1, e2]``."""
-        panes = spark.read.parquet(self.anomaly_panes_path).drop("batch_id")
+        reach = 24 * HOUR_ANOMALY_PANES
+        panes = read_hours(spark, self.anomaly_panes_path, (e1 - reach) // HOUR_ANOMALY_PANES,
+                           (e2 - 1) // HOUR_ANOMALY_PANES)
+        if panes is None:
+            panes = spark.createDataFrame([], "channel string, page string, pane long, n long")
+        panes = panes.select("channel", "page", "pane", "n")
         stats = anomalies_from_panes(panes, ["channel", "page"], e1, e2).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             obj = F.struct("channel", "page", "mean", "standard_deviation",
@@ -239,10 +269,9 @@ def main(argv: list[str] | None = None) -> None:
     a = ap.parse_args(argv)
     from feedpulse.session import build_session
     spark = build_session()
-    app = run_edit_feed(spark, a.feed, a.out, a.channels, available_now=not a.continuous)
+    run_edit_feed(spark, a.feed, a.out, a.channels, available_now=not a.continuous)
     if a.continuous:
         spark.streams.awaitAnyTermination()
-    del app
 
 
 if __name__ == "__main__":

@@ -1,0 +1,33 @@
+"""Hour-partitioned tables written by the streaming applications.
+
+Rows are written under ``hour=<h>/batch_id=<n>`` with dynamic partition
+overwrite, so a replayed micro-batch replaces exactly its own files. Readers
+name only the hours they need, so a snapshot's cost does not grow with the
+length of the history.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_hourly(df: DataFrame, root: str, hour, batch_id: int) -> None:
+    """Append ``df`` (with an ``hour`` column from ``hour``) under its batch id."""
+    (df.withColumn("hour", hour).withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour", "batch_id").parquet(root))
+
+
+def read_hours(spark: SparkSession, root: str, first_hour: int, last_hour: int) -> DataFrame | None:
+    """Rows of the hours ``first_hour..last_hour`` (None when none exist)."""
+    if last_hour < first_hour:
+        return None
+    hours = ",".join(str(h) for h in range(first_hour, last_hour + 1))
+    try:
+        return spark.read.option("basePath", root).parquet(f"{root}/hour={{{hours}}}")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return None
+        raise

@@ -97,3 +97,23 @@ def test_activity_marks_survive_batches_and_restart(spark, scratch):
     got = spark.read.parquet(f"{out}/activity")
     want = A.new_activity(read_activity_polls(spark, src, distinct=False))
     assert _rows(got) == _rows(want)
+
+
+def test_activity_app_leaderboard_across_batches(spark, scratch):
+    from feedpulse.operators.roster import member_activity
+    from feedpulse.sources import read_roster_pages
+    from feedpulse.streaming.activity_app import run_activity_app
+    d = tables("sf0.01")
+    src = os.path.join(d, "polls.parquet")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _land(_split(src, f"{scratch}/staged", 3, order_by=[("poll_seq", "ascending")]), landing)
+    app = run_activity_app(spark, landing, os.path.join(d, "roster_pages.parquet"), f"{scratch}/app",
+                           max_files_per_trigger=1)
+    polls = read_activity_polls(spark, src, distinct=False)
+    t_ms = pane_end_after(polls.agg(F.max(F.unix_millis("ts"))).first()[0])
+    members = member_activity(A.new_activity(polls), read_roster_pages(spark, os.path.join(d, "roster_pages.parquet")))
+    want = A.top_members(A.member_counts(members, t_ms))
+    assert _rows(app.leaderboard(spark)) == _rows(want)
+    report = [r["value"] for r in spark.read.text(f"{scratch}/app/report").collect()]
+    assert len(report) == want.count() and all(x.endswith(" actions / day") for x in report)
