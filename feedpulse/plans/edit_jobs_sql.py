@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the edit-feed jobs return at
+"""DuckDB statements of the expected results of the edit-feed jobs at
 their default parameters. The tables are views named after the landed tables
 (``raw_messages``, ``channels``). Tests run these against the Spark jobs.
 

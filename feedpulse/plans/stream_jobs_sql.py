@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for what the streaming applications and
+"""DuckDB statements of the expected results of the streaming applications and
 table-writing jobs leave behind once all landed rows are read."""
 
 from feedpulse.plans.activity_jobs_sql import MEMBER_ROSTER_SQL, NEW_ACTIVITY_SQL, MEMBER_ACTIVITY_SQL

@@ -1,4 +1,4 @@
-"""Every batch job equals its reference SQL on two table sets: a regular one
+"""Every batch job equals its expected-result SQL on two table sets: a regular one
 and a small one rich in nulls, copies and repeated keys."""
 
 import pytest
@@ -69,6 +69,6 @@ CASES = [
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, table_set):
+def test_job_matches_its_sql(spark, job, sql, table_set):
     d = tables(table_set)
     assert_same(job(spark, d), duck(d), sql)

@@ -1,5 +1,5 @@
 """Streaming applications and table jobs: their final state equals the
-reference SQL over the whole landed table."""
+expected-result SQL over the whole landed table."""
 
 import pytest
 
@@ -23,6 +23,6 @@ CASES = [
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_job_matches_reference_sql(spark, job, sql, table_set):
+def test_stream_job_matches_its_sql(spark, job, sql, table_set):
     d = tables(table_set)
     assert_same(job(spark, d), duck(d), sql)
