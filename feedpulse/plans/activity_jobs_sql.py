@@ -1,5 +1,5 @@
 """DuckDB statements of the expected results of the member-activity jobs
-return at their default parameters, over views ``polls`` and
+at their default parameters, over views ``polls`` and
 ``roster_pages``. Written from the definitions, with correlated subqueries
 where that is the plainest statement."""
 

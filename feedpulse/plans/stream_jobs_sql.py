@@ -1,5 +1,5 @@
 """DuckDB statements of the expected results of the streaming applications and
-table-writing jobs leave behind once all landed rows are read."""
+table-writing jobs: what they leave behind once all landed rows are read."""
 
 from feedpulse.plans.activity_jobs_sql import MEMBER_ROSTER_SQL, NEW_ACTIVITY_SQL, MEMBER_ACTIVITY_SQL
 from feedpulse.plans.edit_jobs_sql import (PARSE_EDITS_SQL, READ_CHANNELS_SQL, REJECTED_EDITS_SQL,
