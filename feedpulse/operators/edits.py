@@ -76,6 +76,19 @@ def subscribed_edits(raw: DataFrame, channels: DataFrame) -> DataFrame:
             .select("channel", "message", "ts"))
 
 
+def channel_keys(channels: DataFrame, max_channels: int = 100_000) -> list[str] | None:
+    """The list's channels, ASCII lower-cased, collected to the driver when
+    there are at most ``max_channels`` (None beyond, to join instead)."""
+    keys = channels.select(ascii_lower("channel").alias("_ck")).distinct().limit(max_channels + 1).collect()
+    return None if len(keys) > max_channels else [r["_ck"] for r in keys]
+
+
+def subscribed_by_keys(raw: DataFrame, keys: list[str]) -> DataFrame:
+    """Feed lines whose ASCII lower-cased channel is one of ``keys`` (a
+    hash-set membership test inside the scan stage, no join)."""
+    return raw.where(ascii_lower("channel").isin(keys))
+
+
 def english_edits(edits: DataFrame) -> DataFrame:
     """Edits of channels starting with ``en.`` and of ``wikidata.wikipedia``."""
     return edits.where(is_english_channel("channel"))

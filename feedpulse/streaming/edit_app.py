@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from feedpulse.functions.timecols import MINUTE_MS, SECOND_MS, pane_end_after
 from feedpulse.operators import counts as C
 from feedpulse.operators import payloads as P
-from feedpulse.operators.edits import split_edits, subscribed_edits, vandalism_reverts
+from feedpulse.operators.edits import (channel_keys, split_edits, subscribed_by_keys, subscribed_edits,
+                                      vandalism_reverts)
 from feedpulse.operators.sliding import ANOMALY_SLIDE_MS, anomalies_from_panes, anomaly_panes
 from feedpulse.sources import read_channels, read_edit_feed
 from feedpulse.sources.feed import spread
@@ -62,11 +63,16 @@ class Outputs:
 
 def batch_arrays(df: DataFrame, obj, chunk_rows: int = P.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """``(chunk, payload)`` for all rows of a micro-batch; one empty array
-    when the batch has none (receivers are told about quiet batches too)."""
-    chunks = P.chunked_arrays(df.withColumn("_all", F.lit(0)), ["_all"], obj, chunk_rows).drop("_all")
-    empty = (df.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0)
-             .select(F.lit(0).alias("chunk"), F.lit("[]").alias("payload")))
-    return chunks.unionByName(empty)
+    when the batch has none (receivers are told about quiet batches too).
+
+    ``df`` should be cached: its row count picks the plan. A batch that fits
+    one chunk is a single aggregation; a larger one is split by
+    :func:`feedpulse.operators.payloads.chunked_arrays`.
+    """
+    if df.count() <= chunk_rows:
+        return df.agg(F.to_json(F.collect_list(obj)).alias("payload")).select(
+            F.lit(0).alias("chunk"), "payload")
+    return P.chunked_arrays(df.withColumn("_all", F.lit(0)), ["_all"], obj, chunk_rows).drop("_all")
 
 
 def _either(pick, a, b):
@@ -91,6 +97,9 @@ class EditFeedApp:
         self.top_k = top_k
         self.chunk_rows = chunk_rows
         self._seen = None  # (earliest ms, latest ms, last batch id) of batches processed
+        # The subscription list is read once, like a deployment's configuration;
+        # a small list filters each batch without a join.
+        self._keys = channel_keys(channels) if channels is not None else None
 
     # table locations
     @property
@@ -125,7 +134,12 @@ class EditFeedApp:
         spark = batch.sparkSession
         o = self.outputs
         batch = spread(batch)
-        src = subscribed_edits(batch, self.channels) if self.channels is not None else batch
+        if self.channels is None:
+            src = batch
+        elif self._keys is not None:
+            src = subscribed_by_keys(batch, self._keys)
+        else:
+            src = subscribed_edits(batch, self.channels)
         tagged, edits, rejects = split_edits(src, self.ascii_only)
         tagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -136,9 +150,12 @@ class EditFeedApp:
             if o.quarantine:
                 self._write(rejects, self.quarantine_path, batch_id)
             if o.vandalism:
-                reverts = vandalism_reverts(edits)
-                self.transport.publish(ROUTE_VANDALISM,
-                                       batch_arrays(reverts, P.edit_object(), self.chunk_rows), batch_id)
+                reverts = vandalism_reverts(edits).persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    self.transport.publish(ROUTE_VANDALISM,
+                                           batch_arrays(reverts, P.edit_object(), self.chunk_rows), batch_id)
+                finally:
+                    reverts.unpersist()
             if o.counts:
                 pane = F.floor(F.unix_millis("ts") / F.lit(PANE_MS))
                 panes = (edits.groupBy("channel", "page", "username", pane.alias("pane"))
@@ -192,17 +209,21 @@ class EditFeedApp:
         stored = read_hours(spark, self.panes_path, k_start // HOUR_PANES, (k_end - 1) // HOUR_PANES)
         if stored is None:
             stored = spark.createDataFrame([], "channel string, page string, username string, pane long, n long")
-        recent = stored.where((F.col("pane") >= k_start) & (F.col("pane") < k_end))
+        recent = (stored.where((F.col("pane") >= k_start) & (F.col("pane") < k_end))
+                  .select("channel", "page", "username", "n").persist(StorageLevel.MEMORY_AND_DISK))
 
         def summed(keys):
             return recent.groupBy(*keys).agg(F.sum("n").alias("count"))
 
-        self.transport.publish(ROUTE_CHANNEL_COUNTS, P.channel_counts_payload(
-            C.ranked_channels(summed(["channel"])), as_of_ms), batch_id)
-        self.transport.publish(ROUTE_TOP_PAGES, P.top_pages_payload(
-            C.top_pages(summed(["channel", "page"]), self.top_k), as_of_ms), batch_id)
-        self.transport.publish(ROUTE_TOP_USERS, P.top_users_payload(
-            C.top_users(summed(["channel", "username"]), self.top_k), as_of_ms), batch_id)
+        try:
+            self.transport.publish(ROUTE_CHANNEL_COUNTS, P.channel_counts_payload(
+                C.ranked_channels(summed(["channel"])), as_of_ms), batch_id)
+            self.transport.publish(ROUTE_TOP_PAGES, P.top_pages_payload(
+                C.top_pages(summed(["channel", "page"]), self.top_k), as_of_ms), batch_id)
+            self.transport.publish(ROUTE_TOP_USERS, P.top_users_payload(
+                C.top_users(summed(["channel", "username"]), self.top_k), as_of_ms), batch_id)
+        finally:
+            recent.unpersist()
 
     def publish_anomalies(self, spark: SparkSession, e1: int, e2: int, batch_id: int) -> None:
         """Statistics at every boundary ``e * 10 min`` for ``e`` in ``[e1, e2]``."""
