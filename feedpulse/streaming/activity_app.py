@@ -6,15 +6,14 @@ member's high-water mark (highest valid event id seen) and the last poll
 processed in the checkpointed state store. Only events above the mark are
 emitted, so a member's polls give the same events whether they arrive in
 one micro-batch or many, and after a restart the marks are restored from the
-checkpoint. Copies of a response (same member and ``poll_seq``) are dropped
-by the state, which remembers the last processed poll.
-
-Polls of one member are expected to land in ``poll_seq`` order across
-micro-batches; within a micro-batch any order works.
+checkpoint. Each member's polls are processed in ``poll_seq`` order
+whatever order they land in (polls ahead of a missing one wait in the
+state), and copies of a response (same member and ``poll_seq``) are dropped.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,45 +29,74 @@ from feedpulse.operators.roster import member_activity
 from feedpulse.sources import read_activity_polls, read_roster_pages
 from feedpulse.streaming.tables import read_hours, write_hourly
 
-STATE_SCHEMA = "mark long, last_seq long"
+STATE_SCHEMA = "mark long, next_seq long, started boolean, held string"
 OUTPUT_SCHEMA = "kind string, id long, username string, event_type string, ts timestamp, poll_seq long"
 PANE_MS = 10 * SECOND_MS
+FIRST_POLL_SEQ = 1
+MAX_HELD_POLLS = 1_000
+_HELD_COLUMNS = ["poll_seq", "ts", "pos", "id", "event_type", "ok"]
+
 
+def _advance(primed: bool, max_held: int = MAX_HELD_POLLS):
+    """The per-member state update.
 
-def _advance(primed: bool):
-    """The per-member state update: emits new events and one ``poll`` marker
-    row carrying the latest poll time of the member in this batch."""
+    A member's polls are numbered 1, 2, 3 ... and are processed strictly in
+    that order. Polls that land ahead of a missing one are held in the state
+    (as JSON) until the gap is filled, so the result does not depend on how
+    polls are split into micro-batches. Should more than ``max_held`` polls
+    wait behind one gap, the gap is given up and processing resumes at the
+    lowest held poll. Emits new events and one ``poll`` marker row carrying
+    the latest poll time read for the member in this batch.
+    """
 
     def advance(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        fresh = not state.exists
-        mark, last_seq = (-1, None) if fresh else state.get
-        if last_seq is not None:
-            pdf = pdf[pdf["poll_seq"] > last_seq]
-        if pdf.empty:
-            return
-        pdf = pdf.drop_duplicates(["poll_seq", "pos"])
-        polls = sorted(int(p) for p in pdf["poll_seq"].unique())
-        ok = pdf[pdf["ok"]]
+        new = pd.concat(list(chunks), ignore_index=True)
+        if state.exists:
+            mark, next_seq, started, held = state.get
+        else:
+            mark, next_seq, started, held = -1, FIRST_POLL_SEQ, False, "[]"
+        waiting = pd.DataFrame(json.loads(held), columns=_HELD_COLUMNS)
+        if not waiting.empty:
+            waiting["ts"] = pd.to_datetime(waiting["ts"], unit="ms")
+        rows = pd.concat([waiting, new[_HELD_COLUMNS]], ignore_index=True) if not waiting.empty \
+            else new[_HELD_COLUMNS]
+        rows = rows[rows["poll_seq"] >= next_seq].drop_duplicates(["poll_seq", "pos"])
+        present = set(int(p) for p in rows["poll_seq"].unique())
+        if next_seq not in present and len(present) > max_held:
+            next_seq = min(present)
+        run = []
+        while next_seq in present:
+            run.append(next_seq)
+            next_seq += 1
+        ready = rows[rows["poll_seq"].isin(run)]
+        ok = ready[ready["ok"]]
         poll_max = {int(p): int(v) for p, v in ok.groupby("poll_seq")["id"].max().items()}
         before = {}
-        for p in polls:
+        for p in run:
             before[p] = mark
             if p in poll_max:
                 mark = max(mark, poll_max[p])
-        new = ok[ok["id"] > ok["poll_seq"].map(before).astype("int64")]
-        if fresh and primed:
-            new = new[new["poll_seq"] != polls[0]]
-        state.update((mark, polls[-1]))
-        events = new[["id", "username", "event_type", "ts", "poll_seq"]].assign(kind="event")
+        out = ok[ok["id"] > ok["poll_seq"].map(before).astype("int64")] if run else ok
+        if primed and run and not started:
+            out = out[out["poll_seq"] != run[0]]
+        started = started or bool(run)
+        rest = rows[~rows["poll_seq"].isin(run)].copy()
+        rest["ts"] = rest["ts"].astype("int64") // 1_000_000
+        state.update((mark, next_seq, started, json.dumps(rest.values.tolist(), default=_plain)))
+        events = out[["id", "event_type", "ts", "poll_seq"]].assign(kind="event", username=key[0])
         marker = pd.DataFrame({"kind": ["poll"], "id": [0], "username": [key[0]], "event_type": [None],
-                               "ts": [pdf["ts"].max()], "poll_seq": [polls[-1]]})
+                               "ts": [new["ts"].max()], "poll_seq": [next_seq - 1]})
         yield pd.concat([events, marker], ignore_index=True)[
             ["kind", "id", "username", "event_type", "ts", "poll_seq"]]
 
     return advance
 
 
+def _plain(v):
+    """JSON form of numpy scalars kept in the held-poll list."""
+    return v.item() if hasattr(v, "item") else str(v)
+
+
 def new_activity_stream(polls: DataFrame, primed: bool = True) -> DataFrame:
     """Streaming new-activity detection: ``(kind, id, username, event_type,
     ts, poll_seq)``, with ``kind`` ``event`` for new events and ``poll`` for

@@ -117,3 +117,16 @@ def test_activity_app_leaderboard_across_batches(spark, scratch):
     assert _rows(app.leaderboard(spark)) == _rows(want)
     report = [r["value"] for r in spark.read.text(f"{scratch}/app/report").collect()]
     assert len(report) == want.count() and all(x.endswith(" actions / day") for x in report)
+
+
+def test_activity_marks_do_not_depend_on_landing_order(spark, scratch):
+    src = os.path.join(tables("odd"), "polls.parquet")
+    staged = _split(src, f"{scratch}/staged", 4, order_by=[("poll_seq", "descending")])
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _land(staged, landing)
+    out = f"{scratch}/ingest"
+    run_activity_ingest(spark, landing, out, max_files_per_trigger=1)
+    got = spark.read.parquet(f"{out}/activity")
+    want = A.new_activity(read_activity_polls(spark, src, distinct=False))
+    assert _rows(got) == _rows(want)
