@@ -130,3 +130,15 @@ def test_activity_marks_do_not_depend_on_landing_order(spark, scratch):
     got = spark.read.parquet(f"{out}/activity")
     want = A.new_activity(read_activity_polls(spark, src, distinct=False))
     assert _rows(got) == _rows(want)
+
+
+def test_feed_read_as_a_stream_delivers_every_row_once(spark, scratch):
+    src = os.path.join(tables("odd"), "raw_messages.parquet")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _land(_split(src, f"{scratch}/staged", 3), landing)
+    stream = read_edit_feed(spark, landing, stream=True, max_files_per_trigger=1)
+    q = (stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start(f"{scratch}/out"))
+    q.awaitTermination()
+    assert _rows(spark.read.parquet(f"{scratch}/out")) == _rows(read_edit_feed(spark, src))
