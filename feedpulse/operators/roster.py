@@ -98,15 +98,19 @@ def membership_intervals(pages: DataFrame) -> DataFrame:
 
 
 def member_activity(activity: DataFrame, pages: DataFrame,
-                    broadcast_rows: int = 1_000_000) -> DataFrame:
+                    broadcast_rows: int | None = None) -> DataFrame:
     """Activity rows whose user was on some org's roster in force at the row's time.
 
     A semi join on the username with the in-force span as condition: a user
-    on two rosters is kept once. The membership side is broadcast when its
-    checked size allows; otherwise both sides are shuffled on the username
-    and adaptive execution splits a hot user's partition.
+    on two rosters is kept once. By default adaptive execution decides from
+    the measured size of the membership side whether to broadcast it;
+    otherwise both sides are shuffled on the username and a hot user's
+    partition is split. ``broadcast_rows`` instead broadcasts after an
+    explicit row count, when the count is at most that bound.
     """
-    spans = sized_broadcast(membership_intervals(pages), broadcast_rows)
+    spans = membership_intervals(pages)
+    if broadcast_rows is not None:
+        spans = sized_broadcast(spans, broadcast_rows)
     a, s = activity.alias("a"), spans.alias("s")
     cond = ((F.col("a.username") == F.col("s.login"))
             & (F.col("a.ts") >= F.col("s.valid_from"))
