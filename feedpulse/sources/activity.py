@@ -17,7 +17,9 @@ def read_activity_polls(spark: SparkSession, path: str, stream: bool = False,
     with ``distinct`` (the default) it appears once, at the cost of a shuffle
     on the poll key that carries the bodies. Consumers that parse the bodies
     first pass ``distinct=False`` and drop copies on the much smaller parsed
-    rows instead. As a stream rows are returned as they land.
+    rows instead. As a stream rows are returned as they land; wrap the stream
+    in :func:`feedpulse.streaming.activity_app.distinct_poll_stream` to drop
+    copies there.
     """
     if stream:
         return stream_parquet(spark.readStream.schema(schemas.POLLS), path, max_files_per_trigger)

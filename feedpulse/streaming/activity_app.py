@@ -200,3 +200,30 @@ def run_activity_app(spark: SparkSession, polls_path: str, roster_pages_path: st
     if available_now:
         q.awaitTermination()
     return app
+
+
+DISTINCT_STATE_SCHEMA = "next_seq long, seen string"
+
+
+def _first_sightings(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per member, pass each ``poll_seq`` the first time it is seen. The state
+    is the next expected number (every lower one was seen) plus the numbers
+    seen above it, so it stays small when polls arrive in rough order."""
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    next_seq, seen = state.get if state.exists else (FIRST_POLL_SEQ, "[]")
+    above = set(json.loads(seen))
+    pdf = pdf.drop_duplicates(["poll_seq"])
+    fresh = pdf[(pdf["poll_seq"] >= next_seq) & ~pdf["poll_seq"].isin(above)]
+    above.update(int(s) for s in fresh["poll_seq"])
+    while next_seq in above:
+        above.discard(next_seq)
+        next_seq += 1
+    state.update((next_seq, json.dumps(sorted(above))))
+    yield fresh
+
+
+def distinct_poll_stream(polls: DataFrame) -> DataFrame:
+    """A stream of poll responses with copies dropped: one row per
+    ``(username, poll_seq)`` over the whole run, kept in checkpointed state."""
+    return polls.groupBy("username").applyInPandasWithState(
+        _first_sightings, schemas.POLLS, DISTINCT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

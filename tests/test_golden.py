@@ -73,6 +73,13 @@ def test_non_ascii_text_kept_when_asked(spark):
     assert fields(spark, line(page="東京"), ascii_only=False)[0] == "東京"
 
 
+def test_line_separators_stay_inside_fields(spark):
+    # made up for the test: a comment holding U+2028 and U+0085 line separators
+    comment = "first\u2028second\u0085third"
+    assert fields(spark, line(comment=comment), ascii_only=False)[3] == comment
+    assert fields(spark, line(comment=comment))[3] == "firstsecondthird"
+
+
 def test_every_line_is_parsed_or_rejected_once(spark):
     msgs = [line(), line(), "garbage", line(flags="delete", diff="", size=""), ""]
     df = raw(spark, msgs)

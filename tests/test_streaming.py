@@ -142,3 +142,17 @@ def test_feed_read_as_a_stream_delivers_every_row_once(spark, scratch):
          .trigger(availableNow=True).start(f"{scratch}/out"))
     q.awaitTermination()
     assert _rows(spark.read.parquet(f"{scratch}/out")) == _rows(read_edit_feed(spark, src))
+
+
+def test_polls_read_as_a_stream_once_each(spark, scratch):
+    from feedpulse.streaming.activity_app import distinct_poll_stream
+    src = os.path.join(tables("odd"), "polls.parquet")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _land(_split(src, f"{scratch}/staged", 3), landing)
+    stream = distinct_poll_stream(read_activity_polls(spark, landing, stream=True, max_files_per_trigger=1))
+    q = (stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start(f"{scratch}/out"))
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert _rows(got) == _rows(read_activity_polls(spark, src))
