@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 
 def write_hourly(df: DataFrame, root: str, hour, batch_id: int) -> None:
-    """Append ``df`` (with an ``hour`` column from ``hour``) under its batch id."""
-    (df.withColumn("hour", hour).withColumn("batch_id", F.lit(batch_id))
+    """Append ``df`` (with an ``hour`` column from ``hour``) under its batch id.
+    Rows are clustered by hour first, so each hour of a batch is one file
+    rather than one file per task."""
+    (df.withColumn("hour", hour).withColumn("batch_id", F.lit(batch_id)).repartition("hour")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour", "batch_id").parquet(root))
 

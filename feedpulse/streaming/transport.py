@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 class FileTransport:
     """Writes each route's payloads to ``<root>/<route>/batch_id=<n>``,
-    replacing that batch's folder, so a replayed batch leaves one copy."""
+    replacing that batch's folder, so a replayed batch leaves one copy. The
+    payloads are written by as many tasks as computed them (no funnel into
+    one writer)."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def publish(self, route: str, payloads: DataFrame, batch_id: int) -> None:
-        (payloads.coalesce(1).write.mode("overwrite")
-         .parquet(f"{self.root}/{route}/batch_id={batch_id}"))
+        payloads.write.mode("overwrite").parquet(f"{self.root}/{route}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, route: str) -> DataFrame:
         """Everything published on a route, with its ``batch_id``."""
