@@ -6,10 +6,12 @@ subscribed channels and parsed once. Then, per batch:
 1. parsed edits are appended to the edit-log table, unparsable lines to the
    quarantine table, and the batch's log and vandalism reverts are published;
 2. the batch's edits are counted into 10-second panes (for the 60-minute
-   counts) and right-closed 10-minute panes (for the hourly statistics);
+   counts) and right-closed 10-minute panes (for the hourly statistics),
+   stored by hour;
 3. ``T``, the end of the 10-second pane holding the latest time read, is
-   derived from a per-batch progress table; channel counts, top pages and
-   top users are computed from the panes in ``[T - 60 min, T)`` and
+   kept by the application (and recovered from a per-batch progress table
+   after a restart); channel counts, top pages and top users are computed
+   from the panes in ``[T - 60 min, T)``, reading only those hours, and
    published;
 4. every 10-minute boundary passed by the data since the previous batch
    gets its anomaly statistics published.
@@ -44,6 +46,7 @@ PANE_MS = 10 * SECOND_MS
 HOUR_PANES = 360  # 10-second panes per hour
 HOUR_ANOMALY_PANES = 6  # 10-minute panes per hour
 
+# Routes of the dashboard receivers, one per payload kind.
 ROUTE_LOG = "api/add_log"
 ROUTE_CHANNEL_COUNTS = "api/add_page_edits"
 ROUTE_TOP_PAGES = "api/add_top_pages"
