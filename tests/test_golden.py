@@ -124,6 +124,15 @@ def test_channel_list_cleaning(spark, scratch):
     assert sorted(r["channel"] for r in read_channels(spark, None).collect()) == sorted(schemas.DEFAULT_CHANNELS)
 
 
+def test_channel_list_as_text_file(spark, scratch):
+    # made up for the test: a hand-edited channel file with Windows line ends
+    path = f"{scratch}/channels.txt"
+    with open(path, "w", newline="") as f:
+        f.write("#en.wikipedia\r\n#de.wikipedia \r\n\r\nfr.wikipedia\r\n#en.wikipedia\r\n")
+    got = sorted(r["channel"] for r in read_channels(spark, path, fmt="text").collect())
+    assert got == ["#de.wikipedia", "#en.wikipedia"]
+
+
 def _series_edits(spark, counts):
     """Edits of one page with ``counts[i]`` edits in hourly bucket i."""
     rows = []
