@@ -47,10 +47,13 @@ def read_channels(spark: SparkSession, path: str | None = None, fmt: str = "parq
     Lines are trimmed of surrounding white space (so a stray CR or trailing
     space does not hide a channel); blank lines and lines without ``#`` are
     dropped; case is kept. Without a path the six default channels are used.
-    ``fmt="text"`` reads a plain one-channel-per-line file.
+    ``fmt="text"`` reads a plain one-channel-per-line file; ``fmt="auto"``
+    picks Parquet for ``.parquet`` paths and folders, text otherwise.
     """
     if path is None:
         return default_channels(spark)
+    if fmt == "auto":
+        fmt = "parquet" if path.endswith(".parquet") or os.path.isdir(path) else "text"
     if fmt == "text":
         raw = spark.read.text(path).withColumnRenamed("value", "channel")
     else:

@@ -13,6 +13,7 @@ state), and copies of a response (same member and ``poll_seq``) are dropped.
 
 from __future__ import annotations
 
+import argparse
 import json
 from collections.abc import Iterator
 
@@ -227,3 +228,21 @@ def distinct_poll_stream(polls: DataFrame) -> DataFrame:
     ``(username, poll_seq)`` over the whole run, kept in checkpointed state."""
     return polls.groupBy("username").applyInPandasWithState(
         _first_sightings, schemas.POLLS, DISTINCT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def main(argv: list[str] | None = None) -> None:
+    ap = argparse.ArgumentParser(description="Run the member-activity streaming application.")
+    ap.add_argument("--polls", required=True, help="landing folder of poll responses (Parquet)")
+    ap.add_argument("--rosters", required=True, help="roster page responses (Parquet)")
+    ap.add_argument("--out", required=True, help="folder for tables, the report and the checkpoint")
+    ap.add_argument("--continuous", action="store_true", help="keep running every 10 seconds")
+    a = ap.parse_args(argv)
+    from feedpulse.session import build_session
+    spark = build_session()
+    run_activity_app(spark, a.polls, a.rosters, a.out, available_now=not a.continuous)
+    if a.continuous:
+        spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()

@@ -275,7 +275,7 @@ def run_edit_feed(spark: SparkSession, feed_path: str, out_dir: str, channels_pa
     With ``available_now`` the call returns once everything landed so far is
     processed; otherwise it runs every 10 seconds until stopped.
     """
-    channels = read_channels(spark, channels_path) if subscribe else None
+    channels = read_channels(spark, channels_path, fmt="auto") if subscribe else None
     app = EditFeedApp(out_dir, channels, transport, outputs)
     feed = read_edit_feed(spark, feed_path, stream=True, max_files_per_trigger=max_files_per_trigger)
     q = app.start(feed, available_now)
@@ -288,7 +288,8 @@ def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(description="Run the edit-feed streaming application.")
     ap.add_argument("--feed", required=True, help="landing folder of feed lines (Parquet)")
     ap.add_argument("--out", required=True, help="folder for tables, payloads and the checkpoint")
-    ap.add_argument("--channels", default=None, help="channel list; the six defaults when absent")
+    ap.add_argument("--channels", default=None,
+                    help="channel list, one per line (text or Parquet); the six defaults when absent")
     ap.add_argument("--continuous", action="store_true", help="keep running every 10 seconds")
     a = ap.parse_args(argv)
     from feedpulse.session import build_session
