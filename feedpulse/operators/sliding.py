@@ -32,10 +32,11 @@ def slide_range(start_ms: int, end_ms: int, slide_ms: int) -> tuple[int, int]:
     return -(-start_ms // slide_ms), end_ms // slide_ms
 
 
-def sliding_counts(df: DataFrame, keys: list[str], start_ms: int, end_ms: int,
-                   window_ms: int, slide_ms: int = COUNT_SLIDE_MS, ts: str = "ts") -> DataFrame:
-    """``(window_end, *keys, count)`` for every slide end in ``[start, end]``
-    and every key with rows in ``[window_end - window, window_end)``."""
+def count_spans(df: DataFrame, keys: list[str], start_ms: int, end_ms: int,
+                window_ms: int, slide_ms: int = COUNT_SLIDE_MS, ts: str = "ts") -> DataFrame:
+    """``(*keys, count, _lo, _hi)``: for every key, the runs of consecutive
+    slide indexes ``_lo.._hi`` (within ``[start, end]``) over which its count
+    over ``[E - window, E)`` is the same positive ``count``."""
     if window_ms % slide_ms:
         raise ValueError("the window must be a whole number of slides")
     e1, e2 = slide_range(start_ms, end_ms, slide_ms)
@@ -53,19 +54,60 @@ def sliding_counts(df: DataFrame, keys: list[str], start_ms: int, end_ms: int,
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     level = changes.select(*keys, "_e", F.sum("_d").over(upto).alias("count")).distinct()
     nxt = F.lead("_e").over(Window.partitionBy(*keys).orderBy("_e"))
-    spans = (level.withColumn("_next", nxt).where(F.col("count") > 0)
-             .withColumn("_lo", F.greatest(F.col("_e"), F.lit(e1)))
-             .withColumn("_hi", F.least(F.col("_next") - 1, F.lit(e2)))
-             .where(F.col("_lo") <= F.col("_hi")))
+    return (level.withColumn("_next", nxt).where(F.col("count") > 0)
+            .withColumn("_lo", F.greatest(F.col("_e"), F.lit(e1)))
+            .withColumn("_hi", F.least(F.col("_next") - 1, F.lit(e2)))
+            .where(F.col("_lo") <= F.col("_hi"))
+            .select(*keys, "count", "_lo", "_hi"))
+
+
+def _expand(spans: DataFrame, keys: list[str], slide_ms: int) -> DataFrame:
     return (spans.select(*keys, "count", F.explode(F.sequence("_lo", "_hi")).alias("_s"))
             .select(F.timestamp_millis(F.col("_s") * F.lit(slide_ms)).alias("window_end"),
                     *keys, "count"))
 
 
+def sliding_counts(df: DataFrame, keys: list[str], start_ms: int, end_ms: int,
+                   window_ms: int, slide_ms: int = COUNT_SLIDE_MS, ts: str = "ts") -> DataFrame:
+    """``(window_end, *keys, count)`` for every slide end in ``[start, end]``
+    and every key with rows in ``[window_end - window, window_end)``."""
+    return _expand(count_spans(df, keys, start_ms, end_ms, window_ms, slide_ms, ts), keys, slide_ms)
+
+
 def sliding_top(df: DataFrame, group: list[str], item: str, start_ms: int, end_ms: int,
-                window_ms: int, k: int = 20, slide_ms: int = COUNT_SLIDE_MS) -> DataFrame:
-    """Top ``k`` items per group at every slide end, ranked within each slide."""
-    counts = sliding_counts(df, [*group, item], start_ms, end_ms, window_ms, slide_ms)
+                window_ms: int, k: int = 20, slide_ms: int = COUNT_SLIDE_MS,
+                block_slides: int = 30) -> DataFrame:
+    """Top ``k`` items per group at every slide end, ranked within each slide.
+
+    Items that cannot reach the top ``k`` are dropped before the per-slide
+    expansion. The slide range is cut into blocks of ``block_slides``; in a
+    block, let ``K`` be the ``k``-th largest of the items' lowest counts over
+    the block (0 for slides without rows). At every slide of the block at
+    least ``k`` items then count ``K`` or more, so an item whose highest count
+    in the block is below ``K`` is never in the top ``k`` there. Only spans
+    of the remaining items are expanded to slides and ranked.
+    """
+    e1, e2 = slide_range(start_ms, end_ms, slide_ms)
+    keys = [*group, item]
+    spans = count_spans(df, keys, start_ms, end_ms, window_ms, slide_ms)
+    b_lo = F.floor((F.col("_lo") - F.lit(e1)) / F.lit(block_slides))
+    b_hi = F.floor((F.col("_hi") - F.lit(e1)) / F.lit(block_slides))
+    parts = (spans.select(*keys, "count", "_lo", "_hi",
+                          F.explode(F.sequence(b_lo, b_hi)).alias("_b"))
+             .withColumn("_lo", F.greatest(F.col("_lo"), F.lit(e1) + F.col("_b") * block_slides))
+             .withColumn("_hi", F.least(F.col("_hi"), F.lit(e1) + (F.col("_b") + 1) * block_slides - 1)))
+    block_len = F.least(F.lit(block_slides), F.lit(e2) - (F.lit(e1) + F.col("_b") * block_slides) + 1)
+    per_item = (parts.groupBy(*keys, "_b").agg(
+        F.max("count").alias("_max"), F.min("count").alias("_min"),
+        F.sum(F.col("_hi") - F.col("_lo") + 1).alias("_covered"))
+        .withColumn("_floor", F.when(F.col("_covered") == block_len, F.col("_min")).otherwise(F.lit(0))))
+    w = Window.partitionBy(*group, "_b").orderBy(F.col("_floor").desc())
+    bars = (per_item.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+            .groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_floor").alias("_bar"))
+            .select(*group, "_b", F.when(F.col("_n") == k, F.col("_bar")).otherwise(F.lit(0)).alias("_bar")))
+    keep = (per_item.join(bars, [*group, "_b"]).where(F.col("_max") >= F.col("_bar"))
+            .select(*keys, "_b"))
+    counts = _expand(parts.join(keep, [*keys, "_b"], "left_semi"), keys, slide_ms)
     return top_per_group(counts, ["window_end", *group], item, k)
 
 
