@@ -48,3 +48,26 @@ def test_sparse_statistics_equal_dense_vectors(spark):
         assert sum(1 for x in c if x) > 10
         assert abs(r["mean"] - mean) < 1e-9 and abs(r["standard_deviation"] - dev) < 1e-9
         assert r["count"] == c[0]
+
+
+def test_pruned_sliding_top_equals_unpruned_with_ties(spark):
+    import datetime as dt
+
+    from feedpulse import schemas
+    from feedpulse.operators.counts import top_per_group
+
+    # made up for the test: 30 pages in one channel, many with equal counts
+    t0 = DEFAULT_AS_OF_MS - 20 * MINUTE_MS
+    rows = []
+    for p in range(30):
+        for j in range(1 + p % 3):
+            ms = t0 + (p * 37 + j * 91) % (15 * 60) * 1000
+            rows.append(("en.wikipedia", f"P{p:02d}", "d", "u", "c",
+                         dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc)))
+    edits = spark.createDataFrame(rows, schemas.EDITS)
+    start, end = DEFAULT_AS_OF_MS - 5 * MINUTE_MS, DEFAULT_AS_OF_MS
+    for k, block in ((20, 30), (5, 7), (3, 1)):
+        pruned = W.sliding_top(edits, ["channel"], "page", start, end, HOUR_MS, k=k, block_slides=block)
+        plain = top_per_group(W.sliding_counts(edits, ["channel", "page"], start, end, HOUR_MS),
+                              ["window_end", "channel"], "page", k)
+        assert _rows(pruned) == _rows(plain)
