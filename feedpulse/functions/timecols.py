@@ -38,11 +38,6 @@ def instant(ms: int) -> Column:
     return F.timestamp_millis(F.lit(int(ms)))
 
 
-def millis(col) -> Column:
-    """Epoch milliseconds of a timestamp column."""
-    return F.unix_millis(F.col(col) if isinstance(col, str) else col)
-
-
 def in_window(ts, start_ms: int, end_ms: int) -> Column:
     """``start <= ts < end``: the left-closed trailing window of the counts."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -195,5 +195,4 @@ def sliding_rate_anomalies(edits: DataFrame, keys: list[str], start_ms: int, end
                                 slide_ms, bucket_ms, n, min_active)
 
 
-SLIDING_COUNT_WINDOW_MS = HOUR_MS
 SLIDING_ACTIVITY_WINDOW_MS = DAY_MS

@@ -1,7 +1,8 @@
 """Member-activity jobs over a folder of landed tables.
 
 Windows are ``[as_of - 24 h, as_of)``; ``as_of`` defaults to
-2026-03-04 12:00:00 UTC (epoch ms).
+2026-03-04 12:00:00 UTC. Instants are epoch milliseconds, a ``datetime``
+(naive means UTC) or an ISO-8601 string.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timecols import DEFAULT_AS_OF_MS
+from feedpulse.functions.timecols import DEFAULT_AS_OF_MS, to_ms
 from feedpulse.operators import activity as A
 from feedpulse.operators import roster as R
 from feedpulse.operators import sliding as W
@@ -58,8 +59,9 @@ def member_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.member_roster(L.roster_pages(spark, tables_dir))
 
 
-def roster_as_of(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def roster_as_of(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS) -> DataFrame:
     """The rosters in force at an instant."""
+    as_of = to_ms(as_of)
     return R.roster_as_of(L.roster_pages(spark, tables_dir), as_of)
 
 
@@ -69,23 +71,27 @@ def member_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.member_activity(activity, L.roster_pages(spark, tables_dir))
 
 
-def member_counts(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def member_counts(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS) -> DataFrame:
     """New events per member in the last 24 hours."""
+    as_of = to_ms(as_of)
     return A.member_counts(A.new_activity(L.polls(spark, tables_dir, distinct=False)), as_of)
 
 
-def member_type_counts(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def member_type_counts(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS) -> DataFrame:
     """New events per member and type in the last 24 hours."""
+    as_of = to_ms(as_of)
     return A.member_type_counts(A.new_activity(L.polls(spark, tables_dir, distinct=False)), as_of)
 
 
-def top_members(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def top_members(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS) -> DataFrame:
     """The 20 most active members of the last 24 hours."""
+    as_of = to_ms(as_of)
     return A.top_members(member_counts(spark, tables_dir, as_of))
 
 
-def leaderboard(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def leaderboard(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS) -> DataFrame:
     """The ranked top-20 activity leaderboard."""
+    as_of = to_ms(as_of)
     return top_members(spark, tables_dir, as_of)
 
 
@@ -93,25 +99,30 @@ SLIDING_START_MS = 1772622000000  # 2026-03-04 11:00:00 UTC
 
 
 def sliding_member_counts(spark: SparkSession, tables_dir: str,
-                          start: int = SLIDING_START_MS, end: int = DEFAULT_AS_OF_MS) -> DataFrame:
+                          start: int | str = SLIDING_START_MS, end: int | str = DEFAULT_AS_OF_MS) -> DataFrame:
     """New events per member over 24 hours at every 10-second slide of a range."""
+    start = to_ms(start)
+    end = to_ms(end)
     activity = A.new_activity(L.polls(spark, tables_dir, distinct=False))
     return W.sliding_counts(activity, ["username"], start, end, W.SLIDING_ACTIVITY_WINDOW_MS)
 
 
 def sliding_leaderboard(spark: SparkSession, tables_dir: str,
-                        start: int = SLIDING_START_MS, end: int = DEFAULT_AS_OF_MS) -> DataFrame:
+                        start: int | str = SLIDING_START_MS, end: int | str = DEFAULT_AS_OF_MS) -> DataFrame:
     """The top-20 leaderboard at every 10-second slide of a range."""
+    start = to_ms(start)
+    end = to_ms(end)
     counts = sliding_member_counts(spark, tables_dir, start, end)
     return top_per_group(counts, ["window_end"], "username", 20).select(
         "window_end", "rank", "username", "count")
 
 
-def leaderboard_report(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF_MS,
+def leaderboard_report(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS,
                        report_dir: str | None = None) -> DataFrame:
     """Writes the fixed-width leaderboard report (one text file, replacing
     the previous one) and returns its lines as ``(rank, line)``, read back
     from the written report."""
+    as_of = to_ms(as_of)
     path = report_dir or scratch_path(spark, "leaderboard-report")
     write_report(A.leaderboard_lines(leaderboard(spark, tables_dir, as_of)), path)
     return spark.read.text(path).select(A.report_rank("value").alias("rank"), F.col("value").alias("line"))

@@ -49,7 +49,6 @@ ACTIVITY = T.StructType([
     T.StructField("poll_seq", T.LongType()),
 ])
 
-EDIT_COLUMNS = [f.name for f in EDITS.fields]
 ACTIVITY_COLUMNS = [f.name for f in ACTIVITY.fields]
 
 # The channels subscribed when no channel list is given.

@@ -314,3 +314,13 @@ def test_poll_health_outcomes(spark):
     got = {r["outcome"]: r["polls"] for r in A.poll_health(df).collect()}
     assert got == {"ok": 1, "no_response": 1, "rate_limited": 1, "server_error": 1, "gone": 1,
                    "unreadable": 1, "other_status": 1}
+
+
+def test_instants_in_any_form(spark):
+    from feedpulse.plans import edit_jobs
+    from tests.conftest import tables
+    d = tables("sf0.01")
+    by_ms = edit_jobs.channel_counts(spark, d, 1772625600000).collect()
+    by_text = edit_jobs.channel_counts(spark, d, "2026-03-04T12:00:00Z").collect()
+    by_dt = edit_jobs.channel_counts(spark, d, dt.datetime(2026, 3, 4, 12)).collect()
+    assert sorted(by_ms) == sorted(by_text) == sorted(by_dt) and by_ms
