@@ -31,27 +31,35 @@ class FileTransport:
         return spark.read.parquet(f"{self.root}/{route}")
 
 
+def post_json(url: str, body: bytes, headers: dict, timeout_s: float) -> int:
+    """POST ``body`` and return the HTTP status."""
+    req = urllib.request.Request(url, data=body, method="POST", headers=headers)
+    with urllib.request.urlopen(req, timeout=timeout_s) as resp:
+        return resp.status
+
+
 class HttpTransport:
     """POSTs each payload as ``application/json`` to ``<base_url>/<route>``
-    from the executors. A non-2xx answer or a network error fails the task,
-    and so the batch, which the stream then replays."""
+    from the executors, with an idempotency key ``route/batch/chunk``. A
+    non-2xx answer or a network error fails the task, and so the batch,
+    which the stream then replays. ``post`` (a picklable function with the
+    signature of :func:`post_json`) replaces the HTTP call, e.g. for a proxy."""
 
-    def __init__(self, base_url: str, timeout_s: float = 30.0):
+    def __init__(self, base_url: str, timeout_s: float = 30.0, post=post_json):
         self.base_url = base_url.rstrip("/")
         self.timeout_s = timeout_s
+        self.post = post
 
     def publish(self, route: str, payloads: DataFrame, batch_id: int) -> None:
-        url, timeout = f"{self.base_url}/{route}", self.timeout_s
+        url, timeout, post = f"{self.base_url}/{route}", self.timeout_s, self.post
 
         def post_partition(rows):
             for r in rows:
-                req = urllib.request.Request(
-                    url, data=r["payload"].encode("utf-8"), method="POST",
-                    headers={"content-type": "application/json",
-                             "x-idempotency-key": f"{route}/{batch_id}/{r['_key']}"})
-                with urllib.request.urlopen(req, timeout=timeout) as resp:
-                    if not 200 <= resp.status < 300:
-                        raise RuntimeError(f"{url} answered {resp.status}")
+                headers = {"content-type": "application/json",
+                           "x-idempotency-key": f"{route}/{batch_id}/{r['_key']}"}
+                status = post(url, r["payload"].encode("utf-8"), headers, timeout)
+                if not 200 <= status < 300:
+                    raise RuntimeError(f"{url} answered {status}")
 
         key = F.concat_ws("/", *[F.col(c).cast("string") for c in payloads.columns if c != "payload"])
         payloads.select("payload", key.alias("_key")).foreachPartition(post_partition)
