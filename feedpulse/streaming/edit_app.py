@@ -40,7 +40,7 @@ from feedpulse.operators.sliding import ANOMALY_SLIDE_MS, anomalies_from_panes,
 from feedpulse.sources import read_channels, read_edit_feed
 from feedpulse.sources.feed import spread
 from feedpulse.streaming.tables import read_hours, write_hourly
-from feedpulse.streaming.transport import FileTransport
+from feedpulse.streaming.transport import FileTransport, HttpTransport
 
 PANE_MS = 10 * SECOND_MS
 HOUR_PANES = 360  # 10-second panes per hour
@@ -290,11 +290,14 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--out", required=True, help="folder for tables, payloads and the checkpoint")
     ap.add_argument("--channels", default=None,
                     help="channel list, one per line (text or Parquet); the six defaults when absent")
+    ap.add_argument("--publish-url", default=None,
+                    help="POST payloads to this receiver instead of writing them below --out")
     ap.add_argument("--continuous", action="store_true", help="keep running every 10 seconds")
     a = ap.parse_args(argv)
     from feedpulse.session import build_session
     spark = build_session()
-    run_edit_feed(spark, a.feed, a.out, a.channels, available_now=not a.continuous)
+    transport = HttpTransport(a.publish_url) if a.publish_url else None
+    run_edit_feed(spark, a.feed, a.out, a.channels, transport=transport, available_now=not a.continuous)
     if a.continuous:
         spark.streams.awaitAnyTermination()
 
