@@ -76,7 +76,7 @@ def sliding_counts(df: DataFrame, keys: list[str], start_ms: int, end_ms: int,
 
 def sliding_top(df: DataFrame, group: list[str], item: str, start_ms: int, end_ms: int,
                 window_ms: int, k: int = 20, slide_ms: int = COUNT_SLIDE_MS,
-                block_slides: int = 30) -> DataFrame:
+                block_slides: int = 90) -> DataFrame:
     """Top ``k`` items per group at every slide end, ranked within each slide.
 
     Items that cannot reach the top ``k`` are dropped before the per-slide
