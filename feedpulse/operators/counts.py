@@ -113,3 +113,19 @@ def channel_hourly_counts(edits: DataFrame) -> DataFrame:
     ms = F.unix_millis("ts")
     hour = F.timestamp_millis(ms - F.pmod(ms, F.lit(HOUR_MS)))
     return edits.groupBy("channel", hour.alias("hour")).agg(F.count(F.lit(1)).alias("count"))
+
+
+# An account name marks a bot when, lower-cased, "bot" ends it or is followed
+# by a character that is not a letter ("InterlinkBot", "Mirra-bot", "bot2").
+BOT_NAME = r"bot($|[^a-z])"
+
+
+def bot_edit_share(edits: DataFrame, as_of_ms: int = DEFAULT_AS_OF_MS,
+                   window_ms: int = COUNT_WINDOW_MS) -> DataFrame:
+    """Per channel over the trailing window: ``edits``, ``bot_edits`` (by
+    accounts whose name marks them as bots) and ``bot_share``."""
+    is_bot = F.lower(F.col("username")).rlike(BOT_NAME)
+    return (edits.where(in_window("ts", as_of_ms - window_ms, as_of_ms))
+            .groupBy("channel")
+            .agg(F.count(F.lit(1)).alias("edits"), F.count(F.when(is_bot, True)).alias("bot_edits"))
+            .withColumn("bot_share", F.col("bot_edits") / F.col("edits")))

@@ -241,3 +241,9 @@ def anomalies_payload(spark: SparkSession, tables_dir: str, as_of: int | str = D
 def rejected_edit_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected feed lines per channel, hour and reason."""
     return E.rejected_edit_reasons(L.raw_messages(spark, tables_dir))
+
+
+def bot_edit_share(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Share of each channel's edits made by bot accounts in the last 60 minutes."""
+    as_of = to_ms(as_of)
+    return C.bot_edit_share(L.edits(spark, tables_dir), as_of)

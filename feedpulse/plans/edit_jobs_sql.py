@@ -231,3 +231,10 @@ SELECT channel, make_timestamptz((epoch_ms(ts) // 3600000) * 3600000 * 1000) AS
 FROM (SELECT channel, ts, regexp_replace(message, '[^\x20-\x7F]', '', 'g') AS m FROM raw_messages)
 WHERE NOT regexp_matches(m, {EDIT_PATTERN_SQL})
 GROUP BY ALL"""
+
+BOT_EDIT_SHARE_SQL = f"""
+SELECT channel, count(*) AS edits,
+       count(*) FILTER (WHERE regexp_matches(lower(username), 'bot($|[^a-z])')) AS bot_edits,
+       CAST(count(*) FILTER (WHERE regexp_matches(lower(username), 'bot($|[^a-z])')) AS DOUBLE)
+         / count(*) AS bot_share
+FROM ({PARSE_EDITS_SQL}) WHERE {_IN_HOUR} GROUP BY channel"""

@@ -324,3 +324,12 @@ def test_instants_in_any_form(spark):
     by_text = edit_jobs.channel_counts(spark, d, "2026-03-04T12:00:00Z").collect()
     by_dt = edit_jobs.channel_counts(spark, d, dt.datetime(2026, 3, 4, 12)).collect()
     assert sorted(by_ms) == sorted(by_text) == sorted(by_dt) and by_ms
+
+
+def test_bot_names(spark):
+    # made up for the test: account names with and without a bot marker
+    names = ["InterlinkBot", "Mirra-bot", "bot2", "Abbott", "Robotnik", "Vexabot", "Ann"]
+    df = spark.createDataFrame([("en.wikipedia", "P", "d", n, "c", ts(T - 1000)) for n in names], schemas.EDITS)
+    (r,) = C.bot_edit_share(df, T).collect()
+    assert (r["edits"], r["bot_edits"]) == (7, 4)
+    assert r["bot_share"] == pytest.approx(4 / 7)

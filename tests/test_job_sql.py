@@ -53,6 +53,7 @@ CASES = [
     (A.member_activity, AS.MEMBER_ACTIVITY_SQL),
     (A.leaderboard_report, AS.LEADERBOARD_REPORT_SQL),
     (E.rejected_edit_reasons, ES.REJECTED_EDIT_REASONS_SQL),
+    (E.bot_edit_share, ES.BOT_EDIT_SHARE_SQL),
     (A.poll_health, AS.POLL_HEALTH_SQL),
     (A.roster_changes, AS.ROSTER_CHANGES_SQL),
     (E.sliding_channel_counts, ES.SLIDING_CHANNEL_COUNTS_SQL),
