@@ -44,3 +44,16 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<channel:string,message:string,ts:timestamp>" in scan
     p = plan(A.leaderboard(spark, tables("sf0.01")))
     assert all("body" not in line for line in p.splitlines() if "FileScan" in line and "activity-events" in line)
+
+
+def test_spread_only_when_the_scan_has_too_few_splits(spark, scratch):
+    from feedpulse import schemas
+    from feedpulse.sources.feed import spread
+    from feedpulse.sources import read_edit_feed
+    one = read_edit_feed(spark, tables("sf0.01") + "/raw_messages.parquet")
+    assert "RoundRobinPartitioning" in plan(spread(one, 16))
+    many = f"{scratch}/many"
+    one.repartition(16).write.parquet(many)
+    wide = spark.read.schema(schemas.RAW_MESSAGES).parquet(many)
+    assert wide.rdd.getNumPartitions() >= 4
+    assert "RoundRobinPartitioning" not in plan(spread(wide, 4))
