@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import exact, sharding, simhash, urls
+from feedpulse.llm import exact, main_text, neighbours, sharding, simhash, toxicity, urls
 from feedpulse.session import table_path
 
 URL_RULES = [
@@ -43,3 +43,28 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays for it, equal texts being those
     that differ in white space alone."""
     return exact.exact_duplicates(table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every fiftieth vector."""
+    return neighbours.nearest_vectors(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, notices and comments."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.main_texts(pages, keep=["url"]).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that learns from four fifths of the
+    labels and leaves the rest, marked ``held_out``, for measuring it."""
+    docs = table(spark, tables_dir, "documents")
+    model = toxicity.train(docs, table(spark, tables_dir, "labels"), ~is_held_out())
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def is_held_out() -> Column:
+    """A fifth of the documents, by a hash of their ids."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
