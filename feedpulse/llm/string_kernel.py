@@ -6,11 +6,15 @@ import numpy as np
 
 LENGTH = 3
 DECAY = np.float32(0.6)
-CHUNK = 2_048
+#: Of the Gaussian kernel: similarity that a word may lack before it counts as another one.
+WIDTH = 0.25
+CHUNK = 256
 
 
 def _codes(words: list[str], filler: int) -> np.ndarray:
-    """Words as rows of code points, filled up with a code that matches nothing."""
+    """Words between marks for their start and end, as rows of code points, filled
+    up with a code that matches nothing."""
+    words = [f"^{word}$" for word in words]
     width = max(map(len, words), default=1)
     chars = np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width)
     return np.where(chars == 0, np.uint32(filler), chars)
@@ -20,23 +24,21 @@ def _raw(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Sum over common subsequences of ``LENGTH`` characters, each weighted by
     ``DECAY`` to the power of the stretches it spans in both words. The leading
     axes of ``a`` and ``b`` are broadcast (Lodhi et al., 2002)."""
-    shape = np.broadcast_shapes(a.shape[:-1], b.shape[:-1])
-    ends = b.shape[-1]
-    prefix = [np.ones((ends + 1, *shape), np.float32)] + [np.zeros((ends + 1, *shape), np.float32)
-                                                          for _ in range(LENGTH - 1)]
-    total = np.zeros(shape, np.float32)
+    shape, ends = np.broadcast_shapes(a.shape[:-1], b.shape[:-1]), b.shape[-1]
+    flat = (ends, int(np.prod(shape)))
+    b = np.moveaxis(b, -1, 0)
+    # Row j of ``after`` sums what ended before character j + 1, faded by the distance.
+    after = np.tril(DECAY ** np.subtract.outer(np.arange(ends), np.arange(ends)), -1).astype(np.float32)
+    prefix = [np.zeros(flat, np.float32) for _ in range(LENGTH - 1)]
+    total = np.zeros(flat[1], np.float32)
     for i in range(a.shape[-1]):
-        same = [(a[..., i] == b[..., j]) * DECAY**2 for j in range(ends)]
-        for j in range(ends):
-            total += same[j] * prefix[-1][j]
-        for depth in range(LENGTH - 1, 0, -1):
-            run = np.zeros(shape, np.float32)
-            shorter, longer = prefix[depth - 1], prefix[depth]
-            longer *= DECAY
-            for j in range(ends):
-                run = run * DECAY + same[j] * shorter[j]
-                longer[j + 1] += run
-    return total
+        same = ((a[..., i] == b) * DECAY**2).reshape(flat)
+        total += np.einsum("jk,jk->k", same, prefix[-1])
+        for depth in range(LENGTH - 2, -1, -1):
+            ended = same * prefix[depth - 1] if depth else same
+            prefix[depth] *= DECAY
+            prefix[depth] += after @ ended
+    return total.reshape(shape)
 
 
 def kernel(words: list[str], marks: list[str]) -> np.ndarray:
@@ -55,17 +57,20 @@ def kernel(words: list[str], marks: list[str]) -> np.ndarray:
 
 class KernelSvm:
     """A linear SVM (squared hinge loss) on the features that a few landmark words
-    span in the kernel's space. Training and scoring cost one row of
-    similarities to the landmarks per word."""
+    span in the space of a Gaussian kernel over the subsequence kernel. Training
+    and scoring cost one row of similarities to the landmarks per word."""
 
     def __init__(self, landmarks: list[str]):
         self.landmarks = landmarks
-        values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64))
+        values, vectors = np.linalg.eigh(self._similar(landmarks))
         self._map = vectors / np.sqrt(np.maximum(values, 1e-3))
         self._weights = np.zeros(len(landmarks) + 1)
 
+    def _similar(self, words: list[str]) -> np.ndarray:
+        return np.exp((kernel(words, self.landmarks).astype(np.float64) - 1) / WIDTH)
+
     def _features(self, words: list[str]) -> np.ndarray:
-        return np.hstack([kernel(words, self.landmarks) @ self._map, np.ones((len(words), 1))])
+        return np.hstack([self._similar(words) @ self._map, np.ones((len(words), 1))])
 
     def fit(self, words: list[str], labels: np.ndarray, weights: np.ndarray, slack: float = 10.0) -> None:
         """``labels`` are 1 and -1. Newton steps on the primal problem."""
@@ -84,3 +89,13 @@ class KernelSvm:
     def decide(self, words: list[str]) -> np.ndarray:
         """Above zero for words like those labelled 1."""
         return self._features(words) @ self._weights if words else np.zeros(0)
+
+
+def spread(words: list[str], count: int, apart: float = 0.7) -> list[str]:
+    """Up to ``count`` of the words, from the first, none too similar to one before it."""
+    words = words[: 20 * count]
+    among, chosen = kernel(words, words), []
+    for i in range(len(words)):
+        if len(chosen) < count and (not chosen or among[i, chosen].max() < apart):
+            chosen.append(i)
+    return [words[i] for i in chosen]

@@ -1,8 +1,8 @@
-"""Toxicity of documents, from the most insulting word of their sentences.
+"""Toxicity of documents, from the most insulting words of their sentences.
 
 Labels are given per document, but few of its words earn the label. Training
-finds in each toxic document the word that tells it best from clean ones, and
-fits a string-kernel SVM to tell these from the words of clean documents. The
+finds the words that tell toxic sentences best from clean ones, and fits a
+string-kernel SVM to tell these from the words of clean documents. The
 kernel compares subsequences with gaps, so misspelt insults and such with
 characters put in between score like the plain ones.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.batches import slices, strings, type_of
-from feedpulse.llm.string_kernel import KernelSvm
+from feedpulse.llm.string_kernel import KernelSvm, kernel, spread
 
 #: Labelled documents that training takes at most, per label.
 SAMPLE_DOCUMENTS = 2_000
 #: Longer words are read in overlapping pieces of this size.
 PIECE = 24
+#: Standard errors by which an insult's share of toxic documents exceeds that of clean ones.
+LEAST_TELLING = 6
+MAX_INSULTS = 400
+MAX_LANDMARKS = 24
 CACHED_WORDS = 1_000_000
 SPACED = re.compile(r"(?<!\S)(?:\w[^\w\s]*\s){3,}\w(?!\w)")
 
@@ -71,45 +76,69 @@ class ToxicityModel:
 
     def __init__(self, toxic: list[set[str]], clean: list[set[str]]):
         random = np.random.default_rng(5)
-        split = lambda documents: [{p for w in words for p in pieces(w)} for words in _apart(documents)]
-        toxic, clean = split(toxic), split(clean)
+        toxic, clean = ([{p for w in words for p in pieces(w)} for words in _apart(documents)]
+                        for documents in (toxic, clean))
         in_toxic, in_clean = Counter(w for d in toxic for w in d), Counter(w for d in clean for w in d)
 
         def telling(word: str) -> float:
-            here, there = in_toxic[word] / max(1, len(toxic)), in_clean[word] / max(1, len(clean))
-            return (here - there) / np.sqrt(here + there + 1 / max(1, len(toxic) + len(clean)))
-
-        witnesses = Counter(max(d, key=lambda w: (telling(w), w)) for d in toxic if d)
-        least = max(2, 0.01 * len(toxic))
-        insults = [w for w, n in witnesses.most_common(40) if n >= least and in_toxic[w] >= 8 * in_clean[w] * len(toxic)
-                   / max(1, len(clean))]
-        self.svm = None
+            """How far the shares of toxic and clean documents with the word are
+            apart, in standard errors."""
+            here, there = in_toxic[word] / len(toxic), in_clean[word] / max(1, len(clean))
+            pooled = (in_toxic[word] + in_clean[word]) / (len(toxic) + len(clean))
+            return (here - there) / np.sqrt(pooled * (1 / len(toxic) + 1 / max(1, len(clean))))
+
+        value = {w: telling(w) for w, n in in_toxic.items() if n > 1}
+        insults = [w for w in sorted(value, key=lambda w: (-value[w], w)) if value[w] >= LEAST_TELLING
+                   and in_toxic[w] / len(toxic) > 5 * in_clean[w] / max(1, len(clean))][:MAX_INSULTS]
+        self.svm, self.scale = None, np.array([1.0, 1.0, 1.0, -1.0])
         if not insults or not in_clean:
             return
-        common = [w for w, _ in in_clean.most_common(4_000) if w not in insults]
-        rare = sorted(set(in_clean) - set(common) - set(insults), key=lambda w: xxhash.xxh32_intdigest(w))[:4_000]
-        variants = _with_insertions(insults, random)
-        positive, negative = insults + variants, common + rare
-        self.svm = KernelSvm(insults[:20] + common[:4])
         every = sorted(set(in_clean) - set(insults))
-        for _ in range(3):
-            labels = np.repeat([1.0, -1.0], [len(positive), len(negative)])
-            weights = np.where(labels > 0, 1 / len(positive), 1 / len(negative)) * 100
-            self.svm.fit(positive + negative, labels, weights)
-            near = [w for w, f in zip(every, self.svm.decide(every)) if f > -0.5]
-            negative = negative + near
-            if not near:
-                break
-
-    def scores(self, words: list[str]) -> np.ndarray:
-        """From 0 to 1 per word, 0.5 at the SVM's boundary."""
-        if self.svm is None or not words:
-            return np.zeros(len(words))
+        common = [w for w, _ in in_clean.most_common(1_000) if w not in insults]
+        rare = sorted(every, key=lambda w: xxhash.xxh32_intdigest(w))[:4_000]
+        like = kernel(every, insults[:60]).max(axis=1)
+        near = [every[i] for i in np.argsort(-like)[:4_000]]
+        positive, negative = insults + _with_insertions(insults, random), common + rare + near
+        seen = np.array([in_toxic[w] for w in insults])
+        weights = np.concatenate([seen, np.repeat(seen, 4) / 8, [in_clean[w] for w in negative]])
+        self.svm = KernelSvm(spread(insults, MAX_LANDMARKS) + spread(near, MAX_LANDMARKS // 3) + common[:1])
+        self.svm.fit(positive + negative, np.repeat([1.0, -1.0], [len(positive), len(negative)]), weights)
+
+        every = sorted(set(in_toxic) | set(in_clean))
+        value = dict(zip(every, self.svm.decide(every)))
+        documents = np.array([self.evidence(map(value.__getitem__, d)) for d in toxic + clean])
+        self._calibrate(documents, np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
+
+    @staticmethod
+    def evidence(decisions: Iterable[float]) -> tuple[float, float]:
+        """The two highest decisions on a document's words, none below -1."""
+        return tuple(sorted([-1.0, -1.0, *(d for d in decisions if d > -1)])[-2:])
+
+    def _calibrate(self, documents: np.ndarray, labels: np.ndarray) -> None:
+        """Logistic regression of the labels on the documents' evidence."""
+        x, w = self._terms(documents), self.scale
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-x @ w))
+            hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w))
+            w = w + np.linalg.solve(hessian, x.T @ (labels - p) - 0.1 * w)
+        self.scale = w
+
+    def decide(self, words: list[str]) -> np.ndarray:
+        """The SVM's decision per word, the highest of its pieces; -1 without letters."""
         split = [pieces(w) for w in words]
         flat = sorted({p for parts in split for p in parts})
-        value = dict(zip(flat, self.svm.decide(flat)))
-        best = np.array([max(map(value.__getitem__, parts), default=-2.0) for parts in split])
-        return 1 / (1 + np.exp(-3 * np.clip(best, -5, 5)))
+        value = dict(zip(flat, self.svm.decide(flat) if self.svm else np.full(len(flat), -1.0)))
+        return np.array([max(map(value.__getitem__, parts), default=-1.0) for parts in split])
+
+    def score(self, evidence: list[tuple[float, float]]) -> np.ndarray:
+        """From 0 to 1 per document."""
+        return 1 / (1 + np.exp(-self._terms(np.array(evidence, dtype=float).reshape(-1, 2)) @ self.scale))
+
+    @staticmethod
+    def _terms(evidence: np.ndarray) -> np.ndarray:
+        """Two weak signs weigh differently from one that is beyond doubt."""
+        second, first = np.clip(evidence, -1, 2).T
+        return np.stack([first, second, np.clip(evidence[:, 1] - 1.5, 0, 2), np.ones(len(evidence))], axis=1)
 
 
 def train(docs: DataFrame, labels: DataFrame, may_learn: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -136,20 +165,20 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, id_col: str = "
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id and ``score`` from 0 to 1, that of its
-    most insulting word. Null and wordless texts score 0. Repeated rows each give
-    a row; other columns are not read."""
+    """One row per row of ``docs``: its id and ``score`` from 0 to 1, by its most
+    insulting words. Null and wordless texts get the lowest score. Repeated rows
+    each give a row; other columns are not read."""
 
     def work(batches):
         known: dict[str, float] = {}
         for batch in slices(batches):
             documents = [raw_words(t) for t in strings(batch.column(1))]
-            new = list(set().union(*documents) - known.keys())
             if len(known) > CACHED_WORDS:
-                known, new = {}, list(set().union(*documents))
-            known.update(zip(new, model.scores(new).tolist()))
-            scores = pa.array([max(map(known.__getitem__, words), default=0.0) for words in documents], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["id", "score"])
+                known = {}
+            new = list(set().union(*documents) - known.keys())
+            known.update(zip(new, model.decide(new).tolist()))
+            scores = model.score([model.evidence(map(known.__getitem__, words)) for words in documents])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["id", "score"])
 
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return slim.mapInArrow(work, f"id {type_of(slim, 'id')}, score double").withColumnRenamed("id", id_col)
