@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import exact, main_text, neighbours, sharding, simhash, toxicity, urls
+from feedpulse.llm import exact, likelihood, main_text, mixing, neighbours, pieces, sharding, simhash, toxicity, urls
 from feedpulse.session import table_path
 
 URL_RULES = [
@@ -15,6 +15,15 @@ URL_RULES = [
     urls.UrlRule("allow", "org", "/fr/"),
 ]
 
+#: Target shares of tokens: no source may dominate, and rare topics are kept whole.
+SOURCE_SHARES = {f"src{i}": 0.05 for i in range(20)}
+LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+TOPIC_SHARES = {"general": 0.97, "licences": 0.02, "accounts": 0.01}
+TOPIC_WORDS = {
+    "licences": r"\b(?:licen[cs]ed?|copyright|warranty|rights reserved)\b",
+    "accounts": r"\b(?:passwords?|tokens?|keys?|login|e?-?mail|phone|call|contact)\b",
+}
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -56,11 +65,15 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_text.main_texts(pages, keep=["url"]).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learned from four fifths of the labels; the rest are for measuring it."""
+    return toxicity.train(docs, labels, ~is_held_out())
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's toxicity, by a model that learns from four fifths of the
-    labels and leaves the rest, marked ``held_out``, for measuring it."""
+    """Every document's toxicity, and whether its label was ``held_out`` from training."""
     docs = table(spark, tables_dir, "documents")
-    model = toxicity.train(docs, table(spark, tables_dir, "labels"), ~is_held_out())
+    model = toxicity_model(docs, table(spark, tables_dir, "labels"))
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -68,3 +81,30 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def is_held_out() -> Column:
     """A fifth of the documents, by a hash of their ids."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def mixture(docs: DataFrame) -> DataFrame:
+    return mixing.mixed(docs, SOURCE_SHARES, LANGUAGE_SHARES, TOPIC_SHARES, TOPIC_WORDS)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance to enter a corpus with the target shares of
+    sources, languages and topics, and whether it does."""
+    return mixture(table(spark, tables_dir, "documents")).select(
+        "row.doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    docs = table(spark, tables_dir, "documents").select(F.struct("doc_id", "text").alias("row"), "text")
+    model = pieces.PieceModel()
+    coded = pieces.encoded(docs, model, "row")
+    coded = coded.select(F.struct("row.*", "token_ids").alias("row"), "token_ids")
+    return pieces.decoded(coded, model, "row").select(
+        "row.doc_id", "row.token_ids", F.size("row.token_ids").alias("n_tokens"),
+        (F.col("text") == F.coalesce("row.text", F.lit(""))).alias("restored"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pseudo-log-likelihood under a network trained on all documents."""
+    return likelihood.pseudo_likelihoods(table(spark, tables_dir, "documents"))
