@@ -96,13 +96,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    docs = table(spark, tables_dir, "documents").select(F.struct("doc_id", "text").alias("row"), "text")
-    model = pieces.PieceModel()
-    coded = pieces.encoded(docs, model, "row")
-    coded = coded.select(F.struct("row.*", "token_ids").alias("row"), "token_ids")
-    return pieces.decoded(coded, model, "row").select(
-        "row.doc_id", "row.token_ids", F.size("row.token_ids").alias("n_tokens"),
-        (F.col("text") == F.coalesce("row.text", F.lit(""))).alias("restored"))
+    coded = pieces.encoded(table(spark, tables_dir, "documents"), pieces.PieceModel(), verify=True)
+    return coded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "restored")
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

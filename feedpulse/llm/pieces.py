@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.batches import slices, strings, type_of
-from feedpulse.llm.suffix_match import SuffixIndex
+from feedpulse.llm.suffix_match import SuffixIndex, byte_rows
 
 SPACE = "▁"
 NEVER = np.iinfo(np.int64).max
-INDEXED_BYTES = 1_000_000
+INDEXED_BYTES = 250_000
 CACHED_WORDS = 500_000
 WORD = re.compile(r" *[^ \n]+| +|\n")
 NORMAL, BYTE = 1, 6
 
 
+def words_of(text: str) -> list[str]:
+    """The stretches of a text that no piece reaches across."""
+    return WORD.findall(" " + text) if text else []
+
+
 class PieceModel:
     """The pieces of a SentencePiece BPE model file with byte fallback."""
 
@@ -49,12 +55,17 @@ class PieceModel:
             if piece.type == BYTE:
                 self.byte_ids[int(piece.piece[3:5], 16)] = i
                 self.texts[i] = bytes([int(piece.piece[3:5], 16)])
-        self.pieces = [piece.encode() for _, piece, _ in normal]
+        self.chars, self.lengths = byte_rows([piece.encode() for _, piece, _ in normal])
         self.ids = np.array([i for i, _, _ in normal], np.int32)
         scores, self.ranks = np.unique([-score for _, _, score in normal], return_inverse=True)
         #: The rank that several pieces share, if any; those are joined one at a time.
         self.tied = int(np.argmax(np.bincount(self.ranks))) if len(scores) < len(normal) else -1
-        self.longest = max(map(len, self.pieces))
+        self.longest = int(self.lengths.max())
+
+    def coded(self, words: set[str]) -> Iterable[tuple[str, bytes]]:
+        """Each word with its ids."""
+        words = list(words)
+        return zip(words, self.encode_words(words))
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word's pieces, as bytes of an int32 array."""
@@ -72,10 +83,9 @@ class PieceModel:
         sizes = np.array([len(w) for w in words])
         firsts = np.cumsum(sizes + 1) - sizes - 1
         text = np.frombuffer(b"\0".join(words) + b"\0", np.uint8)
-        positions, found = SuffixIndex(text, self.longest).occurrences(self.pieces)
+        positions, found = SuffixIndex(text, self.longest).occurrences(self.chars, self.lengths)
         width = self.longest + 1
-        lengths = np.array([len(p) for p in self.pieces])
-        edges = positions * width + lengths[found]
+        edges = positions * width + self.lengths[found]
         order = np.argsort(edges)
         edges, found = edges[order], found[order]
 
@@ -136,9 +146,9 @@ class PieceModel:
             keep = ~np.append(False, joins[:-1])
             new = np.cumsum(keep) - 1
             start, end, last, ranks = start[keep], end[keep], last[keep], ranks[keep]
-            changed = new[left]
-            before = changed[changed > 0] - 1
-            changed = np.unique(np.concatenate([changed, before]))
+            touched = np.zeros(len(start) + 1, bool)
+            touched[new[left]] = touched[new[left] - 1] = True
+            changed = np.flatnonzero(touched[:-1])
             ranks[changed] = rank(changed)
         start, end = (np.concatenate(x) for x in zip(*done)) if done else (start, end)
         order = np.argsort(start)
@@ -149,26 +159,34 @@ class PieceModel:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
-def encoded(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text",
+            verify: bool = False) -> DataFrame:
     """One row per row of ``docs``: its id and ``token_ids``, as SentencePiece
-    encodes the text. Null and empty texts have no ids. Repeated rows each give a
-    row; other columns are not read."""
+    encodes the text; with ``verify`` also ``restored``, whether they decode to it.
+
+    Null and empty texts have no ids. A text that holds the model's own mark for
+    spaces is read, and restored, with spaces. Repeated rows each give a row;
+    other columns are not read.
+    """
 
     def work(batches):
         known: dict[str, bytes] = {}
         for batch in slices(batches):
-            documents = [WORD.findall(" " + t.replace(SPACE, " ")) if t else [] for t in strings(batch.column(1))]
+            texts = [t.replace(SPACE, " ") for t in strings(batch.column(1))]
             if len(known) > CACHED_WORDS:
                 known = {}
-            new = list(set().union(*documents) - known.keys())
-            known.update(zip(new, model.encode_words(new)))
-            coded = [b"".join(map(known.__getitem__, words)) for words in documents]
+            known.update(model.coded(set().union(*(words_of(t) for t in texts)) - known.keys()))
+            coded = [b"".join(map(known.__getitem__, words_of(t))) for t in texts]
             ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(coded), np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "token_ids"])
+            ids = np.frombuffer(b"".join(coded), np.int32)
+            columns = [batch.column(0), pa.ListArray.from_arrays(ends, ids)]
+            if verify:
+                columns.append(pa.array([model.decode(ids[a:b]) == t for t, a, b in zip(texts, ends, ends[1:])]))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "token_ids", "restored"][: len(columns)])
 
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return slim.mapInArrow(work, f"id {type_of(slim, 'id')}, token_ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {type_of(slim, 'id')}, token_ids array<int>" + ", restored boolean" * verify
+    return slim.mapInArrow(work, schema).withColumnRenamed("id", id_col)
 
 
 def decoded(tokens: DataFrame, model: PieceModel, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:

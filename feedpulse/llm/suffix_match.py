@@ -4,6 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 
+#: By the number of a key's bytes that are given: all bits of those that follow.
+AFTER = np.array([(1 << 8 * (8 - n)) - 1 for n in range(9)], np.uint64)
+
+
+def byte_rows(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces as rows of bytes, filled up with zeros to a power of two, and their lengths."""
+    width = 8
+    while width < max(map(len, pieces)):
+        width *= 2
+    rows = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
+    return rows, np.array([len(p) for p in pieces])
+
 
 def _heads(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number; zeros follow the text."""
@@ -37,32 +49,29 @@ class SuffixIndex:
             keys = ranks[: self.size] * (self.size + 1) + ranks[width:]
             width *= 2
 
-    def ranges(self, pieces: list[bytes], level: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Binary search of all pieces: each occurs at the positions from ``low``
-        to ``high`` in the order of this level, which must be as wide as the pieces."""
+    def ranges(self, chars: np.ndarray, lengths: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Binary search of all pieces, given as rows of bytes as wide as the level:
+        each occurs at the positions from ``low`` to ``high`` in its order."""
         width, _, keys = self.levels[level]
         if level == 0:
-            low = np.frombuffer(b"".join(p.ljust(8, b"\0") for p in pieces), ">u8").astype(np.uint64)
-            high = np.frombuffer(b"".join(p.ljust(8, b"\xff") for p in pieces), ">u8").astype(np.uint64)
-            return np.searchsorted(keys, low), np.searchsorted(keys, high, "right")
-        start, stop = self.ranges([p[: width // 2] for p in pieces], level - 1)
-        rest, end = self.ranges([p[width // 2 :] for p in pieces], level - 1)
-        long = np.array([len(p) > width // 2 for p in pieces])
-        base = self.size + 1
-        low = np.searchsorted(keys, start * base + np.where(long, rest, 0))
-        high = np.searchsorted(keys, np.where(long, start * base + end, stop * base))
+            low = np.ascontiguousarray(chars).view(">u8").ravel().astype(np.uint64)
+            return np.searchsorted(keys, low), np.searchsorted(keys, low | AFTER[lengths], "right")
+        half, base = width // 2, self.size + 1
+        start, stop = self.ranges(chars[:, :half], np.minimum(lengths, half), level - 1)
+        rest, end = self.ranges(chars[:, half:], np.maximum(lengths - half, 0), level - 1)
+        low = np.searchsorted(keys, start * base + np.where(lengths > half, rest, 0))
+        high = np.searchsorted(keys, np.where(lengths > half, start * base + end, stop * base))
         return low, np.where(start < stop, high, low)
 
-    def occurrences(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(position, index of the piece) of every occurrence of every piece."""
+    def occurrences(self, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(position, row of the piece) of every occurrence of every piece."""
         positions, found = [], []
-        lengths = np.array([len(p) for p in pieces])
         shorter = 0
         for level, (width, order, _) in enumerate(self.levels):
             mine = np.flatnonzero((lengths > shorter) & (lengths <= width))
             shorter = width
             if len(mine):
-                low, high = self.ranges([pieces[i] for i in mine], level)
+                low, high = self.ranges(chars[mine, :width], lengths[mine], level)
                 counts = high - low
                 offsets = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 positions.append(order[offsets + np.repeat(low, counts)])
