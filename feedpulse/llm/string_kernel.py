@@ -4,54 +4,67 @@ from __future__ import annotations
 
 import numpy as np
 
-LENGTH = 3
 DECAY = np.float32(0.6)
 #: Of the Gaussian kernel: similarity that a word may lack before it counts as another one.
 WIDTH = 0.25
 CHUNK = 256
 
 
-def _codes(words: list[str], filler: int) -> np.ndarray:
-    """Words between marks for their start and end, as rows of code points, filled
-    up with a code that matches nothing."""
+def _codes(words: list[str]) -> np.ndarray:
+    """Words between marks for their start and end, as rows of code points, filled up with zeros."""
     words = [f"^{word}$" for word in words]
-    width = max(map(len, words), default=1)
-    chars = np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width)
-    return np.where(chars == 0, np.uint32(filler), chars)
-
-
-def _raw(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Sum over common subsequences of ``LENGTH`` characters, each weighted by
-    ``DECAY`` to the power of the stretches it spans in both words. The leading
-    axes of ``a`` and ``b`` are broadcast (Lodhi et al., 2002)."""
-    shape, ends = np.broadcast_shapes(a.shape[:-1], b.shape[:-1]), b.shape[-1]
-    flat = (ends, int(np.prod(shape)))
-    b = np.moveaxis(b, -1, 0)
-    # Row j of ``after`` sums what ended before character j + 1, faded by the distance.
-    after = np.tril(DECAY ** np.subtract.outer(np.arange(ends), np.arange(ends)), -1).astype(np.float32)
-    prefix = [np.zeros(flat, np.float32) for _ in range(LENGTH - 1)]
+    width = max(map(len, words))
+    return np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width)
+
+
+def _fading(size: int) -> np.ndarray:
+    """Row j sums what ended before character j + 1, faded by the distance."""
+    return np.tril(DECAY ** np.subtract.outer(np.arange(size), np.arange(size)), -1).astype(np.float32)
+
+
+def _sums(same, started, shape: tuple, size: int) -> np.ndarray:
+    """Sum over common subsequences of three characters, each weighted by ``DECAY``
+    to the power of the stretches it spans in both words (Lodhi et al., 2002).
+    ``same`` yields, per character of the left words, where the right words have
+    it too; ``started`` the same faded on to all later places."""
+    fading, flat = _fading(size), (size, int(np.prod(shape)))
+    one, two = np.zeros(flat, np.float32), np.zeros(flat, np.float32)
     total = np.zeros(flat[1], np.float32)
-    for i in range(a.shape[-1]):
-        same = ((a[..., i] == b) * DECAY**2).reshape(flat)
-        total += np.einsum("jk,jk->k", same, prefix[-1])
-        for depth in range(LENGTH - 2, -1, -1):
-            ended = same * prefix[depth - 1] if depth else same
-            prefix[depth] *= DECAY
-            prefix[depth] += after @ ended
+    for here, from_here in zip(same, started):
+        here = here.reshape(flat)
+        total += np.einsum("jk,jk->k", here, two)
+        two *= DECAY
+        two += fading @ (here * one)
+        one *= DECAY
+        one += from_here.reshape(flat)
     return total.reshape(shape)
 
 
+def _own(codes: np.ndarray) -> np.ndarray:
+    """Each word's root similarity to itself, by which the kernel is normalised."""
+    same = [((codes[:, i] == codes.T) & (codes[:, i] > 0)) * DECAY**2 for i in range(codes.shape[1])]
+    fading = _fading(codes.shape[1])
+    return np.sqrt(np.maximum(_sums(same, (fading @ s for s in same), (len(codes),), codes.shape[1]), 1e-12))
+
+
 def kernel(words: list[str], marks: list[str]) -> np.ndarray:
     """(words, marks) similarities from 0 to 1. Words of a length are computed together."""
     out = np.zeros((len(words), len(marks)), np.float32)
-    right = _codes(marks, 2)
-    own = np.sqrt(np.maximum(_raw(right, np.where(right == 2, 1, right)), 1e-12))
+    right = _codes(marks)
+    letters = np.unique(right[right > 0])
+    # Per letter, and for all other characters at the end: where each mark has it.
+    places = np.zeros((right.shape[1], len(letters) + 1, len(marks)), np.float32)
+    places[:, :-1] = (right.T[:, None, :] == letters[None, :, None]) * DECAY**2
+    faded = np.tensordot(_fading(right.shape[1]), places, 1)
+    own = _own(right)
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
     for start in range(0, len(order), CHUNK):
         part = order[start : start + CHUNK]
-        left = _codes([words[i] for i in part], 0)
-        norm = np.sqrt(np.maximum(_raw(left, np.where(left == 0, 1, left)), 1e-12))
-        out[part] = _raw(left[:, None, :], right[None, :, :]) / norm[:, None] / own[None, :]
+        left = _codes([words[i] for i in part])
+        at = np.minimum(np.searchsorted(letters, left), len(letters) - 1)
+        at = np.where(letters[at] == left, at, len(letters)).T
+        sums = _sums((places[:, a] for a in at), (faded[:, a] for a in at), (len(part), len(marks)), right.shape[1])
+        out[part] = sums / _own(left)[:, None] / own[None, :]
     return out
 
 

@@ -123,11 +123,13 @@ class ToxicityModel:
             w = w + np.linalg.solve(hessian, x.T @ (labels - p) - 0.1 * w)
         self.scale = w
 
-    def decide(self, words: list[str]) -> np.ndarray:
-        """The SVM's decision per word, the highest of its pieces; -1 without letters."""
+    def decide(self, words: list[str], value: dict[str, float] | None = None) -> np.ndarray:
+        """The SVM's decision per word, the highest of its pieces; -1 without letters.
+        ``value`` keeps the decisions on pieces for later calls."""
         split = [pieces(w) for w in words]
-        flat = sorted({p for parts in split for p in parts})
-        value = dict(zip(flat, self.svm.decide(flat) if self.svm else np.full(len(flat), -1.0)))
+        value = {} if value is None else value
+        flat = sorted({p for parts in split for p in parts} - value.keys())
+        value.update(zip(flat, self.svm.decide(flat).tolist() if self.svm else [-1.0] * len(flat)))
         return np.array([max(map(value.__getitem__, parts), default=-1.0) for parts in split])
 
     def score(self, evidence: list[tuple[float, float]]) -> np.ndarray:
@@ -170,13 +172,13 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     each give a row; other columns are not read."""
 
     def work(batches):
-        known: dict[str, float] = {}
+        known, parts = {}, {}
         for batch in slices(batches):
             documents = [raw_words(t) for t in strings(batch.column(1))]
             if len(known) > CACHED_WORDS:
-                known = {}
+                known, parts = {}, {}
             new = list(set().union(*documents) - known.keys())
-            known.update(zip(new, model.decide(new).tolist()))
+            known.update(zip(new, model.decide(new, parts).tolist()))
             scores = model.score([model.evidence(map(known.__getitem__, words)) for words in documents])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["id", "score"])
 
