@@ -18,23 +18,32 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.batches import slices, strings, type_of
 from feedpulse.llm.window_network import WindowNetwork
+from feedpulse.session import materialized
 
-FREQUENT = 224
-ENDINGS = 32
+ENDINGS = 64
+FREQUENT = WindowNetwork.SIZE - ENDINGS
+REMEMBERED = 500_000
 
 
-class Vocabulary:
+class Vocabulary(dict):
     """Token numbers: one for each frequent word, and for all others one of
-    ``ENDINGS`` by their last two characters."""
+    ``ENDINGS`` by their last two characters, remembered for the next time."""
 
     def __init__(self, frequent: list[str]):
-        self.numbers = {word: i for i, word in enumerate(frequent)}
-        self.size = len(frequent) + ENDINGS
+        super().__init__((word, i) for i, word in enumerate(frequent))
+        self.frequent = frequent
+
+    def __missing__(self, word: str) -> int:
+        number = len(self.frequent) + xxhash.xxh32_intdigest(word[-2:]) % ENDINGS
+        if len(self) < REMEMBERED:
+            self[word] = number
+        return number
+
+    def __reduce__(self):
+        return Vocabulary, (self.frequent,)
 
     def tokens(self, text: str) -> np.ndarray:
-        numbers, others = self.numbers, self.size - ENDINGS
-        return np.array([numbers[w] if w in numbers else others + xxhash.xxh32_intdigest(w[-2:]) % ENDINGS
-                         for w in text.lower().split()], np.int64)
+        return np.array(list(map(self.__getitem__, text.lower().split())), np.int16)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -54,27 +63,43 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(work, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, text_col: str = "text") -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary and the network's weights, learned from all documents."""
-    texts = docs.select(F.col(text_col).alias("text"))
-    frequent = word_counts(texts).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()["word"]
+def _tokenised(docs: DataFrame) -> DataFrame:
+    """``docs(id, text)`` as ``id`` and ``tokens``, 16-bit numbers in a byte string.
+    Written once, as training and scoring both read it."""
+    frequent = word_counts(docs.select("text")).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()["word"]
     vocabulary = Vocabulary(list(frequent))
 
     def work(batches):
-        network, seen = WindowNetwork(vocabulary.size), 0
+        for batch in slices(batches):
+            tokens = [vocabulary.tokens(t).tobytes() for t in strings(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["id", "tokens"])
+
+    return materialized(docs.mapInArrow(work, f"id {type_of(docs, 'id')}, tokens binary"), "tokens")
+
+
+def _documents(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(tokens, np.int16) for tokens in column.to_pylist()]
+
+
+def train(tokenised: DataFrame) -> np.ndarray:
+    """The network's weights, learned from all documents."""
+
+    def work(batches):
+        network, seen = WindowNetwork(), 0
         squares = np.zeros_like(network.values)
         for batch in slices(batches):
-            tokens, near = network.windows([vocabulary.tokens(t) for t in strings(batch.column(0))])
+            tokens, near = network.windows(_documents(batch.column(0)))
             network.train(tokens, near, squares)
             seen += len(tokens)
         if seen:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(network.values), dtype=np.int32)), pa.array(network.values.astype(np.float64) * seen),
-                 pa.array(np.full(len(network.values), seen, np.int64))], ["place", "weighted", "seen"])
+                [pa.array(np.arange(len(network.values), dtype=np.int32)),
+                 pa.array(network.values.astype(np.float64) * seen), pa.array(np.full(len(network.values), seen))],
+                ["place", "weighted", "seen"])
 
-    means = (texts.mapInArrow(work, "place int, weighted double, seen long").groupBy("place")
+    means = (tokenised.select("tokens").mapInArrow(work, "place int, weighted double, seen long").groupBy("place")
              .agg((F.sum("weighted") / F.sum("seen")).alias("value")).toPandas().sort_values("place"))
-    return vocabulary, means["value"].to_numpy(np.float32)
+    return means["value"].to_numpy(np.float32) if len(means) else WindowNetwork().values
 
 
 def pseudo_likelihoods(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -85,12 +110,13 @@ def pseudo_likelihoods(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     give a row and count in training as often as they occur. Other columns are
     not read.
     """
-    vocabulary, values = train(docs, text_col)
+    tokenised = _tokenised(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    values = train(tokenised)
 
     def work(batches):
-        network = WindowNetwork(vocabulary.size, values)
+        network = WindowNetwork(values)
         for batch in slices(batches):
-            documents = [vocabulary.tokens(t) for t in strings(batch.column(1))]
+            documents = _documents(batch.column(1))
             sizes = np.array([len(d) for d in documents])
             scores = np.append(0, np.cumsum(network.log_probabilities(*network.windows(documents)), dtype=np.float64))
             ends = np.cumsum(sizes)
@@ -98,7 +124,6 @@ def pseudo_likelihoods(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(scores[ends] - scores[ends - sizes])],
                 ["id", "tokens", "log_likelihood"])
 
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    scored = slim.mapInArrow(work, f"id {type_of(slim, 'id')}, tokens long, log_likelihood double")
+    scored = tokenised.mapInArrow(work, f"id {type_of(tokenised, 'id')}, tokens long, log_likelihood double")
     return scored.select(F.col("id").alias(id_col), "tokens", "log_likelihood",
                          F.expr("log_likelihood / nullif(tokens, 0)").alias("per_token"))
