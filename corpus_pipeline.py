@@ -32,7 +32,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample with the target shares of sources, languages and topics."""
-    return jobs.mixture(docs).where("sampled").select("row.*")
+    return jobs.mixture(docs, docs.columns).where("sampled").select("row.*")
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

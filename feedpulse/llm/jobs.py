@@ -83,14 +83,14 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def mixture(docs: DataFrame) -> DataFrame:
-    return mixing.mixed(docs, SOURCE_SHARES, LANGUAGE_SHARES, TOPIC_SHARES, TOPIC_WORDS)
+def mixture(docs: DataFrame, keep: list[str]) -> DataFrame:
+    return mixing.mixed(docs, keep, SOURCE_SHARES, LANGUAGE_SHARES, TOPIC_SHARES, TOPIC_WORDS)
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's chance to enter a corpus with the target shares of
     sources, languages and topics, and whether it does."""
-    return mixture(table(spark, tables_dir, "documents")).select(
+    return mixture(table(spark, tables_dir, "documents"), ["doc_id"]).select(
         "row.doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
 
 

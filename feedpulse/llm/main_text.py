@@ -29,6 +29,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 LABEL = re.compile(r'data-label="(\w+)"')
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
+#: Part of their cost that tags keep within an article element, where few of them part text from other things.
+WITHIN = 0.01
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -101,7 +103,7 @@ class PageModel:
             total += words
             if total > best:
                 best, stretch = total, (start, i + 1)
-            total -= self.cost.get(tag, 0.4)
+            total -= self.cost.get(tag, 0.4) * (WITHIN if core and inside else 1)
             parts.append((text if words else "") + ("" if tag in INLINE else "\n"))
         return " ".join(unescape("".join(parts[slice(*stretch)])).split())
 

@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.session import materialized
+
 REST = "(other)"
 ROUNDS = 500
 
@@ -60,10 +62,10 @@ def raked(tokens: np.ndarray, marks: list[np.ndarray], shares: list[np.ndarray])
         total *= 0.9
 
 
-def mixed(docs: DataFrame, sources: Mapping[str, float], languages: Mapping[str, float], topics: Mapping[str, float],
+def mixed(docs: DataFrame, keep: list[str], sources: Mapping[str, float], languages: Mapping[str, float], topics: Mapping[str, float],
           topic_words: Mapping[str, str], seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
           source_col: str = "source", lang_col: str = "lang") -> DataFrame:
-    """Each row of ``docs`` as struct ``row``, with its marks ``source``, ``lang``
+    """The columns ``keep`` of each row of ``docs`` as struct ``row``, with its marks ``source``, ``lang``
     and ``topic``, its ``tokens`` (words), ``probability`` and whether it is ``sampled``.
 
     The mappings give target shares of all tokens. Values that are not listed, null
@@ -73,12 +75,13 @@ def mixed(docs: DataFrame, sources: Mapping[str, float], languages: Mapping[str,
     """
     targets = {"source": dict(sources), "lang": dict(languages), "topic": dict(topics)}
     text = F.coalesce(F.col(text_col), F.lit(""))
-    marked = docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("id"), text.alias("text"),
+    marked = materialized(docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col(id_col).alias("id"),
         listed(F.col(source_col), sources).alias("source"), listed(F.col(lang_col), languages).alias("lang"),
-        listed(topic_of(text, topic_words), topics).alias("topic"))
+        listed(topic_of(text, topic_words), topics).alias("topic"),
+        F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens")), "marked")
     cells = (marked.groupBy("source", "lang", "topic")
-             .agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("tokens")).toPandas())
+             .agg(F.sum("tokens").alias("tokens")).toPandas())
     cells["part"] = 1.0
     full = cells["tokens"] > 0
     if full.any():
@@ -94,6 +97,5 @@ def mixed(docs: DataFrame, sources: Mapping[str, float], languages: Mapping[str,
         ) if len(cells) else F.create_map().cast("map<string,double>")
     chance = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return (marked.withColumn("probability", F.element_at(parts, F.concat_ws("\n", "source", "lang", "topic")))
-            .withColumn("tokens", F.regexp_count("text", F.lit(r"\S+")).cast("long"))
             .withColumn("sampled", chance < F.col("probability"))
             .select("row", "source", "lang", "topic", "tokens", "probability", "sampled"))
