@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole numbers only: digits with an optional sign, nothing else.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _c(c) -> Column:
@@ -20,8 +20,16 @@ def _c(c) -> Column:
 
 
 def parsed_json(body) -> Column:
-    """Variant of the body, or null when it is not complete, valid JSON."""
-    return F.try_parse_json(_c(body))
+    """Variant of the body, or null when it is not one complete, valid JSON value.
+
+    The parser ignores text after a complete value. It cannot do so inside an
+    array and an object, so the body is parsed as the only element of either.
+    """
+    body = _c(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(alone & named.isNotNull(), F.variant_get(listed, "$[0]", "variant"))
 
 
 def json_array_elements(variant) -> Column:

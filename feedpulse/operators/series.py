@@ -187,3 +187,12 @@ def series_plain_mean(series: DataFrame, keys: list[str], size: int,
     """``(*keys, mean)``: arithmetic mean of the ``size`` points (zeros included)."""
     inside = series.where((F.col(bucket) >= 0) & (F.col(bucket) < size))
     return inside.groupBy(*keys).agg((F.sum(F.col(value)).cast("double") / F.lit(float(size))).alias("mean"))
+
+
+def bursts(anomalies: DataFrame, deviations: float = 2) -> DataFrame:
+    """Rows of ``anomalies`` whose newest hourly count exceeds ``mean`` by more than
+    ``deviations`` standard deviations, with how many it is in ``deviations``."""
+    above = F.col("count") > F.col("mean") + F.lit(float(deviations)) * F.col("standard_deviation")
+    return anomalies.where(above).select(
+        "channel", "page", "mean", "standard_deviation",
+        ((F.col("count") - F.col("mean")) / F.col("standard_deviation")).alias("deviations"), "ts", "count")

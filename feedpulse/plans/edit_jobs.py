@@ -160,6 +160,12 @@ def page_anomalies(spark: SparkSession, tables_dir: str, as_of: int | str = DEFA
     return S.page_anomalies(L.edits(spark, tables_dir), as_of)
 
 
+def edit_burst_pages(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS,
+                     deviations: float = 2) -> DataFrame:
+    """Busy pages whose newest hourly count is more than ``deviations`` above their weighted mean."""
+    return S.bursts(page_anomalies(spark, tables_dir, as_of), deviations)
+
+
 def user_anomalies(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS) -> DataFrame:
     """Hourly edit-rate statistics of every busy user per channel."""
     as_of = to_ms(as_of)

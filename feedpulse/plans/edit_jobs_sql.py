@@ -155,6 +155,9 @@ FROM ({_stats(key)}) WHERE active > 10"""
 
 PAGE_ANOMALIES_SQL = _anomalies("page")
 USER_ANOMALIES_SQL = _anomalies("username")
+EDIT_BURST_PAGES_SQL = f"""
+SELECT channel, page, mean, standard_deviation, (count - mean) / standard_deviation AS deviations, ts, count
+FROM ({PAGE_ANOMALIES_SQL}) WHERE count > mean + 2 * standard_deviation"""
 
 # Sliding jobs: every slide end joined with the rows of its own window.
 SLIDING_COUNTS_START_MS = 1772622000000  # 2026-03-04 11:00:00 UTC

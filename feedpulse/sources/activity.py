@@ -21,6 +21,7 @@ def read_activity_polls(spark: SparkSession, path: str, stream: bool = False,
     in :func:`feedpulse.streaming.activity_app.distinct_poll_stream` to drop
     copies there.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # a repeated key does not spoil a body
     if stream:
         return stream_parquet(spark.readStream.schema(schemas.POLLS), path, max_files_per_trigger)
     df = spark.read.schema(schemas.POLLS).parquet(path)

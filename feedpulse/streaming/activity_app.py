@@ -28,7 +28,7 @@ from feedpulse.functions.timecols import DAY_MS, HOUR_MS, SECOND_MS, pane_end_af
 from feedpulse.operators.activity import leaderboard_lines, member_counts, poll_elements, top_members
 from feedpulse.operators.roster import member_activity
 from feedpulse.sources import read_activity_polls, read_roster_pages
-from feedpulse.streaming.tables import read_hours, write_hourly
+from feedpulse.streaming.tables import is_missing_path, read_hours, write_hourly
 
 STATE_SCHEMA = "mark long, next_seq long, started boolean, held string"
 OUTPUT_SCHEMA = "kind string, id long, username string, event_type string, ts timestamp, poll_seq long"
@@ -151,8 +151,10 @@ class ActivityApp:
             return self._seen[0]
         try:
             p = spark.read.parquet(f"{self.out}/progress").where(F.col("batch_id") < batch_id)
-        except AnalysisException:
-            return None
+        except AnalysisException as e:
+            if is_missing_path(e):
+                return None
+            raise
         return p.agg(F.max("max_ms")).first()[0]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -39,7 +39,7 @@ from feedpulse.operators.edits import (channel_keys, split_edits, subscribed_by_
 from feedpulse.operators.sliding import ANOMALY_SLIDE_MS, anomalies_from_panes, anomaly_panes
 from feedpulse.sources import read_channels, read_edit_feed
 from feedpulse.sources.feed import spread
-from feedpulse.streaming.tables import read_hours, write_hourly
+from feedpulse.streaming.tables import is_missing_path, read_hours, write_hourly
 from feedpulse.streaming.transport import FileTransport, HttpTransport
 
 PANE_MS = 10 * SECOND_MS
@@ -181,7 +181,7 @@ class EditFeedApp:
         hi = _either(max, prev_hi, progress["max_ms"])
         self._seen = (lo, hi, batch_id)
         if (o.counts or o.anomalies) and hi is not None:
-            self._snapshots(spark, batch_id, lo, hi, prev_hi)
+            self._snapshots(spark, batch_id, _either(min, progress["min_ms"], prev_hi), hi)
 
     def _seen_before(self, spark: SparkSession, batch_id: int):
         """Earliest and latest times of the batches before ``batch_id``: kept in
@@ -191,17 +191,21 @@ class EditFeedApp:
             return self._seen[0], self._seen[1]
         try:
             p = spark.read.parquet(self.progress_path).where(F.col("batch_id") < batch_id)
-        except AnalysisException:
-            return None, None
+        except AnalysisException as e:
+            if is_missing_path(e):
+                return None, None
+            raise
         r = p.agg(F.min("min_ms").alias("lo"), F.max("max_ms").alias("hi")).first()
         return r["lo"], r["hi"]
 
-    def _snapshots(self, spark: SparkSession, batch_id: int, lo: int, hi: int, prev) -> None:
+    def _snapshots(self, spark: SparkSession, batch_id: int, since: int, hi: int) -> None:
+        """Publish the counts, and the statistics of every boundary after ``since``:
+        the batch's earliest row, or the end of what earlier batches have
+        published. A late row thus has the boundaries after it published again."""
         if self.outputs.counts:
             self.publish_counts(spark, pane_end_after(hi, PANE_MS), batch_id)
         if self.outputs.anomalies:
-            start = max(lo, prev) if prev is not None else lo
-            e1, e2 = start // ANOMALY_SLIDE_MS + 1, hi // ANOMALY_SLIDE_MS
+            e1, e2 = -(-since // ANOMALY_SLIDE_MS), hi // ANOMALY_SLIDE_MS
             if e1 <= e2:
                 self.publish_anomalies(spark, e1, e2, batch_id)
 

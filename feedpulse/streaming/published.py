@@ -40,8 +40,10 @@ def edits(published: DataFrame) -> DataFrame:
 
 
 def anomalies(published: DataFrame) -> DataFrame:
-    """Anomaly objects of all published arrays, keyed by their instant."""
-    return (published.select(F.explode(F.from_json("payload", ANOMALY_ARRAY)).alias("e"))
+    """Anomaly objects of all published arrays, keyed by their instant. An instant
+    that late rows have had published again counts as its last batch gave it."""
+    last = published.groupBy("as_of").agg(F.max("batch_id").alias("batch_id"))
+    return (published.join(last, ["as_of", "batch_id"]).select(F.explode(F.from_json("payload", ANOMALY_ARRAY)).alias("e"))
             .select(F.timestamp_millis("e.timestamp").alias("as_of"), "e.channel", "e.page",
                     "e.mean", "e.standard_deviation", "e.count"))
 

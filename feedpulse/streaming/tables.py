@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 
 def write_hourly(df: DataFrame, root: str, hour, batch_id: int) -> None:
     """Append ``df`` (with an ``hour`` column from ``hour``) under its batch id.
-    Rows are clustered by hour first, so each hour of a batch is one file
-    rather than one file per task."""
-    (df.withColumn("hour", hour).withColumn("batch_id", F.lit(batch_id)).repartition("hour")
+    Rows are clustered by hour first, so a small batch writes one file per hour;
+    an hour with many rows is split over several tasks by its measured size."""
+    (df.withColumn("hour", hour).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "hour")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour", "batch_id").parquet(root))
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+
+
 def read_hours(spark: SparkSession, root: str, first_hour: int, last_hour: int) -> DataFrame | None:
     """Rows of the hours ``first_hour..last_hour`` (None when none exist)."""
     if last_hour < first_hour:
@@ -30,6 +35,6 @@ def read_hours(spark: SparkSession, root: str, first_hour: int, last_hour: int)
     try:
         return spark.read.option("basePath", root).parquet(f"{root}/hour={{{hours}}}")
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+        if is_missing_path(e):
             return None
         raise

@@ -333,3 +333,26 @@ def test_bot_names(spark):
     (r,) = C.bot_edit_share(df, T).collect()
     assert (r["edits"], r["bot_edits"]) == (7, 4)
     assert r["bot_share"] == pytest.approx(4 / 7)
+
+
+@pytest.mark.parametrize("body, valid", [("[1]", True), ("[] trailing", False), ("[1] [2]", False), ("1, 2", False),
+                                         ("] [", False), ('[{"a": 1, "a": 2}]', True), ("", False), (None, False)])
+def test_a_body_is_one_complete_json_value(spark, body, valid):
+    from feedpulse.functions.jsoncols import parsed_json
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    row = spark.createDataFrame([(body,)], "body string").select(parsed_json("body").isNotNull().alias("ok")).first()
+    assert row.ok == valid
+
+
+def test_an_id_holds_nothing_but_digits(spark):
+    from feedpulse.functions.jsoncols import whole_number
+    rows = spark.createDataFrame([("12\n",), ("12",), ("-3",)], "t string").select(whole_number("t").alias("n")).collect()
+    assert [r.n for r in rows] == [None, 12, -3]
+
+
+def test_bursts_exceed_the_mean_by_deviations(spark):
+    from feedpulse.operators.series import bursts
+    rows = [("c", "up", 1.4, 1.017349, None, 6), ("c", "flat", 1.0, 0.0, None, 1), ("c", "near", 1.0, 0.5, None, 2)]
+    found = bursts(spark.createDataFrame(rows, "channel string, page string, mean double, standard_deviation double, "
+                                               "ts timestamp, count long")).collect()
+    assert [(r.page, round(r.deviations, 3)) for r in found] == [("up", 4.522)]

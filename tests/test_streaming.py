@@ -15,7 +15,7 @@ from feedpulse.operators import edits as E
 from feedpulse.sources import read_activity_polls, read_edit_feed
 from feedpulse.streaming import published as PUB
 from feedpulse.streaming.activity_app import run_activity_ingest
-from feedpulse.streaming.edit_app import ROUTE_CHANNEL_COUNTS, ROUTE_VANDALISM, Outputs, run_edit_feed
+from feedpulse.streaming.edit_app import ROUTE_ANOMALIES, ROUTE_CHANNEL_COUNTS, ROUTE_VANDALISM, Outputs, run_edit_feed
 from tests.conftest import tables
 
 
@@ -156,3 +156,18 @@ def test_polls_read_as_a_stream_once_each(spark, scratch):
     q.awaitTermination()
     got = spark.read.parquet(f"{scratch}/out")
     assert _rows(got) == _rows(read_activity_polls(spark, src))
+
+
+def test_late_rows_correct_published_anomalies(spark, scratch):
+    """Files that land in separate batches, each with rows of the whole time span,
+    give the statistics of one batch."""
+    raw = spark.read.parquet(tables("odd/raw_messages.parquet"))
+    only = Outputs(log=False, quarantine=False, vandalism=False, counts=False)
+    found = []
+    for parts in (1, 3):
+        feed, out = f"{scratch}/feed-{parts}", f"{scratch}/out-{parts}"
+        raw.repartition(parts).write.parquet(feed)
+        app = run_edit_feed(spark, feed, out, outputs=only, max_files_per_trigger=1)
+        found.append(PUB.anomalies(PUB.read_route(spark, app.transport.root, ROUTE_ANOMALIES)))
+    assert found[0].count() > 0
+    assert found[0].exceptAll(found[1]).isEmpty() and found[1].exceptAll(found[0]).isEmpty()
