@@ -70,6 +70,17 @@ def poll_elements(polls: DataFrame) -> DataFrame:
                      type_value.alias("event_type"), reason.alias("reason"))
 
 
+def poll_events(polls: DataFrame) -> DataFrame:
+    """One row ``(username, poll_seq, ts, events)`` per response, with the ``id``
+    and ``event_type`` of its well-formed events (none when it is invalid)."""
+    elements = F.when(F.col("status") == 200, json_array_elements(parsed_json("body")))
+    events = F.filter(
+        F.transform(elements, lambda e: F.struct(whole_number(string_field(e, "id")).alias("id"),
+                                                 string_field(e, "type").alias("event_type"))),
+        lambda e: e["id"].isNotNull() & F.coalesce(e["event_type"].isin(*schemas.EVENT_TYPES), F.lit(False)))
+    return polls.select("username", "poll_seq", "ts", F.coalesce(events, F.array()).alias("events"))
+
+
 def activity_elements(polls: DataFrame) -> DataFrame:
     """One classified row per element of every valid poll body (see
     :func:`poll_elements`; placeholder rows are left out)."""
@@ -157,7 +168,7 @@ def report_rank(line_col: str = "value"):
 
 
 __all__ = ["valid_polls", "rejected_polls", "activity_elements", "parse_activity",
-           "rejected_activity_elements", "poll_elements", "poll_health", "new_activity", "member_counts", "member_type_counts",
+           "rejected_activity_elements", "poll_elements", "poll_events", "poll_health", "new_activity", "member_counts", "member_type_counts",
            "top_members", "leaderboard_lines", "report_rank"]
 
 

@@ -10,7 +10,7 @@ from feedpulse.operators import roster as R
 from feedpulse.session import scratch_path, table_path
 from feedpulse.sources import read_roster_pages
 from feedpulse.streaming import published as PUB
-from feedpulse.streaming.activity_app import run_activity_app, run_activity_ingest
+from feedpulse.streaming.activity_app import read_activity, run_activity_app, run_activity_ingest
 from feedpulse.streaming.edit_app import (ROUTE_ANOMALIES, ROUTE_CHANNEL_COUNTS, ROUTE_TOP_PAGES,
                                           ROUTE_VANDALISM, Outputs, run_edit_feed)
 
@@ -72,7 +72,7 @@ def activity_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams polls into the activity table of new events; returns the table."""
     out = scratch_path(spark, "activity-ingest")
     run_activity_ingest(spark, table_path(tables_dir, "polls"), out)
-    return spark.read.parquet(f"{out}/activity")
+    return read_activity(spark, out)
 
 
 def activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,23 +1,24 @@
 """The member-activity application on Structured Streaming.
 
-Poll responses stream in; bodies are parsed into classified elements on the
-executors, then grouped by member into a stateful step that keeps each
-member's high-water mark (highest valid event id seen) and the last poll
-processed in the checkpointed state store. Only events above the mark are
-emitted, so a member's polls give the same events whether they arrive in
-one micro-batch or many, and after a restart the marks are restored from the
-checkpoint. Each member's polls are processed in ``poll_seq`` order
-whatever order they land in (polls ahead of a missing one wait in the
-state), and copies of a response (same member and ``poll_seq``) are dropped.
+Poll responses stream in; bodies are parsed on the executors, then grouped by
+member into a stateful step. Its checkpointed state holds the polls that raised
+the member's high-water mark (highest valid event id seen), in ``poll_seq``
+order. A poll's events above the mark of the polls before it are emitted at
+once, whatever has or has not landed. When a poll lands below ones already
+processed, ``floor`` rows take back the events of later polls that it has shown
+first. :func:`corrected_activity` applies them, so the activity table holds the
+same events however the polls were split into micro-batches, whichever are
+missing, and across restarts.
 """
 
 from __future__ import annotations
 
 import argparse
-import json
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,101 +26,106 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedpulse import schemas
 from feedpulse.functions.timecols import DAY_MS, HOUR_MS, SECOND_MS, pane_end_after
-from feedpulse.operators.activity import leaderboard_lines, member_counts, poll_elements, top_members
+from feedpulse.operators.activity import leaderboard_lines, member_counts, poll_events, top_members
 from feedpulse.operators.roster import member_activity
 from feedpulse.sources import read_activity_polls, read_roster_pages
 from feedpulse.streaming.tables import is_missing_path, read_hours, write_hourly
 
-STATE_SCHEMA = "mark long, next_seq long, started boolean, held string"
-OUTPUT_SCHEMA = "kind string, id long, username string, event_type string, ts timestamp, poll_seq long"
+STATE_SCHEMA = ("seqs array<long>, tops array<long>, times array<long>, first_seq long, first_time long, "
+                "first_ids array<long>, first_types array<string>")
+_COLUMNS = ["kind", "id", "event_type", "time", "poll_seq"]
+OUTPUT_SCHEMA = "kind string, id long, event_type string, time long, poll_seq long, username string"
+ACTIVITY_ROWS = "id long, username string, event_type string, ts timestamp, poll_seq long, kind string"
 PANE_MS = 10 * SECOND_MS
-FIRST_POLL_SEQ = 1
-MAX_HELD_POLLS = 1_000
-_HELD_COLUMNS = ["poll_seq", "ts", "pos", "id", "event_type", "ok"]
+NO_MARK = -1
 
 
-def _advance(primed: bool, max_held: int = MAX_HELD_POLLS):
-    """The per-member state update.
+def _advance(primed: bool):
+    """The per-member state update; polls may come in any order and repeat.
 
-    A member's polls are numbered 1, 2, 3 ... and are processed strictly in
-    that order. Polls that land ahead of a missing one are held in the state
-    (as JSON) until the gap is filled, so the result does not depend on how
-    polls are split into micro-batches. Should more than ``max_held`` polls
-    wait behind one gap, the gap is given up and processing resumes at the
-    lowest held poll. Emits new events and one ``poll`` marker row carrying
-    the latest poll time read for the member in this batch.
+    ``seqs`` and ``tops`` both rise: the polls that raised the mark, and the mark
+    after each. Only they can have events in the table, so a late poll concerns
+    the steps after it up to the first whose top is higher. The first poll's
+    events wait in the state (one response), in case an earlier poll lands.
     """
 
     def advance(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(chunks), ignore_index=True)
-        if state.exists:
-            mark, next_seq, started, held = state.get
-        else:
-            mark, next_seq, started, held = -1, FIRST_POLL_SEQ, False, "[]"
-        waiting = pd.DataFrame(json.loads(held), columns=_HELD_COLUMNS)
-        if not waiting.empty:
-            waiting["ts"] = pd.to_datetime(waiting["ts"], unit="ms")
-        rows = pd.concat([waiting, new[_HELD_COLUMNS]], ignore_index=True) if not waiting.empty \
-            else new[_HELD_COLUMNS]
-        rows = rows[rows["poll_seq"] >= next_seq].drop_duplicates(["poll_seq", "pos"])
-        present = set(int(p) for p in rows["poll_seq"].unique())
-        if next_seq not in present and len(present) > max_held:
-            next_seq = min(present)
-        run = []
-        while next_seq in present:
-            run.append(next_seq)
-            next_seq += 1
-        ready = rows[rows["poll_seq"].isin(run)]
-        ok = ready[ready["ok"]]
-        poll_max = {int(p): int(v) for p, v in ok.groupby("poll_seq")["id"].max().items()}
-        before = {}
-        for p in run:
-            before[p] = mark
-            if p in poll_max:
-                mark = max(mark, poll_max[p])
-        out = ok[ok["id"] > ok["poll_seq"].map(before).astype("int64")] if run else ok
-        if primed and run and not started:
-            out = out[out["poll_seq"] != run[0]]
-        started = started or bool(run)
-        rest = rows[~rows["poll_seq"].isin(run)].copy()
-        rest["ts"] = rest["ts"].astype("int64") // 1_000_000
-        state.update((mark, next_seq, started, json.dumps(rest.values.tolist(), default=_plain)))
-        events = out[["id", "event_type", "ts", "poll_seq"]].assign(kind="event", username=key[0])
-        marker = pd.DataFrame({"kind": ["poll"], "id": [0], "username": [key[0]], "event_type": [None],
-                               "ts": [new["ts"].max()], "poll_seq": [next_seq - 1]})
-        yield pd.concat([events, marker], ignore_index=True)[
-            ["kind", "id", "username", "event_type", "ts", "poll_seq"]]
+        seqs, tops, times, first, first_time, first_ids, first_types = (
+            state.get if state.exists else ([], [], [], None, None, [], []))
+        seqs, tops, times = list(seqs), list(tops), list(times)
+        latest = None
+        for chunk in chunks:
+            rows = []
+
+            def emit(ids, types, mark, time, seq):
+                rows.extend(("event", i, t, time, seq) for i, t in zip(ids, types) if i > mark)
+
+            for seq, time, ids, types in chunk.sort_values("poll_seq")[
+                    ["poll_seq", "time", "ids", "types"]].itertuples(index=False, name=None):
+                latest = time if latest is None else max(latest, time)
+                at = bisect_left(seqs, seq)
+                if at < len(seqs) and seqs[at] == seq:
+                    continue
+                ids, types = [int(i) for i in ids], list(types)
+                mark = tops[at - 1] if at else NO_MARK
+                top = max(ids, default=NO_MARK)
+                if top > mark:
+                    end = bisect_left(tops, top + 1, at)
+                    rows.extend(("floor", top, None, times[i], seqs[i]) for i in range(at, min(end + 1, len(seqs))))
+                    seqs[at:end], tops[at:end], times[at:end] = [seq], [top], [time]
+                if first is None or seq < first:
+                    if primed:
+                        emit(first_ids, first_types, top, first_time, first)
+                        first_ids, first_types = ids, types
+                    first, first_time = seq, time
+                    if primed:
+                        continue
+                emit(ids, types, mark, time, seq)
+            yield pd.DataFrame(rows, columns=_COLUMNS).assign(username=key[0])
+        state.update((seqs, tops, times, first, first_time, first_ids, first_types))
+        yield pd.DataFrame([("poll", None, None, latest, None)], columns=_COLUMNS).assign(username=key[0])
 
     return advance
 
 
-def _plain(v):
-    """JSON form of numpy scalars kept in the held-poll list."""
-    return v.item() if hasattr(v, "item") else str(v)
-
-
 def new_activity_stream(polls: DataFrame, primed: bool = True) -> DataFrame:
-    """Streaming new-activity detection: ``(kind, id, username, event_type,
-    ts, poll_seq)``, with ``kind`` ``event`` for new events and ``poll`` for
-    one progress marker per member and batch."""
-    el = poll_elements(polls).select(
-        "username", "poll_seq", "ts",
-        F.coalesce("pos", F.lit(-1)).cast("long").alias("pos"),
-        F.coalesce("id", F.lit(0)).alias("id"), "event_type",
-        F.col("reason").isNull().alias("ok"))
-    return el.groupBy("username").applyInPandasWithState(
+    """Streaming new-activity detection: the activity columns and ``kind``.
+
+    ``event`` rows are new events. A ``floor`` row says that the events of its
+    poll up to its ``id`` were first shown by an earlier poll, which landed later.
+    A ``poll`` row carries the latest poll time of one member and batch.
+    """
+    seen = poll_events(polls).where(F.col("poll_seq").isNotNull() & F.col("ts").isNotNull()).select(
+        "username", "poll_seq", F.unix_micros("ts").alias("time"),
+        F.col("events.id").alias("ids"), F.col("events.event_type").alias("types"))
+    rows = seen.groupBy("username").applyInPandasWithState(
         _advance(primed), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return rows.withColumn("ts", F.timestamp_micros("time")).select(*schemas.ACTIVITY_COLUMNS, "kind")
+
+
+def corrected_activity(rows: DataFrame) -> DataFrame:
+    """The new events among written ``event`` and ``floor`` rows."""
+    floors = (rows.where(F.col("kind") == "floor").groupBy("username", "poll_seq")
+              .agg(F.max("id").alias("floor")))
+    return (rows.where(F.col("kind") == "event").join(floors, ["username", "poll_seq"], "left")
+            .where(F.col("floor").isNull() | (F.col("id") > F.col("floor")))
+            .select(*schemas.ACTIVITY_COLUMNS))
+
+
+def read_activity(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The activity table that :func:`run_activity_ingest` keeps below ``out_dir``."""
+    return corrected_activity(spark.read.schema(ACTIVITY_ROWS).parquet(f"{out_dir.rstrip('/')}/activity"))
 
 
 def run_activity_ingest(spark: SparkSession, polls_path: str, out_dir: str, primed: bool = True,
                         available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Append each member's new events to the activity table ``<out>/activity``
-    (a Parquet file sink, exactly once with the checkpoint)."""
+    """Append each member's new events, and corrections of earlier ones, to
+    ``<out>/activity`` (a Parquet file sink, exactly once with the checkpoint);
+    :func:`read_activity` reads the table."""
     out = out_dir.rstrip("/")
     polls = read_activity_polls(spark, polls_path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    events = (new_activity_stream(polls, primed).where(F.col("kind") == "event")
-              .select(*schemas.ACTIVITY_COLUMNS))
-    w = (events.writeStream.format("parquet").outputMode("append")
+    w = (new_activity_stream(polls, primed).where(F.col("kind") != "poll")
+         .writeStream.format("parquet").outputMode("append").partitionBy("kind")
          .option("checkpointLocation", f"{out}/_checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     q = w.start(f"{out}/activity")
@@ -159,9 +165,13 @@ class ActivityApp:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = batch.where(F.col("kind") == "event").select(*schemas.ACTIVITY_COLUMNS)
-        write_hourly(events, f"{self.out}/activity", F.floor(F.unix_millis("ts") / F.lit(HOUR_MS)), batch_id)
-        latest = batch.agg(F.max(F.unix_millis("ts"))).first()[0]
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_hourly(batch.where(F.col("kind") != "poll"), f"{self.out}/activity",
+                         F.floor(F.unix_millis("ts") / F.lit(HOUR_MS)), batch_id)
+            latest = batch.where(F.col("kind") == "poll").agg(F.max(F.unix_millis("ts"))).first()[0]
+        finally:
+            batch.unpersist()
         (spark.createDataFrame([(latest,)], "max_ms long")
          .write.mode("overwrite").parquet(f"{self.out}/progress/batch_id={batch_id}"))
         before = self._latest_before(spark, batch_id)
@@ -173,9 +183,8 @@ class ActivityApp:
         recent = read_hours(spark, f"{self.out}/activity", (as_of - self.window_ms) // HOUR_MS,
                             (as_of - 1) // HOUR_MS)
         if recent is None:
-            recent = spark.createDataFrame([], schemas.ACTIVITY)
-        activity = recent.select(*schemas.ACTIVITY_COLUMNS)
-        members = member_activity(activity, read_roster_pages(spark, self.roster_pages_path))
+            recent = spark.createDataFrame([], ACTIVITY_ROWS)
+        members = member_activity(corrected_activity(recent), read_roster_pages(spark, self.roster_pages_path))
         board = top_members(member_counts(members, as_of, self.window_ms), self.k).persist()
         try:
             board.write.mode("overwrite").parquet(f"{self.out}/leaderboard")
@@ -205,31 +214,10 @@ def run_activity_app(spark: SparkSession, polls_path: str, roster_pages_path: st
     return app
 
 
-DISTINCT_STATE_SCHEMA = "next_seq long, seen string"
-
-
-def _first_sightings(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per member, pass each ``poll_seq`` the first time it is seen. The state
-    is the next expected number (every lower one was seen) plus the numbers
-    seen above it, so it stays small when polls arrive in rough order."""
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    next_seq, seen = state.get if state.exists else (FIRST_POLL_SEQ, "[]")
-    above = set(json.loads(seen))
-    pdf = pdf.drop_duplicates(["poll_seq"])
-    fresh = pdf[(pdf["poll_seq"] >= next_seq) & ~pdf["poll_seq"].isin(above)]
-    above.update(int(s) for s in fresh["poll_seq"])
-    while next_seq in above:
-        above.discard(next_seq)
-        next_seq += 1
-    state.update((next_seq, json.dumps(sorted(above))))
-    yield fresh
-
-
 def distinct_poll_stream(polls: DataFrame) -> DataFrame:
     """A stream of poll responses with copies dropped: one row per
     ``(username, poll_seq)`` over the whole run, kept in checkpointed state."""
-    return polls.groupBy("username").applyInPandasWithState(
-        _first_sightings, schemas.POLLS, DISTINCT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return polls.dropDuplicates(["username", "poll_seq"])
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -4,17 +4,20 @@ checkpoint give the same results as the batch jobs over all rows."""
 import os
 import shutil
 import time
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.functions.timecols import pane_end_after
 from feedpulse.operators import activity as A
 from feedpulse.operators import counts as C
 from feedpulse.operators import edits as E
+from feedpulse.schemas import POLLS
 from feedpulse.sources import read_activity_polls, read_edit_feed
 from feedpulse.streaming import published as PUB
-from feedpulse.streaming.activity_app import run_activity_ingest
+from feedpulse.streaming.activity_app import read_activity, run_activity_ingest
 from feedpulse.streaming.edit_app import ROUTE_ANOMALIES, ROUTE_CHANNEL_COUNTS, ROUTE_VANDALISM, Outputs, run_edit_feed
 from tests.conftest import tables
 
@@ -94,7 +97,7 @@ def test_activity_marks_survive_batches_and_restart(spark, scratch):
     run_activity_ingest(spark, landing, out, max_files_per_trigger=1)
     _land(staged[1:], landing)
     run_activity_ingest(spark, landing, out, max_files_per_trigger=1)
-    got = spark.read.parquet(f"{out}/activity")
+    got = read_activity(spark, out)
     want = A.new_activity(read_activity_polls(spark, src, distinct=False))
     assert _rows(got) == _rows(want)
 
@@ -127,11 +130,42 @@ def test_activity_marks_do_not_depend_on_landing_order(spark, scratch):
     _land(staged, landing)
     out = f"{scratch}/ingest"
     run_activity_ingest(spark, landing, out, max_files_per_trigger=1)
-    got = spark.read.parquet(f"{out}/activity")
+    got = read_activity(spark, out)
     want = A.new_activity(read_activity_polls(spark, src, distinct=False))
     assert _rows(got) == _rows(want)
 
 
+def _poll(seq, ids):
+    """A made-up response of one member that lists the given event ids."""
+    body = "[" + ",".join(f'{{"id":"{i}","type":"PushEvent"}}' for i in ids) + "]"
+    return ("ann", seq, datetime(2026, 3, 2) + timedelta(minutes=2 * seq), 200, body)
+
+
+@pytest.mark.parametrize("seqs", [
+    [2, 3, 4, 5, 6], [1, 2, 4, 5, 6], [6, 5, 4, 3, 2, 1], [3, 1, 3, 6, 2, 5], [4, 4, 2, 6, 1, 3],
+    [1, *range(3, 1_300), 2],
+], ids=["first missing", "middle missing", "reversed", "mixed", "repeated", "long gap"])
+def test_activity_is_complete_whatever_lands(spark, scratch, seqs):
+    """Each response lists the ids of the last few events, two new ones per poll."""
+    polls = [_poll(seq, range(2 * seq + 1, max(0, 2 * seq - 6), -1)) for seq in seqs]
+    landing, out = f"{scratch}/landing", f"{scratch}/ingest"
+    half = len(polls) // 2
+    for part in (polls[:half], polls[half:-1], polls[-1:]):
+        spark.createDataFrame(part, POLLS).coalesce(1).write.mode("append").parquet(landing)
+        run_activity_ingest(spark, landing, out)
+    want = A.new_activity(spark.createDataFrame(polls, POLLS))
+    assert _rows(read_activity(spark, out)) == _rows(want)
+
+
+def test_missing_polls_of_many_members(spark, scratch):
+    src = spark.read.parquet(os.path.join(tables("odd"), "polls.parquet"))
+    some = src.where("pmod(hash(username, poll_seq), 4) != 0")
+    for part in range(3):
+        some.where(f"pmod(hash(poll_seq, username, 7), 3) = {part}").write.mode("append").parquet(f"{scratch}/landing")
+        run_activity_ingest(spark, f"{scratch}/landing", f"{scratch}/ingest")
+    assert _rows(read_activity(spark, f"{scratch}/ingest")) == _rows(A.new_activity(some))
+
+
 def test_feed_read_as_a_stream_delivers_every_row_once(spark, scratch):
     src = os.path.join(tables("odd"), "raw_messages.parquet")
     landing = f"{scratch}/landing"
