@@ -63,7 +63,8 @@ def kernel(words: list[str], marks: list[str]) -> np.ndarray:
         left = _codes([words[i] for i in part])
         at = np.minimum(np.searchsorted(letters, left), len(letters) - 1)
         at = np.where(letters[at] == left, at, len(letters)).T
-        sums = _sums((places[:, a] for a in at), (faded[:, a] for a in at), (len(part), len(marks)), right.shape[1])
+        sums = _sums((places.take(a, 1) for a in at), (faded.take(a, 1) for a in at), (len(part), len(marks)),
+                     right.shape[1])
         out[part] = sums / _own(left)[:, None] / own[None, :]
     return out
 
