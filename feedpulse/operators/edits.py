@@ -64,29 +64,21 @@ def split_edits(raw: DataFrame, ascii_only: bool = True) -> tuple[DataFrame, Dat
     return tagged, edits, rejects
 
 
-def subscribed_edits(raw: DataFrame, channels: DataFrame) -> DataFrame:
-    """Feed lines whose channel is on the list, compared ignoring ASCII case.
-
-    The list is a small dimension (a channel file); it is deduplicated so a
-    channel listed twice cannot duplicate rows, and broadcast after its size
-    is checked, so the feed itself is never shuffled.
-    """
-    keys = channels.select(ascii_lower("channel").alias("_ck")).distinct()
-    return (raw.join(sized_broadcast(keys), ascii_lower("channel") == F.col("_ck"), "left_semi")
-            .select("channel", "message", "ts"))
+def subscription(channels: DataFrame) -> DataFrame:
+    """The distinct channels of a list, for :func:`on_subscription`; broadcast after
+    its size is checked, so that the feed is not shuffled."""
+    return sized_broadcast(channels.select(ascii_lower("channel").alias("_ck")).distinct())
 
 
-def channel_keys(channels: DataFrame, max_channels: int = 100_000) -> list[str] | None:
-    """The list's channels, ASCII lower-cased, collected to the driver when
-    there are at most ``max_channels`` (None beyond, to join instead)."""
-    keys = channels.select(ascii_lower("channel").alias("_ck")).distinct().limit(max_channels + 1).collect()
-    return None if len(keys) > max_channels else [r["_ck"] for r in keys]
+def on_subscription(raw: DataFrame, keys: DataFrame) -> DataFrame:
+    """Feed lines whose channel is in a :func:`subscription`."""
+    return (raw.join(keys, ascii_lower("channel") == F.col("_ck"), "left_semi")
+            .select("channel", "message", "ts"))
 
 
-def subscribed_by_keys(raw: DataFrame, keys: list[str]) -> DataFrame:
-    """Feed lines whose ASCII lower-cased channel is one of ``keys`` (a
-    hash-set membership test inside the scan stage, no join)."""
-    return raw.where(ascii_lower("channel").isin(keys))
+def subscribed_edits(raw: DataFrame, channels: DataFrame) -> DataFrame:
+    """Feed lines whose channel is on the list, compared ignoring ASCII case."""
+    return on_subscription(raw, subscription(channels))
 
 
 def english_edits(edits: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.timecols import SECOND_MS, instant
+from feedpulse.session import materialized
 
 DEFAULT_CHUNK_ROWS = 5_000
 BATCH_MS = 10 * SECOND_MS
@@ -24,24 +25,39 @@ def edit_object(ts: str = "ts") -> Column:
                     F.unix_millis(F.col(ts)).alias("timestamp"), "username")
 
 
+def _numbered_arrays(rows: DataFrame, group: list[str], content: list[str], parts: Column,
+                     obj: Column) -> DataFrame:
+    """Arrays by a hash of ``content`` in ``parts`` parts. Only the keys of the arrays
+    are numbered, so no payload passes through a window."""
+    rows = rows.withColumn("_sub", F.pmod(F.xxhash64(*content), parts))
+    number = F.row_number().over(Window.partitionBy(*group).orderBy("_sub")) - 1
+    numbers = rows.select(*group, "_sub").distinct().withColumn("chunk", number.cast("int"))
+    arrays = rows.groupBy(*group, "_sub").agg(F.to_json(F.collect_list(obj)).alias("payload"))
+    return arrays.join(numbers, [*group, "_sub"]).select(*group, "chunk", "payload")
+
+
 def chunked_arrays(df: DataFrame, group: list[str], obj: Column,
                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """``(*group, chunk, payload)``: each group's objects as JSON arrays of
     about ``chunk_rows`` elements. Every row lands in exactly one chunk.
 
-    The per-group sizes (one row per group) are joined back without a
-    separate counting job: both sides share the input's exchanges, and
-    adaptive execution broadcasts the sizes once their measured shuffle
-    output is small, or keeps a shuffled join when there are very many groups.
+    ``df`` is read three times (sizes, chunk numbers, arrays) and should be a
+    stored or cached table. Adaptive execution broadcasts the sizes and numbers
+    once their measured shuffle output is small, or keeps shuffled joins when
+    there are very many groups.
     """
     sizes = df.groupBy(*group).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(chunk_rows))).alias("_parts"))
-    tagged = df.join(sizes, group)
-    sub = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_parts"))
-    chunks = (tagged.select(*group, sub.alias("_sub"), obj.alias("_o"))
-              .groupBy(*group, "_sub").agg(F.to_json(F.collect_list("_o")).alias("payload")))
-    number = F.row_number().over(Window.partitionBy(*group).orderBy("_sub")) - 1
-    return chunks.select(*group, number.cast("int").alias("chunk"), "payload")
+    return _numbered_arrays(df.join(sizes, group), group, df.columns, F.col("_parts"), obj)
+
+
+def whole_arrays(df: DataFrame, obj: Column, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """``(chunk, payload)`` for all rows of a stored or cached table, as one group;
+    one empty array when it has none."""
+    rows = df.count()
+    if rows <= chunk_rows:
+        return df.agg(F.to_json(F.collect_list(obj)).alias("payload")).select(F.lit(0).alias("chunk"), "payload")
+    return _numbered_arrays(df, [], df.columns, F.lit(-(-rows // chunk_rows)), obj)
 
 
 def batch_start(ts: str = "ts", batch_ms: int = BATCH_MS) -> Column:
@@ -51,9 +67,10 @@ def batch_start(ts: str = "ts", batch_ms: int = BATCH_MS) -> Column:
 
 
 def edit_log_payload(edits: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """``(batch_start, chunk, payload)``: every edit of each 10 s batch."""
-    return chunked_arrays(edits.withColumn("batch_start", batch_start()), ["batch_start"],
-                          edit_object(), chunk_rows)
+    """``(batch_start, chunk, payload)``: every edit of each 10 s batch. The edits
+    are parsed once, into a stage table."""
+    rows = materialized(edits.withColumn("batch_start", batch_start()), "payload-edits")
+    return chunked_arrays(rows, ["batch_start"], edit_object(), chunk_rows)
 
 
 def vandalism_payload(reverts: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -67,12 +84,8 @@ def anomalies_payload(anomalies: DataFrame, as_of_ms: int,
     chunk with an empty array when there are none."""
     obj = F.struct("channel", "page", "mean", "standard_deviation",
                    F.lit(as_of_ms).alias("timestamp"), "count")
-    rows = anomalies.select("channel", "page", "mean", "standard_deviation", "count",
-                            instant(as_of_ms).alias("as_of"))
-    chunks = chunked_arrays(rows, ["as_of"], obj, chunk_rows)
-    empty = (rows.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0)
-             .select(instant(as_of_ms).alias("as_of"), F.lit(0).alias("chunk"), F.lit("[]").alias("payload")))
-    return chunks.unionByName(empty)
+    rows = materialized(anomalies.select("channel", "page", "mean", "standard_deviation", "count"), "payload-rates")
+    return whole_arrays(rows, obj, chunk_rows).select(instant(as_of_ms).alias("as_of"), "chunk", "payload")
 
 
 def _envelope(rows: DataFrame, key: str, sort_fields: list[str], fields: list[str],

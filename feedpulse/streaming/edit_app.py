@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from feedpulse.functions.timecols import MINUTE_MS, SECOND_MS, pane_end_after
 from feedpulse.operators import counts as C
 from feedpulse.operators import payloads as P
-from feedpulse.operators.edits import (channel_keys, split_edits, subscribed_by_keys, subscribed_edits,
-                                      vandalism_reverts)
+from feedpulse.operators.edits import on_subscription, split_edits, subscription, vandalism_reverts
 from feedpulse.operators.sliding import ANOMALY_SLIDE_MS, anomalies_from_panes, anomaly_panes
+from feedpulse.session import materialized
 from feedpulse.sources import read_channels, read_edit_feed
 from feedpulse.sources.feed import spread
 from feedpulse.streaming.tables import is_missing_path, read_hours, write_hourly
@@ -64,20 +64,6 @@ class Outputs:
     anomalies: bool = True
 
 
-def batch_arrays(df: DataFrame, obj, chunk_rows: int = P.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """``(chunk, payload)`` for all rows of a micro-batch; one empty array
-    when the batch has none (receivers are told about quiet batches too).
-
-    ``df`` should be cached: its row count picks the plan. A batch that fits
-    one chunk is a single aggregation; a larger one is split by
-    :func:`feedpulse.operators.payloads.chunked_arrays`.
-    """
-    if df.count() <= chunk_rows:
-        return df.agg(F.to_json(F.collect_list(obj)).alias("payload")).select(
-            F.lit(0).alias("chunk"), "payload")
-    return P.chunked_arrays(df.withColumn("_all", F.lit(0)), ["_all"], obj, chunk_rows).drop("_all")
-
-
 def _either(pick, a, b):
     """``pick`` of the values that are not None (None when both are)."""
     values = [x for x in (a, b) if x is not None]
@@ -92,7 +78,6 @@ class EditFeedApp:
                  count_window_ms: int = 60 * MINUTE_MS, top_k: int = 20,
                  chunk_rows: int = P.DEFAULT_CHUNK_ROWS):
         self.out = out_dir.rstrip("/")
-        self.channels = channels
         self.transport = transport or FileTransport(f"{self.out}/published")
         self.outputs = outputs
         self.ascii_only = ascii_only
@@ -100,9 +85,8 @@ class EditFeedApp:
         self.top_k = top_k
         self.chunk_rows = chunk_rows
         self._seen = None  # (earliest ms, latest ms, last batch id) of batches processed
-        # The subscription list is read once, like a deployment's configuration;
-        # a small list filters each batch without a join.
-        self._keys = channel_keys(channels) if channels is not None else None
+        # Read once, like a deployment's configuration: an edited list takes effect at the next start.
+        self._subscription = None if channels is None else subscription(materialized(channels, "channels"))
 
     # table locations
     @property
@@ -137,18 +121,13 @@ class EditFeedApp:
         spark = batch.sparkSession
         o = self.outputs
         batch = spread(batch)
-        if self.channels is None:
-            src = batch
-        elif self._keys is not None:
-            src = subscribed_by_keys(batch, self._keys)
-        else:
-            src = subscribed_edits(batch, self.channels)
+        src = batch if self._subscription is None else on_subscription(batch, self._subscription)
         tagged, edits, rejects = split_edits(src, self.ascii_only)
         tagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if o.log:
                 self._write(edits.withColumn("timestamp", F.unix_millis("ts")), self.log_path, batch_id)
-                self.transport.publish(ROUTE_LOG, batch_arrays(edits, P.edit_object(), self.chunk_rows),
+                self.transport.publish(ROUTE_LOG, P.whole_arrays(edits, P.edit_object(), self.chunk_rows),
                                        batch_id)
             if o.quarantine:
                 self._write(rejects, self.quarantine_path, batch_id)
@@ -156,7 +135,7 @@ class EditFeedApp:
                 reverts = vandalism_reverts(edits).persist(StorageLevel.MEMORY_AND_DISK)
                 try:
                     self.transport.publish(ROUTE_VANDALISM,
-                                           batch_arrays(reverts, P.edit_object(), self.chunk_rows), batch_id)
+                                           P.whole_arrays(reverts, P.edit_object(), self.chunk_rows), batch_id)
                 finally:
                     reverts.unpersist()
             if o.counts:
@@ -309,4 +288,4 @@ def main(argv: list[str] | None = None) -> None:
 if __name__ == "__main__":
     main()
 
-__all__ = ["EditFeedApp", "Outputs", "run_edit_feed", "batch_arrays"]
+__all__ = ["EditFeedApp", "Outputs", "run_edit_feed"]

@@ -1,7 +1,11 @@
 """Physical-plan properties the jobs rely on for scale."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
+from feedpulse.operators.payloads import whole_arrays
 from feedpulse.plans import activity_jobs as A
 from feedpulse.plans import edit_jobs as E
 from tests.conftest import tables
@@ -57,3 +61,21 @@ def test_spread_only_when_the_scan_has_too_few_splits(spark, scratch):
     wide = spark.read.schema(schemas.RAW_MESSAGES).parquet(many)
     assert wide.rdd.getNumPartitions() >= 4
     assert "RoundRobinPartitioning" not in plan(spread(wide, 4))
+
+
+@pytest.mark.parametrize("job", [E.edit_log_payload, E.vandalism_payload])
+def test_payloads_parse_lines_once_and_use_many_tasks(spark, job):
+    payloads = job(spark, tables("sf0.01"))
+    p = plan(payloads)
+    assert "10 02(" not in p and "SinglePartition" not in p and "NestedLoop" not in p
+    assert all("payload-edits" in path for path in payloads.inputFiles())
+
+
+def test_only_keys_are_numbered_in_a_large_batch(spark):
+    rows = spark.range(1_000).withColumn("word", F.col("id").cast("string"))
+    arrays = whole_arrays(rows, F.struct("word"), chunk_rows=50)
+    p = plan(arrays)
+    assert "collect_list" in p and "collect_list" not in p[p.index("Window ["):] and "NestedLoop" not in p
+    found = arrays.collect()
+    assert sorted(r["chunk"] for r in found) == list(range(len(found))) and len(found) > 10
+    assert sorted(int(o["word"]) for r in found for o in json.loads(r["payload"])) == list(range(1_000))

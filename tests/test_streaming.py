@@ -78,6 +78,22 @@ def test_edit_feed_across_batches_and_restart(spark, scratch):
     assert _rows(reverts) == _rows(E.vandalism_reverts(edits))
 
 
+def test_edited_channel_list_takes_effect_at_the_next_start(spark, scratch):
+    src = os.path.join(tables("odd"), "raw_messages.parquet")
+    staged = _split(src, f"{scratch}/staged", 2)
+    landing, listed = f"{scratch}/landing", f"{scratch}/channels.txt"
+    os.makedirs(landing)
+    want = []
+    for path, channel in zip(staged, ["#en.wikipedia", "#wikidata.wikipedia"]):
+        with open(listed, "w") as f:
+            f.write(f"{channel}\n")
+        _land([path], landing)
+        app = run_edit_feed(spark, landing, f"{scratch}/app", listed, outputs=Outputs(
+            quarantine=False, vandalism=False, counts=False, anomalies=False))
+        want += _rows(E.parse_edits(read_edit_feed(spark, path)).where(F.lower("channel") == channel[1:]))
+    assert want and _rows(app.edit_log(spark).drop("timestamp")) == sorted(want)
+
+
 def test_replayed_batch_replaces_its_output(spark, scratch):
     from feedpulse.streaming.edit_app import EditFeedApp
     raw = read_edit_feed(spark, os.path.join(tables("sf0.001"), "raw_messages.parquet"))
