@@ -203,3 +203,10 @@ def test_likelihood_prefers_what_it_has_seen(spark):
     found = {r.doc_id: r for r in likelihood.pseudo_likelihoods(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert found[0].per_token > found[100].per_token + 0.1
     assert (found[101].tokens, found[101].log_likelihood, found[101].per_token) == (0, 0.0, None)
+
+
+def test_likelihood_tells_rare_words_of_one_ending_apart(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "FREQUENT", 3)
+    rows = [(i, "the cat sat " * 40 + "boring " * 3) for i in range(20)] + [(100, "the cat sat boring"), (101, "the cat sat qxzing")]
+    found = {r.doc_id: r for r in likelihood.pseudo_likelihoods(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found[100].log_likelihood - found[101].log_likelihood == pytest.approx(np.log(61), abs=1e-4)
