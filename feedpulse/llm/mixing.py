@@ -8,6 +8,7 @@ with the probability of their combination, so the targets are met in expectation
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from itertools import chain
 
@@ -19,6 +20,9 @@ from feedpulse.session import materialized
 
 REST = "(other)"
 ROUNDS = 500
+#: Shares that miss their targets by less than this count as met.
+CLOSE = 1e-3
+log = logging.getLogger(__name__)
 
 
 def listed(value: Column, targets: Mapping[str, float]) -> Column:
@@ -35,31 +39,53 @@ def topic_of(text: Column, topics: Mapping[str, str]) -> Column:
                        .otherwise(F.lit("general")))[0]
 
 
+def _fitted(tokens: np.ndarray, marks: list[np.ndarray], amounts: list[np.ndarray]) -> tuple[np.ndarray, float]:
+    """The part to keep of each combination so that the values' tokens come to
+    ``amounts``, and by how much of the total the worst value misses its amount.
+    If the marks contradict each other, all of them give way alike."""
+    total = amounts[0].sum()
+    part = np.full(len(tokens), min(1.0, total / tokens.sum()))
+
+    def factors(m, wanted):
+        now = np.bincount(m, tokens * part, len(wanted))
+        return np.divide(wanted, now, out=np.zeros(len(wanted)), where=now > 0)[m], np.abs(now - wanted).max() / total
+
+    for _ in range(ROUNDS):
+        off = 0.0
+        for m, wanted in zip(marks, amounts):
+            factor, missed = factors(m, wanted)
+            off, part = max(off, missed), np.minimum(part * factor, 1)
+        if off < 1e-6:
+            return part, off
+    if off >= CLOSE:
+        for _ in range(ROUNDS):
+            found = [factors(m, wanted) for m, wanted in zip(marks, amounts)]
+            part = np.minimum(part * np.prod([factor for factor, _ in found], axis=0) ** (1 / len(marks)), 1)
+        off = max(factors(m, wanted)[1] for m, wanted in zip(marks, amounts))
+    return part, off
+
+
 def raked(tokens: np.ndarray, marks: list[np.ndarray], shares: list[np.ndarray]) -> np.ndarray:
     """For each combination, the part of its tokens to keep, 1 at most.
 
     ``marks[m][c]`` is combination c's value of mark m, ``shares[m]`` the target
     share of each value. As many tokens are kept as the scarcest value allows;
-    values without any tokens leave their share to the others.
+    values without any tokens leave their share to the others. A smaller sample is
+    taken only if it comes closer to the targets; when they contradict each other,
+    the result is the closest mix.
     """
     held = [np.bincount(m, tokens, len(s)) for m, s in zip(marks, shares)]
     wanted = [np.where(h > 0, s, 0) for h, s in zip(held, shares)]
     wanted = [w / w.sum() for w in wanted]
     total = min((h[w > 0] / w[w > 0]).min() for h, w in zip(held, wanted))
-    while True:
-        part = np.full(len(tokens), min(1.0, total / tokens.sum()))
-        for _ in range(ROUNDS):
-            off = 0.0
-            for m, w in zip(marks, wanted):
-                now = np.bincount(m, tokens * part, len(w))
-                factor = np.divide(w * total, now, out=np.zeros(len(w)), where=now > 0)
-                off = max(off, np.abs(now - w * total).max() / total)
-                part = np.minimum(part * factor[m], 1)
-            if off < 1e-6:
-                return part
-        if off < 1e-3 or total < 1e-3 * tokens.sum():
-            return part
+    best, least = _fitted(tokens, marks, [w * total for w in wanted])
+    while least >= CLOSE:
         total *= 0.9
+        part, off = _fitted(tokens, marks, [w * total for w in wanted])
+        if off > least - CLOSE:
+            break
+        best, least = part, off
+    return best
 
 
 def mixed(docs: DataFrame, keep: list[str], sources: Mapping[str, float], languages: Mapping[str, float], topics: Mapping[str, float],
@@ -91,7 +117,14 @@ def mixed(docs: DataFrame, keep: list[str], sources: Mapping[str, float], langua
             marks.append(np.array([values.index(v) for v in cells.loc[full, mark]]))
             rest = cells.loc[cells[mark] == REST, "tokens"].sum() / cells["tokens"].sum()
             shares.append(np.array([*(s * (1 - rest) / sum(given.values()) for s in given.values()), rest]))
-        cells.loc[full, "part"] = raked(cells.loc[full, "tokens"].to_numpy(float), marks, shares)
+        tokens = cells.loc[full, "tokens"].to_numpy(float)
+        part = raked(tokens, marks, shares)
+        cells.loc[full, "part"] = part
+        for (mark, given), m, share in zip(targets.items(), marks, shares):
+            reached = np.bincount(m, tokens * part, len(share)) / (tokens @ part)
+            missed = {v: f"{now:.3f} of {s:.3f}" for v, now, s in zip([*given, REST], reached, share) if abs(now - s) > 0.01}
+            if missed:
+                log.warning("target shares of %s that the tokens cannot meet: %s", mark, missed)
     parts = F.create_map(*chain.from_iterable(
         (F.lit("\n".join(key)), F.lit(float(part))) for *key, part in cells[["source", "lang", "topic", "part"]].values)
         ) if len(cells) else F.create_map().cast("map<string,double>")

@@ -163,6 +163,18 @@ def test_mixing_meets_its_targets():
     assert kept[[0, 2]].sum() / kept.sum() == pytest.approx(0.4, abs=0.01)
 
 
+def test_mixing_of_contradicting_targets_keeps_the_closest_mix():
+    """Twelve of twenty sources are English only, and so have more of the targets than English."""
+    cells = [(source, lang) for source in range(20) for lang in range(4) if source >= 12 or lang == 0]
+    marks = [np.array(m) for m in zip(*cells)]
+    tokens = np.where(marks[0] < 12, 400.0, 100.0)
+    shares = [np.full(20, 0.05), np.array([0.55, 0.15, 0.15, 0.15])]
+    kept = tokens * mixing.raked(tokens, marks, shares)
+    assert kept.sum() > 0.6 * tokens.sum()
+    for m, share in zip(marks, shares):
+        assert np.abs(np.bincount(m, kept) / kept.sum() - share).max() < 0.05
+
+
 def test_mixing_odd_rows(spark, odd):
     assert jobs.mixture(odd, odd.columns).count() == len(ODD)
     assert jobs.mixture(odd.limit(0), odd.columns).count() == 0
