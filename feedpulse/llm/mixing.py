@@ -22,6 +22,8 @@ REST = "(other)"
 ROUNDS = 500
 #: Shares that miss their targets by less than this count as met.
 CLOSE = 1e-3
+#: Values that would cut the sample below this part of all tokens do not decide its size.
+SCARCE = 0.25
 log = logging.getLogger(__name__)
 
 
@@ -65,23 +67,43 @@ def _fitted(tokens: np.ndarray, marks: list[np.ndarray], amounts: list[np.ndarra
     return part, off
 
 
+def _amounts(held: np.ndarray, share: np.ndarray, total: float) -> np.ndarray:
+    """The tokens of each value in a sample of ``total``. Values that hold less than
+    their share stay whole, and the others divide what is left by their shares."""
+    amounts, whole = share * total, np.zeros(len(held), bool)
+    while (short := ~whole & (amounts > held)).any():
+        whole |= short
+        open_share = np.where(whole, 0, share)
+        amounts = np.where(whole, held, open_share * (total - held[whole].sum()) / max(open_share.sum(), 1e-12))
+    return amounts
+
+
+def _largest(held: np.ndarray, share: np.ndarray) -> float:
+    """The largest sample in which all values but the scarce ones can keep the
+    proportions of their shares."""
+    limit = np.divide(held, share, out=np.full(len(held), np.inf), where=share > 0)
+    scarce = limit < SCARCE * held[share > 0].sum()
+    return held[scarce].sum() + share[~scarce].sum() * limit[~scarce].min()
+
+
 def raked(tokens: np.ndarray, marks: list[np.ndarray], shares: list[np.ndarray]) -> np.ndarray:
     """For each combination, the part of its tokens to keep, 1 at most.
 
     ``marks[m][c]`` is combination c's value of mark m, ``shares[m]`` the target
-    share of each value. As many tokens are kept as the scarcest value allows;
-    values without any tokens leave their share to the others. A smaller sample is
+    share of each value. As many tokens are kept as the scarcest value allows, apart
+    from values with next to no tokens for their target: these are kept whole and
+    leave the rest of their share to the others, as do values without tokens. A smaller sample is
     taken only if it comes closer to the targets; when they contradict each other,
     the result is the closest mix.
     """
     held = [np.bincount(m, tokens, len(s)) for m, s in zip(marks, shares)]
     wanted = [np.where(h > 0, s, 0) for h, s in zip(held, shares)]
     wanted = [w / w.sum() for w in wanted]
-    total = min((h[w > 0] / w[w > 0]).min() for h, w in zip(held, wanted))
-    best, least = _fitted(tokens, marks, [w * total for w in wanted])
+    total = min(map(_largest, held, wanted))
+    best, least = _fitted(tokens, marks, [_amounts(h, w, total) for h, w in zip(held, wanted)])
     while least >= CLOSE:
         total *= 0.9
-        part, off = _fitted(tokens, marks, [w * total for w in wanted])
+        part, off = _fitted(tokens, marks, [_amounts(h, w, total) for h, w in zip(held, wanted)])
         if off > least - CLOSE:
             break
         best, least = part, off

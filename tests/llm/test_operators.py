@@ -175,6 +175,13 @@ def test_mixing_of_contradicting_targets_keeps_the_closest_mix():
         assert np.abs(np.bincount(m, kept) / kept.sum() - share).max() < 0.05
 
 
+def test_mixing_keeps_scarce_values_whole():
+    tokens = np.array([1.0, 5_000.0, 4_999.0])
+    kept = tokens * mixing.raked(tokens, [np.arange(3)], [np.array([0.05, 0.5, 0.45])])
+    assert kept[0] == pytest.approx(1) and kept.sum() > 0.9 * tokens.sum()
+    assert kept[1] / kept[2] == pytest.approx(0.5 / 0.45, rel=0.01)
+
+
 def test_mixing_odd_rows(spark, odd):
     assert jobs.mixture(odd, odd.columns).count() == len(ODD)
     assert jobs.mixture(odd.limit(0), odd.columns).count() == 0
