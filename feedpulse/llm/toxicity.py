@@ -26,8 +26,10 @@ from feedpulse.llm.string_kernel import KernelSvm, kernel, spread
 SAMPLE_DOCUMENTS = 2_000
 #: Longer words are read in overlapping pieces of this size.
 PIECE = 24
-#: Standard errors by which an insult's share of toxic documents exceeds that of clean ones.
-LEAST_TELLING = 6
+#: Standard errors by which an insult's share of toxic documents may have to exceed that
+#: of clean ones. The labels decide which of these bars finds toxic documents best.
+BARS = (6, 5, 4.5, 4, 3.5, 3, 2.5, 2, 1.5)
+FOLDS = 5
 MAX_INSULTS = 400
 MAX_LANDMARKS = 24
 CACHED_WORDS = 1_000_000
@@ -71,6 +73,31 @@ def _with_insertions(words: list[str], random: np.random.Generator) -> list[str]
             for at, letter in zip(random.integers(1, len(w), 4), random.integers(0, 26, 4))]
 
 
+def _telling(toxic: list[set[str]], clean: list[set[str]]) -> dict[str, float]:
+    """How far the shares of toxic and clean documents with a word are apart, in standard
+    errors, for words that occur in several toxic documents and are rare in clean ones."""
+    in_toxic, in_clean = Counter(w for d in toxic for w in d), Counter(w for d in clean for w in d)
+    n, m, found = len(toxic), max(1, len(clean)), {}
+    for word, count in in_toxic.items():
+        here, there = count / n, in_clean[word] / m
+        if count > 1 and here > 5 * there:
+            pooled = (count + in_clean[word]) / (n + len(clean))
+            found[word] = (here - there) / np.sqrt(pooled * (1 / n + 1 / m))
+    return found
+
+
+def _bar(toxic: list[set[str]], clean: list[set[str]]) -> float:
+    """The bar whose words tell best which documents are toxic (by F1), each fold of
+    the documents being judged by the words of the others; the highest on a tie."""
+    best = {1: [], 0: []}
+    for fold in range(FOLDS):
+        value = _telling(*([d for i, d in enumerate(docs) if i % FOLDS != fold] for docs in (toxic, clean)))
+        for label, docs in ((1, toxic), (0, clean)):
+            best[label] += [max((value[w] for w in d & value.keys()), default=0.0) for d in docs[fold::FOLDS]]
+    hits, alarms = np.array(best[1]), np.array(best[0])
+    return max(BARS, key=lambda bar: 2 * (hits >= bar).sum() / (len(hits) + (hits >= bar).sum() + (alarms >= bar).sum()))
+
+
 class ToxicityModel:
     """Trained on the word sets of toxic and clean documents."""
 
@@ -79,17 +106,8 @@ class ToxicityModel:
         toxic, clean = ([{p for w in words for p in pieces(w)} for words in _apart(documents)]
                         for documents in (toxic, clean))
         in_toxic, in_clean = Counter(w for d in toxic for w in d), Counter(w for d in clean for w in d)
-
-        def telling(word: str) -> float:
-            """How far the shares of toxic and clean documents with the word are
-            apart, in standard errors."""
-            here, there = in_toxic[word] / len(toxic), in_clean[word] / max(1, len(clean))
-            pooled = (in_toxic[word] + in_clean[word]) / (len(toxic) + len(clean))
-            return (here - there) / np.sqrt(pooled * (1 / len(toxic) + 1 / max(1, len(clean))))
-
-        value = {w: telling(w) for w, n in in_toxic.items() if n > 1}
-        insults = [w for w in sorted(value, key=lambda w: (-value[w], w)) if value[w] >= LEAST_TELLING
-                   and in_toxic[w] / len(toxic) > 5 * in_clean[w] / max(1, len(clean))][:MAX_INSULTS]
+        value, bar = (_telling(toxic, clean), _bar(toxic, clean)) if toxic else ({}, 0)
+        insults = [w for w in sorted(value, key=lambda w: (-value[w], w)) if value[w] >= bar][:MAX_INSULTS]
         self.svm, self.scale = None, np.array([1.0, 1.0, 1.0, -1.0])
         if not insults or not in_clean:
             return

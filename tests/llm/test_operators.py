@@ -209,6 +209,16 @@ def test_toxicity_on_held_out_labels(spark):
     assert right.sum() / (pairs.toxic == 1).sum() > 0.75
 
 
+@pytest.mark.parametrize("size, recall", [("sf0.001", 0.5), ("sf0.01", 0.6)])
+def test_toxicity_learns_from_few_labels(spark, size, recall):
+    """A third of the toxic documents in these tables hold no insult."""
+    folder = tables(size)
+    pairs = jobs.document_toxicity(spark, folder).join(jobs.table(spark, folder, "labels"), "doc_id").toPandas()
+    right = (pairs.predicted == 1) & (pairs.toxic == 1)
+    assert right.sum() >= 0.9 * (pairs.predicted == 1).sum()
+    assert right.sum() >= recall * (pairs.toxic == 1).sum()
+
+
 def test_toxicity_of_odd_rows(spark, odd):
     model = toxicity.ToxicityModel([{"idiot", f"w{i}"} for i in range(40)], [{"word", f"v{i}"} for i in range(200)])
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(odd, model).collect()}
