@@ -1,7 +1,8 @@
 """The main text of web pages, as the best-scoring stretch of words and tags.
 
-A page is read as a sequence of words and tags. Words score one point, unless an
-enclosing element marks them as something else than main text; tags cost points.
+A page is read as a sequence of words and tags. Words score one point, or
+a small part of it if the nearest marked element about them tells of something else
+than main text; tags cost points.
 One linear scan finds the contiguous stretch with the highest sum. The marks of
 elements and the costs of tags are learned from labelled pages.
 """
@@ -31,6 +32,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd
                    "strong sub sup time tt u var wbr".split())
 #: Part of their cost that tags keep within an article element, where few of them part text from other things.
 WITHIN = 0.01
+#: What a word counts in elements marked as something else than main text, against one elsewhere.
+MARKED = 0.1
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -92,25 +95,40 @@ class PageModel:
         """The main text, its blocks joined by single spaces; empty if there is none."""
         runs = [(text, tag, [marks for _, marks, _ in opened]) for text, tag, opened in _read(html)]
         core = {name for _, _, opened in runs for marks in opened if not marks & self.other for name in marks & self.core}
+        inside = [not core or any(core & marks for marks in opened) for _, _, opened in runs]
+        other = [self._is_other(opened) for _, _, opened in runs]
+        best, text = self._stretch(runs, inside, [i and not o for i, o in zip(inside, other)], bool(core))
+        if any(i and o for i, o in zip(inside, other)):
+            marked, whole = self._stretch(runs, inside, inside, bool(core))
+            if marked * MARKED > best:
+                return whole
+        return text
+
+    def _stretch(self, runs: list[tuple], inside: list[bool], counted: list[bool], core: bool) -> tuple[float, str]:
+        """The highest sum of a stretch, and the text of the ``counted`` runs in it."""
         best, total, start, stretch = 0.0, 0.0, 0, (0, 0)
         parts = []
-        for i, (text, tag, opened) in enumerate(runs):
-            inside = not core or any(core & marks for marks in opened)
-            words = 0 if not inside or any(self._is_other(marks, opened[:k]) for k, marks in enumerate(opened)) \
-                else len(text.split())
+        for i, (text, tag, _) in enumerate(runs):
+            words = len(text.split()) if counted[i] else 0
             if total <= 0:
                 total, start = 0.0, i
             total += words
             if total > best:
                 best, stretch = total, (start, i + 1)
-            total -= self.cost.get(tag, 0.4) * (WITHIN if core and inside else 1)
+            total -= self.cost.get(tag, 0.4) * (WITHIN if core and inside[i] else 1)
             parts.append((text if words else "") + ("" if tag in INLINE else "\n"))
-        return " ".join(unescape("".join(parts[slice(*stretch)])).split())
-
-    def _is_other(self, marks: frozenset[str], about: list[frozenset[str]]) -> bool:
-        """An article's own header belongs to it; a page's header does not."""
-        found = marks & self.other
-        return bool(found) and not (found == {"header"} and any(m & self.core for m in about))
+        return best, " ".join(unescape("".join(parts[slice(*stretch)])).split())
+
+    def _is_other(self, opened: list[frozenset[str]]) -> bool:
+        """Whether the nearest marked element holds no main text. An article's own
+        header belongs to it; a page's header does not."""
+        for k in range(len(opened) - 1, -1, -1):
+            found = opened[k] & self.other
+            if found and not (found <= {"header", ".header"} and any(m & self.core for m in opened[:k])):
+                return True
+            if opened[k] & self.core:
+                return False
+        return False
 
 
 def main_texts(pages: DataFrame, keep: list[str] = (), model: PageModel | None = None, id_col: str = "page_id",
