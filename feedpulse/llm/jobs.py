@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import exact, likelihood, main_text, mixing, neighbours, pieces, sharding, simhash, toxicity, urls
+from feedpulse.llm import (exact, likelihood, main_text, mixing, neighbours, periodic, pieces, repeats, sharding, simhash,
+                           toxicity, urls)
 from feedpulse.session import table_path
 
 URL_RULES = [
@@ -103,3 +104,24 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pseudo-log-likelihood under a network trained on all documents."""
     return likelihood.pseudo_likelihoods(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words and more that an earlier one has."""
+    kept = repeats.without_repeats(table(spark, tables_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs of words: their number, the one with the most periods
+    (of equal ones the first, then the shortest period), and digests of all runs and of the
+    text in which each run is cut to its first period."""
+    found = periodic.periodic_runs(docs)
+    best = F.aggregate("runs", F.col("runs")[0], lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return (found.withColumn("best", F.when(F.size("runs") > 0, best))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.floor(F.lit(1000) * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
