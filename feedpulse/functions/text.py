@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # username and comment; group 2 (flags) and the size are checked only.
 EDIT_PATTERN = r"^14\[\[07(.*?)14\]\]4 (\S*)10 02(\S+) 5\* 03(.*?) 5\* \([+-]?\d+\) 10(.*)$"
 
+# The same with the size as a group of its own, the fifth.
+SIZED_EDIT_PATTERN = EDIT_PATTERN.replace(r"\([+-]?\d+\)", r"\(([+-]?\d+)\)")
+
 # Characters deleted before matching: everything outside U+0020..U+007F, or,
 # when non-ASCII text is kept, only the control characters.
 ASCII_ONLY_DELETE = r"[^\x20-\x7F]"
@@ -32,10 +35,19 @@ def edit_fields(message, ascii_only: bool = True) -> Column:
     One regex pass captures all groups at once (a replace whose template joins
     the groups with a separator), instead of one extract per field.
     """
+    return _matched_groups(message, ascii_only, EDIT_PATTERN, [1, 3, 4, 5])
+
+
+def detailed_edit_fields(message, ascii_only: bool = True) -> Column:
+    """Like :func:`edit_fields`, followed by the flags and the signed size."""
+    return _matched_groups(message, ascii_only, SIZED_EDIT_PATTERN, [1, 3, 4, 6, 2, 5])
+
+
+def _matched_groups(message, ascii_only: bool, pattern: str, groups: list[int]) -> Column:
     cleaned = filter_characters(message, ascii_only)
-    template = _SEP + _SEP.join(["$1", "$3", "$4", "$5"])
+    template = _SEP + _SEP.join(f"${g}" for g in groups)
     # DOTALL: `.` must also cross U+0085/U+2028/U+2029 kept in non-ASCII mode.
-    return F.split(F.regexp_replace(cleaned, "(?s)" + EDIT_PATTERN, template), _SEP)
+    return F.split(F.regexp_replace(cleaned, "(?s)" + pattern, template), _SEP)
 
 
 def is_edit(fields: Column) -> Column:

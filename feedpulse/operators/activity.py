@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedpulse import schemas
 from feedpulse.functions.jsoncols import (is_json_object, json_array_elements, parsed_json,
                                           string_field, whole_number)
-from feedpulse.functions.timecols import DAY_MS, DEFAULT_AS_OF_MS
+from feedpulse.functions.timecols import DAY_MS, DEFAULT_AS_OF_MS, in_window
 from feedpulse.operators.counts import ranked, windowed_counts
 from feedpulse.operators.scan import previous_max
 from feedpulse.session import materialized
@@ -46,14 +46,15 @@ def rejected_polls(polls: DataFrame) -> DataFrame:
             .select("username", "poll_seq", "ts", "status", reason.alias("reason")))
 
 
-def poll_elements(polls: DataFrame) -> DataFrame:
+def poll_elements(polls: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """Every poll with one row per body element, or one row with a null
     ``pos`` when the poll is invalid or its array is empty.
 
     Columns: ``username, poll_seq, ts, pos, id, event_type`` and ``reason``
     (null for a well-formed event, else ``not_object``, ``bad_id``,
-    ``bad_type``, or ``no_element`` for the placeholder row). Bodies are
-    parsed where they are read; nothing is shuffled here.
+    ``bad_type``, or ``no_element`` for the placeholder row). ``fields`` adds
+    columns: strings at the given paths inside the element. Bodies are parsed
+    where they are read; nothing is shuffled here.
     """
     arr = json_array_elements(parsed_json("body"))
     el = polls.select("username", "poll_seq", "ts",
@@ -67,7 +68,8 @@ def poll_elements(polls: DataFrame) -> DataFrame:
               .when(id_value.isNull(), "bad_id")
               .otherwise("bad_type"))
     return el.select("username", "poll_seq", "ts", "pos", id_value.alias("id"),
-                     type_value.alias("event_type"), reason.alias("reason"))
+                     type_value.alias("event_type"), reason.alias("reason"),
+                     *(string_field("_e", path).alias(name) for name, path in (fields or {}).items()))
 
 
 def poll_events(polls: DataFrame) -> DataFrame:
@@ -81,18 +83,18 @@ def poll_events(polls: DataFrame) -> DataFrame:
     return polls.select("username", "poll_seq", "ts", F.coalesce(events, F.array()).alias("events"))
 
 
-def activity_elements(polls: DataFrame) -> DataFrame:
+def activity_elements(polls: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """One classified row per element of every valid poll body (see
     :func:`poll_elements`; placeholder rows are left out)."""
-    return poll_elements(polls).where(F.col("pos").isNotNull())
+    return poll_elements(polls, fields).where(F.col("pos").isNotNull())
 
 
-def _distinct_events(polls: DataFrame) -> DataFrame:
+def _distinct_events(polls: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """Well-formed events, one per (poll, position): a response that landed
     twice yields the same positions and collapses here, on the small parsed
     rows instead of on the bodies. The result is hash-partitioned by poll,
     which the per-poll steps after it reuse."""
-    ev = activity_elements(polls).where(F.col("reason").isNull()).drop("reason")
+    ev = activity_elements(polls, fields).where(F.col("reason").isNull()).drop("reason")
     return ev.repartition(*_POLL_KEY).dropDuplicates([*_POLL_KEY, "pos"])
 
 
@@ -109,7 +111,7 @@ def rejected_activity_elements(polls: DataFrame) -> DataFrame:
             .groupBy(*_POLL_KEY, "reason").agg(F.count(F.lit(1)).alias("n")))
 
 
-def new_activity(polls: DataFrame, primed: bool = True) -> DataFrame:
+def new_activity(polls: DataFrame, primed: bool = True, fields: dict[str, str] | None = None) -> DataFrame:
     """Events above the member's high-water mark of earlier polls.
 
     ``polls`` may hold copies of a response. Steps: events are parsed and
@@ -118,8 +120,9 @@ def new_activity(polls: DataFrame, primed: bool = True) -> DataFrame:
     running maximum over the member's polls (in ``poll_seq`` order) gives the
     mark before each poll; events above it are kept. With ``primed`` the
     member's first poll (the lowest ``poll_seq`` of any status) emits nothing.
+    ``fields`` adds columns: strings at the given paths inside the event.
     """
-    events = materialized(_distinct_events(polls), "activity-events")
+    events = materialized(_distinct_events(polls, fields), "activity-events")
     poll_max = events.groupBy(*_POLL_KEY).agg(F.max("id").alias("poll_max"))
     marks = previous_max(poll_max, ["username"], "poll_seq", "poll_max", out="mark").drop("poll_max")
     if primed:
@@ -128,7 +131,34 @@ def new_activity(polls: DataFrame, primed: bool = True) -> DataFrame:
                  .where(F.col("poll_seq") != F.col("first_seq")).drop("first_seq"))
     return (events.join(marks, _POLL_KEY)
             .where(F.col("id") > F.coalesce(F.col("mark"), F.lit(-1)))
-            .select(*schemas.ACTIVITY_COLUMNS))
+            .select(*schemas.ACTIVITY_COLUMNS, *(fields or {})))
+
+
+def activity_gaps(polls: DataFrame) -> DataFrame:
+    """Polls that no longer reach back to the last event seen, so that events in between
+    may be lost: ``username, poll_seq, since, ts, last_seen_id, next_id``.
+
+    That is a valid poll whose events are all newer than the member's mark before it.
+    ``since`` is the time of the valid poll before it, ``last_seen_id`` the mark and
+    ``next_id`` the poll's lowest event id. Copies of a response count once.
+    """
+    ids = F.transform("events", lambda e: e["id"])
+    seen = poll_events(polls.where(_valid_flag())).select(*_POLL_KEY, "ts", F.array_min(ids).alias("next_id"),
+                                                  F.array_max(ids).alias("top"), F.struct("poll_seq", "ts").alias("poll"))
+    seen = materialized(seen.dropDuplicates(_POLL_KEY), "valid-polls")
+    marked = previous_max(seen, ["username"], "poll_seq", "top", out="last_seen_id")
+    return (previous_max(marked, ["username"], "poll_seq", "poll", out="before")
+            .where("last_seen_id > -1 and next_id > last_seen_id")
+            .select(*_POLL_KEY, F.col("before.ts").alias("since"), "ts", "last_seen_id", "next_id"))
+
+
+def repository_activity(activity: DataFrame, as_of_ms: int = DEFAULT_AS_OF_MS,
+                        window_ms: int = ACTIVITY_WINDOW_MS) -> DataFrame:
+    """New events per repository over ``[T - 24 h, T)`` and how many different members
+    they come from. Events without a repository name are left out."""
+    recent = activity.where(in_window("ts", as_of_ms - window_ms, as_of_ms) & F.col("repo").isNotNull())
+    return (recent.groupBy("repo", "username").agg(F.count(F.lit(1)).alias("events"))
+            .groupBy("repo").agg(F.sum("events").alias("events"), F.count(F.lit(1)).alias("members")))
 
 
 def member_counts(activity: DataFrame, as_of_ms: int = DEFAULT_AS_OF_MS,
@@ -168,7 +198,8 @@ def report_rank(line_col: str = "value"):
 
 
 __all__ = ["valid_polls", "rejected_polls", "activity_elements", "parse_activity",
-           "rejected_activity_elements", "poll_elements", "poll_events", "poll_health", "new_activity", "member_counts", "member_type_counts",
+           "rejected_activity_elements", "poll_elements", "poll_events", "poll_health", "new_activity",
+           "activity_gaps", "repository_activity", "member_counts", "member_type_counts",
            "top_members", "leaderboard_lines", "report_rank"]
 
 

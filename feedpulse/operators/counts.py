@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timecols import DEFAULT_AS_OF_MS, HOUR_MS, MINUTE_MS, in_window
+from feedpulse.functions.timecols import DAY_MS, DEFAULT_AS_OF_MS, HOUR_MS, MINUTE_MS, in_window
+from feedpulse.operators.edits import is_vandalism_revert
 
 COUNT_WINDOW_MS = 60 * MINUTE_MS
 
@@ -115,6 +116,25 @@ def channel_hourly_counts(edits: DataFrame) -> DataFrame:
     return edits.groupBy("channel", hour.alias("hour")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def channel_daily_report(edits: DataFrame) -> DataFrame:
+    """Per channel and UTC day with edits: ``edits``, different ``pages`` and ``editors``,
+    ``new_pages``, ``bytes_changed`` and ``vandalism_reverts``.
+
+    ``edits`` come with flags and size. They are first combined per page and user, so that
+    different names are counted among many tasks, however busy a channel's day is.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_millis("ts") / DAY_MS).cast("int"))
+    size = F.coalesce(F.col("size"), F.lit(0)).cast("decimal(38,0)")
+    pairs = edits.groupBy("channel", day.alias("day"), "page", "username").agg(
+        F.count(F.lit(1)).alias("edits"), F.count_if(F.col("flags").contains("N")).alias("new_pages"),
+        F.sum(size).alias("bytes_changed"), F.count_if(is_vandalism_revert()).alias("vandalism_reverts"))
+    return pairs.groupBy("channel", "day").agg(
+        F.sum("edits").alias("edits"), F.count_distinct("page").alias("pages"),
+        F.count_distinct("username").alias("editors"), F.sum("new_pages").alias("new_pages"),
+        F.sum("bytes_changed").cast("decimal(38,0)").alias("bytes_changed"),
+        F.sum("vandalism_reverts").alias("vandalism_reverts"))
+
+
 # An account name marks a bot when, lower-cased, "bot" ends it or is followed
 # by a character that is not a letter ("InterlinkBot", "Mirra-bot", "bot2").
 BOT_NAME = r"bot($|[^a-z])"

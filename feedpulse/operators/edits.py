@@ -7,10 +7,10 @@ placed after it still reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.text import (ascii_lower, edit_fields, is_edit,
+from feedpulse.functions.text import (ascii_lower, detailed_edit_fields, edit_fields, is_edit,
                                       is_english_channel, is_vandalism_revert_comment)
 from feedpulse.operators.joins import sized_broadcast
 
@@ -41,6 +41,16 @@ def parse_edits(raw: DataFrame, ascii_only: bool = True) -> DataFrame:
                     f[4].alias("comment"), "ts"))
 
 
+def parse_detailed_edits(raw: DataFrame, ascii_only: bool = True) -> DataFrame:
+    """The edits of :func:`parse_edits` with their ``flags`` and ``size``, the signed
+    number of bytes changed (null when it is no bigint)."""
+    f = F.col(_FIELDS)
+    matched = raw.select("channel", "ts", F.explode(F.array(detailed_edit_fields("message", ascii_only))).alias(_FIELDS))
+    return matched.where(F.size(f) == 7).select(
+        F.expr("substring(channel, 2)").alias("channel"), f[1].alias("page"), f[2].alias("diff"), f[3].alias("username"),
+        f[4].alias("comment"), "ts", f[5].alias("flags"), f[6].try_cast("bigint").alias("size"))
+
+
 def rejected_edits(raw: DataFrame, ascii_only: bool = True) -> DataFrame:
     """Feed lines that do not parse as edits, unchanged ``(channel, message, ts)``."""
     return (_with_fields(raw, ascii_only)
@@ -91,6 +101,11 @@ def vandalism_reverts(edits: DataFrame) -> DataFrame:
     return english_edits(edits).where(is_vandalism_revert_comment("comment"))
 
 
+def is_vandalism_revert() -> Column:
+    """Whether an edit is in :func:`vandalism_reverts`."""
+    return is_english_channel("channel") & is_vandalism_revert_comment("comment")
+
+
 # Shapes of rejected lines, tested in this order on the filtered line: only
 # white space; a log action (its diff link is empty); the start of an edit
 # line that does not complete (cut short or missing its size).

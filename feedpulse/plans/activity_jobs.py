@@ -142,3 +142,14 @@ def poll_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members joining and leaving between consecutive roster fetches."""
     return R.roster_changes(L.roster_pages(spark, tables_dir))
+
+
+def activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls that may have missed events since the one before."""
+    return A.activity_gaps(L.polls(spark, tables_dir, distinct=False))
+
+
+def repository_activity(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS) -> DataFrame:
+    """New events and active members per repository in the last 24 hours."""
+    activity = A.new_activity(L.polls(spark, tables_dir, distinct=False), fields={"repo": "repo.name"})
+    return A.repository_activity(activity, to_ms(as_of))

@@ -166,3 +166,25 @@ UNION ALL
 SELECT f.org, f.fetch_id, f.fetched_at, p.login, 'left' AS change
 FROM f JOIN m p ON p.org = f.org AND p.fetch_id = f.prev_id
 WHERE NOT EXISTS (SELECT 1 FROM m c WHERE c.org = f.org AND c.fetch_id = f.fetch_id AND c.login = p.login)"""
+
+
+ACTIVITY_GAPS_SQL = f"""
+WITH ev AS ({PARSE_ACTIVITY_SQL}),
+v AS (SELECT p.username, p.poll_seq, p.ts,
+             (SELECT min(id) FROM ev WHERE ev.username = p.username AND ev.poll_seq = p.poll_seq) AS next_id,
+             (SELECT max(id) FROM ev WHERE ev.username = p.username AND ev.poll_seq < p.poll_seq) AS last_seen_id,
+             (SELECT max(poll_seq) FROM ({VALID_POLLS_SQL}) q
+              WHERE q.username = p.username AND q.poll_seq < p.poll_seq) AS before
+      FROM ({VALID_POLLS_SQL}) p)
+SELECT a.username, a.poll_seq, b.ts AS since, a.ts, a.last_seen_id, a.next_id
+FROM v a JOIN v b ON b.username = a.username AND b.poll_seq = a.before
+WHERE a.last_seen_id > -1 AND a.next_id > a.last_seen_id"""
+
+_NEW_WITH_REPO = NEW_ACTIVITY_SQL.replace("SELECT a.id,", "SELECT a.repo, a.id,").replace(
+    "SELECT id, username, event_type, ts, poll_seq",
+    "SELECT CASE WHEN json_type(e, '$.repo.name') = 'VARCHAR' THEN json_extract_string(e, '$.repo.name') END AS repo, "
+    "id, username, event_type, ts, poll_seq")
+
+REPOSITORY_ACTIVITY_SQL = f"""
+SELECT repo, count(*) AS events, count(DISTINCT username) AS members FROM ({_NEW_WITH_REPO})
+WHERE {_IN_DAY} AND repo IS NOT NULL GROUP BY repo"""

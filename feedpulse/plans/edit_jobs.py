@@ -14,6 +14,7 @@ from feedpulse.functions.timecols import DEFAULT_AS_OF_MS, to_ms
 from feedpulse.operators import counts as C
 from feedpulse.operators import edits as E
 from feedpulse.operators import payloads as P
+from feedpulse.operators import repairs
 from feedpulse.operators import series as S
 from feedpulse.operators import sliding as W
 from feedpulse.plans import loaders as L
@@ -253,3 +254,13 @@ def bot_edit_share(spark: SparkSession, tables_dir: str, as_of: int | str = DEFA
     """Share of each channel's edits made by bot accounts in the last 60 minutes."""
     as_of = to_ms(as_of)
     return C.bot_edit_share(L.edits(spark, tables_dir), as_of)
+
+
+def channel_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits, pages, editors, new pages, growth and vandalism reverts per channel and day."""
+    return C.channel_daily_report(E.parse_detailed_edits(L.raw_messages(spark, tables_dir)))
+
+
+def vandalism_repair_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vandalism revert with the edit it undid and how long that stood."""
+    return repairs.vandalism_repair_times(L.edits(spark, tables_dir))

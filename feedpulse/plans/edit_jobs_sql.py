@@ -241,3 +241,31 @@ SELECT channel, count(*) AS edits,
        CAST(count(*) FILTER (WHERE regexp_matches(lower(username), 'bot($|[^a-z])')) AS DOUBLE)
          / count(*) AS bot_share
 FROM ({PARSE_EDITS_SQL}) WHERE {_IN_HOUR} GROUP BY channel"""
+
+
+_SIZED_PATTERN = EDIT_PATTERN_SQL.replace(r"\([+-]?\d+\)", r"\(([+-]?\d+)\)")
+
+CHANNEL_DAILY_REPORT_SQL = f"""
+WITH e AS (
+  SELECT channel, page, username, comment, ts, flags, size FROM (
+    SELECT substring(channel, 2) AS channel, regexp_extract(m, {_SIZED_PATTERN}, 1) AS page,
+           regexp_extract(m, {_SIZED_PATTERN}, 4) AS username, regexp_extract(m, {_SIZED_PATTERN}, 6) AS comment, ts,
+           regexp_extract(m, {_SIZED_PATTERN}, 2) AS flags,
+           coalesce(TRY_CAST(regexp_extract(m, {_SIZED_PATTERN}, 5) AS BIGINT), 0) AS size
+    FROM (SELECT channel, regexp_replace(message, '[^\\x20-\\x7F]', '', 'g') AS m, ts FROM raw_messages)
+    WHERE regexp_matches(m, {_SIZED_PATTERN}))),
+v AS (SELECT channel, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n FROM ({VANDALISM_REVERTS_SQL}) GROUP BY ALL)
+SELECT d.*, coalesce(v.n, 0) AS vandalism_reverts FROM (
+  SELECT channel, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS edits, count(DISTINCT page) AS pages,
+         count(DISTINCT username) AS editors, count(*) FILTER (WHERE contains(flags, 'N')) AS new_pages,
+         CAST(sum(size) AS DECIMAL(38, 0)) AS bytes_changed
+  FROM e GROUP BY ALL) d
+LEFT JOIN v ON v.channel = d.channel AND v.day = d.day"""
+
+VANDALISM_REPAIR_TIMES_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS n FROM ({VANDALISM_REVERTS_SQL})),
+c AS (SELECT * FROM ({PARSE_EDITS_SQL}) EXCEPT ALL SELECT * FROM ({VANDALISM_REVERTS_SQL}))
+SELECT r.channel, r.page, r.username, r.diff, r.ts, c.username AS undone_username, c.diff AS undone_diff,
+       c.ts AS undone_ts, (epoch_us(r.ts) - epoch_us(c.ts)) / 1e6 AS seconds
+FROM r LEFT JOIN c ON c.channel = r.channel AND c.page = r.page AND c.ts < r.ts AND c.username <> r.username
+QUALIFY row_number() OVER (PARTITION BY r.n ORDER BY c.ts DESC NULLS LAST, c.username, c.diff) = 1"""

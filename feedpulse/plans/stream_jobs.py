@@ -11,8 +11,10 @@ from feedpulse.session import scratch_path, table_path
 from feedpulse.sources import read_roster_pages
 from feedpulse.streaming import published as PUB
 from feedpulse.streaming.activity_app import read_activity, run_activity_app, run_activity_ingest
+from feedpulse.streaming.activity_windows import run_activity_window_store
 from feedpulse.streaming.edit_app import (ROUTE_ANOMALIES, ROUTE_CHANNEL_COUNTS, ROUTE_TOP_PAGES,
                                           ROUTE_VANDALISM, Outputs, run_edit_feed)
+from feedpulse.streaming.page_windows import run_page_window_store
 
 
 def _feed(tables_dir: str) -> str:
@@ -82,6 +84,19 @@ def activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return app.leaderboard(spark)
 
 
+def edit_window_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the feed into a store of page edit counts that forgets what no 24-hour
+    window needs; returns the store's content."""
+    return run_page_window_store(spark, _feed(tables_dir), scratch_path(spark, "page-windows")).table(spark)
+
+
+def activity_window_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams polls into a store of new-activity counts for the leaderboard's 24 hours,
+    which never forgets what a member has shown; returns the store's content."""
+    out = scratch_path(spark, "activity-windows")
+    return run_activity_window_store(spark, table_path(tables_dir, "polls"), out).table(spark)
+
+
 def roster_refresh_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Writes each org's roster from its latest fetch, replacing the table;
     returns the written table."""
@@ -93,4 +108,4 @@ def roster_refresh_job(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 __all__ = ["edit_stream_job", "edit_log_archive", "edit_reject_quarantine", "vandalism_stream",
            "anomalies_stream", "top_lists_stream", "activity_ingest_job", "activity_stream_job",
-           "roster_refresh_job"]
+           "edit_window_store_job", "activity_window_store_job", "roster_refresh_job"]

@@ -67,3 +67,16 @@ c AS (SELECT username, count(*) AS count FROM ({MEMBER_ACTIVITY_SQL}) a, t
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY count DESC, username) AS INTEGER) AS rank, username, count FROM c)
 WHERE rank <= 20"""
+
+# Right-closed panes of 10 minutes, from the one 24 hours before the latest to the latest.
+EDIT_WINDOW_STORE_JOB_SQL = f"""
+WITH t AS (SELECT (max(epoch_ms(ts)) + 599999) // 600000 * 600000 AS e_ms FROM raw_messages),
+p AS (SELECT (epoch_ms(ts) + 599999) // 600000 * 600000 AS pane_ms, channel, page FROM ({PARSE_EDITS_SQL}))
+SELECT make_timestamptz(pane_ms * 1000) AS pane_end, channel, page, count(*) AS count
+FROM p, t WHERE pane_ms >= e_ms - 86400000 GROUP BY ALL"""
+
+ACTIVITY_WINDOW_STORE_JOB_SQL = f"""
+WITH t AS (SELECT (max(epoch_ms(ts)) // 10000 + 1) * 10000 AS e_ms FROM polls),
+p AS (SELECT epoch_ms(ts) // 10000 * 10000 AS pane_ms, username FROM ({NEW_ACTIVITY_SQL}))
+SELECT make_timestamptz(pane_ms * 1000) AS pane_start, username, count(*) AS count
+FROM p, t WHERE pane_ms >= e_ms - 86400000 GROUP BY ALL"""

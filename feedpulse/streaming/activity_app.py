@@ -18,25 +18,22 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedpulse import schemas
-from feedpulse.functions.timecols import DAY_MS, HOUR_MS, SECOND_MS, pane_end_after
-from feedpulse.operators.activity import leaderboard_lines, member_counts, poll_events, top_members
+from feedpulse.functions.timecols import DAY_MS
+from feedpulse.operators.activity import leaderboard_lines, poll_events, top_members
 from feedpulse.operators.roster import member_activity
 from feedpulse.sources import read_activity_polls, read_roster_pages
-from feedpulse.streaming.tables import is_missing_path, read_hours, write_hourly
+from feedpulse.streaming.activity_windows import ActivityWindowStore
 
 STATE_SCHEMA = ("seqs array<long>, tops array<long>, times array<long>, first_seq long, first_time long, "
                 "first_ids array<long>, first_types array<string>")
 _COLUMNS = ["kind", "id", "event_type", "time", "poll_seq"]
 OUTPUT_SCHEMA = "kind string, id long, event_type string, time long, poll_seq long, username string"
 ACTIVITY_ROWS = "id long, username string, event_type string, ts timestamp, poll_seq long, kind string"
-PANE_MS = 10 * SECOND_MS
 NO_MARK = -1
 
 
@@ -137,55 +134,27 @@ def run_activity_ingest(spark: SparkSession, polls_path: str, out_dir: str, prim
 class ActivityApp:
     """New events of roster members and a 24-hour leaderboard report kept current.
 
-    Per micro-batch: new events are appended under their hour and the batch
-    id; ``T`` is the end of the 10-second pane holding the latest poll time
-    read; only the hours of ``[T - 24 h, T)`` are read back; members are kept
-    when they were on a roster in force at the event time (rosters are re-read
-    each batch, so a new fetch takes effect at once); the top 20 replace the
-    leaderboard table and the text report.
+    Per micro-batch the counts of new events go into an :class:`ActivityWindowStore`,
+    which forgets what the window has left behind. ``T`` is the end of the 10-second pane
+    holding the latest poll time read; members are kept when they were on a roster in
+    force at the time of the poll (rosters are re-read each batch, so a new fetch takes
+    effect at once); the top 20 of ``[T - 24 h, T)`` replace the leaderboard table and the
+    text report.
     """
 
     def __init__(self, out_dir: str, roster_pages_path: str, k: int = 20, window_ms: int = DAY_MS):
         self.out = out_dir.rstrip("/")
         self.roster_pages_path = roster_pages_path
         self.k = k
-        self.window_ms = window_ms
-        self._seen = None  # (latest poll ms, last batch id)
-
-    def _latest_before(self, spark: SparkSession, batch_id: int):
-        if self._seen is not None and self._seen[1] == batch_id - 1:
-            return self._seen[0]
-        try:
-            p = spark.read.parquet(f"{self.out}/progress").where(F.col("batch_id") < batch_id)
-        except AnalysisException as e:
-            if is_missing_path(e):
-                return None
-            raise
-        return p.agg(F.max("max_ms")).first()[0]
+        self.windows = ActivityWindowStore(self.out, window_ms)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_hourly(batch.where(F.col("kind") != "poll"), f"{self.out}/activity",
-                         F.floor(F.unix_millis("ts") / F.lit(HOUR_MS)), batch_id)
-            latest = batch.where(F.col("kind") == "poll").agg(F.max(F.unix_millis("ts"))).first()[0]
-        finally:
-            batch.unpersist()
-        (spark.createDataFrame([(latest,)], "max_ms long")
-         .write.mode("overwrite").parquet(f"{self.out}/progress/batch_id={batch_id}"))
-        before = self._latest_before(spark, batch_id)
-        hi = max(x for x in (before, latest, -1) if x is not None)
-        self._seen = (None if hi < 0 else hi, batch_id)
-        if hi < 0:
+        self.windows.process(batch, batch_id)
+        if self.windows.as_of_ms(spark) is None:
             return
-        as_of = pane_end_after(hi, PANE_MS)
-        recent = read_hours(spark, f"{self.out}/activity", (as_of - self.window_ms) // HOUR_MS,
-                            (as_of - 1) // HOUR_MS)
-        if recent is None:
-            recent = spark.createDataFrame([], ACTIVITY_ROWS)
-        members = member_activity(corrected_activity(recent), read_roster_pages(spark, self.roster_pages_path))
-        board = top_members(member_counts(members, as_of, self.window_ms), self.k).persist()
+        members = member_activity(self.windows.polls(spark), read_roster_pages(spark, self.roster_pages_path))
+        board = top_members(members.groupBy("username").agg(F.sum("count").alias("count")), self.k).persist()
         try:
             board.write.mode("overwrite").parquet(f"{self.out}/leaderboard")
             (leaderboard_lines(board).orderBy("rank").coalesce(1).select("line")
@@ -194,10 +163,7 @@ class ActivityApp:
             board.unpersist()
 
     def start(self, polls: DataFrame, primed: bool = True, available_now: bool = True):
-        w = (new_activity_stream(polls, primed).writeStream.foreachBatch(self.process)
-             .option("checkpointLocation", f"{self.out}/_checkpoint"))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        return w.start()
+        return self.windows.start(polls, primed, available_now, self.process)
 
     def leaderboard(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.out}/leaderboard")

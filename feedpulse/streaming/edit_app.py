@@ -6,32 +6,33 @@ subscribed channels and parsed once. Then, per batch:
 1. parsed edits are appended to the edit-log table, unparsable lines to the
    quarantine table, and the batch's log and vandalism reverts are published;
 2. the batch's edits are counted into 10-second panes (for the 60-minute
-   counts) and right-closed 10-minute panes (for the hourly statistics),
-   stored by hour;
-3. ``T``, the end of the 10-second pane holding the latest time read, is
-   kept by the application (and recovered from a per-batch progress table
-   after a restart); channel counts, top pages and top users are computed
-   from the panes in ``[T - 60 min, T)``, reading only those hours, and
-   published;
-4. every 10-minute boundary passed by the data since the previous batch
-   gets its anomaly statistics published.
-
-Every write goes to a folder named by the batch id and replaces it, so a
-batch replayed after a failure or restart overwrites its own output: no
-loss and no double counting. Snapshots read pane counts, never raw edits.
+   counts) and right-closed 10-minute panes (for the hourly statistics), kept
+   in stores that forget what is older than any window to be published;
+3. ``T`` is the end of the 10-second pane holding the latest time read;
+   channel counts, top pages and top users are computed from the panes in
+   ``[T - 60 min, T)`` and published;
+4. the anomaly statistics of every 10-minute boundary that the data has passed
+   since the previous batch are published, and once more those of the 24 hours
+   after each late row, which are all that it can change.
+
+Tables and payloads go to folders named by the batch id, and what the stores
+hold is settled by a state saved last. A batch replayed after a failure or
+restart thus replaces its own output: no loss and no double counting.
+Snapshots read pane counts, never raw edits.
 """
 
 from __future__ import annotations
 
 import argparse
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timecols import MINUTE_MS, SECOND_MS, pane_end_after
+from feedpulse.functions.timecols import DAY_MS, MINUTE_MS, SECOND_MS, pane_end_after
 from feedpulse.operators import counts as C
 from feedpulse.operators import payloads as P
 from feedpulse.operators.edits import on_subscription, split_edits, subscription, vandalism_reverts
@@ -39,12 +40,13 @@ from feedpulse.operators.sliding import ANOMALY_SLIDE_MS, anomalies_from_panes,
 from feedpulse.session import materialized
 from feedpulse.sources import read_channels, read_edit_feed
 from feedpulse.sources.feed import spread
-from feedpulse.streaming.tables import is_missing_path, read_hours, write_hourly
+from feedpulse.streaming.page_windows import DAY_PANES, pane_of
 from feedpulse.streaming.transport import FileTransport, HttpTransport
+from feedpulse.streaming.window_store import StateLog, WindowStore
 
 PANE_MS = 10 * SECOND_MS
-HOUR_PANES = 360  # 10-second panes per hour
-HOUR_ANOMALY_PANES = 6  # 10-minute panes per hour
+#: Rows that land later than this change no published statistics any more.
+LATEST_MS = 35 * DAY_MS
 
 # Routes of the dashboard receivers, one per payload kind.
 ROUTE_LOG = "api/add_log"
@@ -64,10 +66,24 @@ class Outputs:
     anomalies: bool = True
 
 
-def _either(pick, a, b):
-    """``pick`` of the values that are not None (None when both are)."""
-    values = [x for x in (a, b) if x is not None]
-    return pick(values) if values else None
+def changed_boundaries(panes: list[int], previous: int | None, newest: int) -> list[tuple[int, int]]:
+    """First and last of each run of boundaries (numbers times 10 minutes) whose statistics
+    a batch gives or changes: those within 24 hours after its edits, which lie in
+    ``panes``, and those passed since the ``previous`` latest time."""
+    last = newest // ANOMALY_SLIDE_MS
+    starts = list(panes) + ([] if previous is None else [previous // ANOMALY_SLIDE_MS + 1])
+    runs = []
+    for start in sorted(starts):
+        end = min(start + DAY_PANES - 1, last)
+        if runs and start <= runs[-1][1] + 1:
+            runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
+        elif start <= end:
+            runs.append((start, end))
+    return runs
+
+
+def _within(number: Column, runs: list[tuple[int, int]], before: int = 0) -> Column:
+    return reduce(or_, (number.between(first - before, last) for first, last in runs))
 
 
 class EditFeedApp:
@@ -76,7 +92,7 @@ class EditFeedApp:
     def __init__(self, out_dir: str, channels: DataFrame | None = None, transport=None,
                  outputs: Outputs = Outputs(), ascii_only: bool = True,
                  count_window_ms: int = 60 * MINUTE_MS, top_k: int = 20,
-                 chunk_rows: int = P.DEFAULT_CHUNK_ROWS):
+                 chunk_rows: int = P.DEFAULT_CHUNK_ROWS, latest_ms: int = LATEST_MS):
         self.out = out_dir.rstrip("/")
         self.transport = transport or FileTransport(f"{self.out}/published")
         self.outputs = outputs
@@ -84,7 +100,11 @@ class EditFeedApp:
         self.count_window_ms = count_window_ms
         self.top_k = top_k
         self.chunk_rows = chunk_rows
-        self._seen = None  # (earliest ms, latest ms, last batch id) of batches processed
+        self.state = StateLog(f"{self.out}/state")
+        self.counts = WindowStore(f"{self.out}/panes/counts", "channel string, page string, username string", PANE_MS,
+                                  count_window_ms // PANE_MS)
+        self.hourly = WindowStore(f"{self.out}/panes/hourly", "channel string, page string", ANOMALY_SLIDE_MS,
+                                  DAY_PANES + 1 + latest_ms // ANOMALY_SLIDE_MS)
         # Read once, like a deployment's configuration: an edited list takes effect at the next start.
         self._subscription = None if channels is None else subscription(materialized(channels, "channels"))
 
@@ -97,18 +117,6 @@ class EditFeedApp:
     def quarantine_path(self) -> str:
         return f"{self.out}/quarantine"
 
-    @property
-    def panes_path(self) -> str:
-        return f"{self.out}/panes/counts"
-
-    @property
-    def anomaly_panes_path(self) -> str:
-        return f"{self.out}/panes/hourly"
-
-    @property
-    def progress_path(self) -> str:
-        return f"{self.out}/progress"
-
     @property
     def checkpoint_path(self) -> str:
         return f"{self.out}/_checkpoint"
@@ -119,11 +127,13 @@ class EditFeedApp:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` body."""
         spark = batch.sparkSession
-        o = self.outputs
-        batch = spread(batch)
+        o, state, seen = self.outputs, self.state.before(spark, batch_id), Observation()
+        batch = spread(batch).observe(seen, F.max(F.unix_millis("ts")).alias("newest"))
         src = batch if self._subscription is None else on_subscription(batch, self._subscription)
         tagged, edits, rejects = split_edits(src, self.ascii_only)
-        tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        tagged.persist(StorageLevel.MEMORY_AND_DISK).count()
+        previous, newest = state.get("newest"), seen.get["newest"]
+        newest = max((t for t in (previous, newest) if t is not None), default=None)
         try:
             if o.log:
                 self._write(edits.withColumn("timestamp", F.unix_millis("ts")), self.log_path, batch_id)
@@ -138,64 +148,38 @@ class EditFeedApp:
                                            P.whole_arrays(reverts, P.edit_object(), self.chunk_rows), batch_id)
                 finally:
                     reverts.unpersist()
-            if o.counts:
-                pane = F.floor(F.unix_millis("ts") / F.lit(PANE_MS))
-                panes = (edits.groupBy("channel", "page", "username", pane.alias("pane"))
-                         .agg(F.count(F.lit(1)).alias("n")))
-                write_hourly(panes, self.panes_path, F.floor(F.col("pane") / HOUR_PANES), batch_id)
-            if o.anomalies:
-                hourly = anomaly_panes(edits, ["channel", "page"])
-                write_hourly(hourly, self.anomaly_panes_path,
-                             F.floor((F.col("pane") - 1) / HOUR_ANOMALY_PANES), batch_id)
-            ms = F.unix_millis("ts")
-            progress = batch.agg(F.min(ms).alias("min_ms"), F.max(ms).alias("max_ms"),
-                                 F.count(F.lit(1)).alias("rows")).first()
-            spark.createDataFrame([(progress["min_ms"], progress["max_ms"], progress["rows"])],
-                                  "min_ms long, max_ms long, rows long").write.mode("overwrite").parquet(
-                f"{self.progress_path}/batch_id={batch_id}")
+            if newest is not None:
+                self.state.save(spark, batch_id, {"newest": newest} | self._windows(
+                    spark, edits, state, previous, newest, batch_id))
         finally:
             tagged.unpersist()
-        prev_lo, prev_hi = self._seen_before(spark, batch_id)
-        lo = _either(min, prev_lo, progress["min_ms"])
-        hi = _either(max, prev_hi, progress["max_ms"])
-        self._seen = (lo, hi, batch_id)
-        if (o.counts or o.anomalies) and hi is not None:
-            self._snapshots(spark, batch_id, _either(min, progress["min_ms"], prev_hi), hi)
-
-    def _seen_before(self, spark: SparkSession, batch_id: int):
-        """Earliest and latest times of the batches before ``batch_id``: kept in
-        memory while running, read from the progress table after a restart or
-        when a batch is replayed."""
-        if self._seen is not None and self._seen[2] == batch_id - 1:
-            return self._seen[0], self._seen[1]
-        try:
-            p = spark.read.parquet(self.progress_path).where(F.col("batch_id") < batch_id)
-        except AnalysisException as e:
-            if is_missing_path(e):
-                return None, None
-            raise
-        r = p.agg(F.min("min_ms").alias("lo"), F.max("max_ms").alias("hi")).first()
-        return r["lo"], r["hi"]
-
-    def _snapshots(self, spark: SparkSession, batch_id: int, since: int, hi: int) -> None:
-        """Publish the counts, and the statistics of every boundary after ``since``:
-        the batch's earliest row, or the end of what earlier batches have
-        published. A late row thus has the boundaries after it published again."""
+
+    def _windows(self, spark: SparkSession, edits: DataFrame, state: dict, previous: int | None, newest: int,
+                 batch_id: int) -> dict:
+        """Count the batch's edits into the stores and publish what follows from these."""
+        out = {}
         if self.outputs.counts:
-            self.publish_counts(spark, pane_end_after(hi, PANE_MS), batch_id)
+            pane = F.floor(F.unix_millis("ts") / F.lit(PANE_MS)).alias("pane")
+            panes = edits.groupBy("channel", "page", "username", pane).agg(F.count(F.lit(1)).alias("n"))
+            out["counts"] = self.counts.add(panes, state.get("counts"), batch_id, newest // PANE_MS)
+            self.publish_counts(spark, out["counts"], pane_end_after(newest, PANE_MS), batch_id)
         if self.outputs.anomalies:
-            e1, e2 = -(-since // ANOMALY_SLIDE_MS), hi // ANOMALY_SLIDE_MS
-            if e1 <= e2:
-                self.publish_anomalies(spark, e1, e2, batch_id)
-
-    def publish_counts(self, spark: SparkSession, as_of_ms: int, batch_id: int) -> None:
+            panes = anomaly_panes(edits, ["channel", "page"]).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                oldest = pane_of(newest) - self.hourly.keep_panes + DAY_PANES
+                changed = [r.pane for r in panes.select("pane").where(F.col("pane") > oldest).distinct().collect()]
+                out["hourly"] = self.hourly.add(panes, state.get("hourly"), batch_id, pane_of(newest))
+            finally:
+                panes.unpersist()
+            runs = changed_boundaries(changed, previous, newest)
+            if runs:
+                self.publish_anomalies(spark, out["hourly"], runs, batch_id)
+        return out
+
+    def publish_counts(self, spark: SparkSession, stored: dict, as_of_ms: int, batch_id: int) -> None:
         """Channel counts, top pages and top users over ``[T - W, T)`` from the panes."""
-        k_end = as_of_ms // PANE_MS
-        k_start = k_end - self.count_window_ms // PANE_MS
-        stored = read_hours(spark, self.panes_path, k_start // HOUR_PANES, (k_end - 1) // HOUR_PANES)
-        if stored is None:
-            stored = spark.createDataFrame([], "channel string, page string, username string, pane long, n long")
-        recent = (stored.where((F.col("pane") >= k_start) & (F.col("pane") < k_end))
+        last = as_of_ms // PANE_MS - 1
+        recent = (self.counts.read(spark, stored, last + 1 - self.count_window_ms // PANE_MS, last)
                   .select("channel", "page", "username", "n").persist(StorageLevel.MEMORY_AND_DISK))
 
         def summed(keys):
@@ -211,20 +195,19 @@ class EditFeedApp:
         finally:
             recent.unpersist()
 
-    def publish_anomalies(self, spark: SparkSession, e1: int, e2: int, batch_id: int) -> None:
-        """Statistics at every boundary ``e * 10 min`` for ``e`` in ``[e1, e2]``."""
-        reach = 24 * HOUR_ANOMALY_PANES
-        panes = read_hours(spark, self.anomaly_panes_path, (e1 - reach) // HOUR_ANOMALY_PANES,
-                           (e2 - 1) // HOUR_ANOMALY_PANES)
-        if panes is None:
-            panes = spark.createDataFrame([], "channel string, page string, pane long, n long")
-        panes = panes.select("channel", "page", "pane", "n")
-        stats = anomalies_from_panes(panes, ["channel", "page"], e1, e2).persist(StorageLevel.MEMORY_AND_DISK)
+    def publish_anomalies(self, spark: SparkSession, stored: dict, runs: list[tuple[int, int]],
+                          batch_id: int) -> None:
+        """Statistics at every boundary ``e * 10 min`` for ``e`` in one of the ``runs``."""
+        first, last = runs[0][0], runs[-1][1]
+        panes = self.hourly.read(spark, stored, first - DAY_PANES, last).where(_within(F.col("pane"), runs, DAY_PANES))
+        number = F.unix_millis("as_of") / ANOMALY_SLIDE_MS
+        stats = (anomalies_from_panes(panes.select("channel", "page", "pane", "n"), ["channel", "page"], first, last)
+                 .where(_within(number, runs)).persist(StorageLevel.MEMORY_AND_DISK))
         try:
             obj = F.struct("channel", "page", "mean", "standard_deviation",
                            F.unix_millis("as_of").alias("timestamp"), "count")
             chunks = P.chunked_arrays(stats, ["as_of"], obj, self.chunk_rows)
-            instants = spark.range(e1, e2 + 1).select(
+            instants = spark.range(first, last + 1).where(_within(F.col("id"), runs)).select(
                 F.timestamp_millis(F.col("id") * F.lit(ANOMALY_SLIDE_MS)).alias("as_of"))
             quiet = (instants.join(stats.select("as_of").distinct(), "as_of", "left_anti")
                      .select("as_of", F.lit(0).alias("chunk"), F.lit("[]").alias("payload")))

@@ -65,6 +65,10 @@ CASES = [
     (E.top_users_payload, ES.TOP_USERS_PAYLOAD_SQL),
     (A.sliding_member_counts, AS.SLIDING_MEMBER_COUNTS_SQL),
     (A.sliding_leaderboard, AS.SLIDING_LEADERBOARD_SQL),
+    (E.channel_daily_report, ES.CHANNEL_DAILY_REPORT_SQL),
+    (E.vandalism_repair_times, ES.VANDALISM_REPAIR_TIMES_SQL),
+    (A.activity_gaps, AS.ACTIVITY_GAPS_SQL),
+    (A.repository_activity, AS.REPOSITORY_ACTIVITY_SQL),
 ]
 
 
