@@ -12,6 +12,7 @@ from feedpulse.sources import read_roster_pages
 from feedpulse.streaming import published as PUB
 from feedpulse.streaming.activity_app import read_activity, run_activity_app, run_activity_ingest
 from feedpulse.streaming.activity_windows import run_activity_window_store
+from feedpulse.streaming.burst_alerts import run_burst_alerts
 from feedpulse.streaming.edit_app import (ROUTE_ANOMALIES, ROUTE_CHANNEL_COUNTS, ROUTE_TOP_PAGES,
                                           ROUTE_VANDALISM, Outputs, run_edit_feed)
 from feedpulse.streaming.page_windows import run_page_window_store
@@ -84,6 +85,11 @@ def activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return app.leaderboard(spark)
 
 
+def edit_burst_alerts_job(spark: SparkSession, tables_dir: str, deviations: float = 2) -> DataFrame:
+    """Streams the feed and keeps one alert per unbroken burst of a page; returns the alerts."""
+    return run_burst_alerts(spark, _feed(tables_dir), scratch_path(spark, "burst-alerts"), deviations).table(spark)
+
+
 def edit_window_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the feed into a store of page edit counts that forgets what no 24-hour
     window needs; returns the store's content."""
@@ -108,4 +114,4 @@ def roster_refresh_job(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 __all__ = ["edit_stream_job", "edit_log_archive", "edit_reject_quarantine", "vandalism_stream",
            "anomalies_stream", "top_lists_stream", "activity_ingest_job", "activity_stream_job",
-           "edit_window_store_job", "activity_window_store_job", "roster_refresh_job"]
+           "edit_burst_alerts_job", "edit_window_store_job", "activity_window_store_job", "roster_refresh_job"]

@@ -80,3 +80,14 @@ WITH t AS (SELECT (max(epoch_ms(ts)) // 10000 + 1) * 10000 AS e_ms FROM polls),
 p AS (SELECT epoch_ms(ts) // 10000 * 10000 AS pane_ms, username FROM ({NEW_ACTIVITY_SQL}))
 SELECT make_timestamptz(pane_ms * 1000) AS pane_start, username, count(*) AS count
 FROM p, t WHERE pane_ms >= e_ms - 86400000 GROUP BY ALL"""
+
+# Runs of successive 10-minute boundaries at which a page exceeds its mean by 2 deviations.
+EDIT_BURST_ALERTS_JOB_SQL = f"""
+WITH b AS (SELECT epoch_ms(as_of) // 600000 AS e, channel, page, count, (count - mean) / standard_deviation AS deviations
+           FROM ({ANOMALIES_STREAM_SQL}) WHERE count > mean + 2 * standard_deviation),
+r AS (SELECT *, e - row_number() OVER (PARTITION BY channel, page ORDER BY e) AS run FROM b)
+SELECT channel, page, make_timestamptz(min(e) * 600000000) AS first_boundary,
+       make_timestamptz(max(e) * 600000000) AS last_boundary, count(*) AS boundaries, max(count) AS peak_count,
+       max(deviations) AS peak_deviations,
+       max(e) = (SELECT max(epoch_ms(ts)) // 600000 FROM raw_messages) AS is_open
+FROM r GROUP BY channel, page, run"""

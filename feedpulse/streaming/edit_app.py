@@ -25,28 +25,25 @@ from __future__ import annotations
 
 import argparse
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timecols import DAY_MS, MINUTE_MS, SECOND_MS, pane_end_after
+from feedpulse.functions.timecols import MINUTE_MS, SECOND_MS, pane_end_after
 from feedpulse.operators import counts as C
 from feedpulse.operators import payloads as P
 from feedpulse.operators.edits import on_subscription, split_edits, subscription, vandalism_reverts
-from feedpulse.operators.sliding import ANOMALY_SLIDE_MS, anomalies_from_panes, anomaly_panes
+from feedpulse.operators.sliding import ANOMALY_SLIDE_MS, anomaly_panes
 from feedpulse.session import materialized
 from feedpulse.sources import read_channels, read_edit_feed
 from feedpulse.sources.feed import spread
-from feedpulse.streaming.page_windows import DAY_PANES, pane_of
+from feedpulse.streaming.page_windows import (DAY_PANES, LATEST_MS, changed_boundaries, hourly_store, pane_of,
+                                              statistics_at, within)
 from feedpulse.streaming.transport import FileTransport, HttpTransport
 from feedpulse.streaming.window_store import StateLog, WindowStore
 
 PANE_MS = 10 * SECOND_MS
-#: Rows that land later than this change no published statistics any more.
-LATEST_MS = 35 * DAY_MS
 
 # Routes of the dashboard receivers, one per payload kind.
 ROUTE_LOG = "api/add_log"
@@ -66,26 +63,6 @@ class Outputs:
     anomalies: bool = True
 
 
-def changed_boundaries(panes: list[int], previous: int | None, newest: int) -> list[tuple[int, int]]:
-    """First and last of each run of boundaries (numbers times 10 minutes) whose statistics
-    a batch gives or changes: those within 24 hours after its edits, which lie in
-    ``panes``, and those passed since the ``previous`` latest time."""
-    last = newest // ANOMALY_SLIDE_MS
-    starts = list(panes) + ([] if previous is None else [previous // ANOMALY_SLIDE_MS + 1])
-    runs = []
-    for start in sorted(starts):
-        end = min(start + DAY_PANES - 1, last)
-        if runs and start <= runs[-1][1] + 1:
-            runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
-        elif start <= end:
-            runs.append((start, end))
-    return runs
-
-
-def _within(number: Column, runs: list[tuple[int, int]], before: int = 0) -> Column:
-    return reduce(or_, (number.between(first - before, last) for first, last in runs))
-
-
 class EditFeedApp:
     """State and outputs of one edit-feed deployment below ``out_dir``."""
 
@@ -103,8 +80,7 @@ class EditFeedApp:
         self.state = StateLog(f"{self.out}/state")
         self.counts = WindowStore(f"{self.out}/panes/counts", "channel string, page string, username string", PANE_MS,
                                   count_window_ms // PANE_MS)
-        self.hourly = WindowStore(f"{self.out}/panes/hourly", "channel string, page string", ANOMALY_SLIDE_MS,
-                                  DAY_PANES + 1 + latest_ms // ANOMALY_SLIDE_MS)
+        self.hourly = hourly_store(f"{self.out}/panes/hourly", latest_ms)
         # Read once, like a deployment's configuration: an edited list takes effect at the next start.
         self._subscription = None if channels is None else subscription(materialized(channels, "channels"))
 
@@ -198,16 +174,12 @@ class EditFeedApp:
     def publish_anomalies(self, spark: SparkSession, stored: dict, runs: list[tuple[int, int]],
                           batch_id: int) -> None:
         """Statistics at every boundary ``e * 10 min`` for ``e`` in one of the ``runs``."""
-        first, last = runs[0][0], runs[-1][1]
-        panes = self.hourly.read(spark, stored, first - DAY_PANES, last).where(_within(F.col("pane"), runs, DAY_PANES))
-        number = F.unix_millis("as_of") / ANOMALY_SLIDE_MS
-        stats = (anomalies_from_panes(panes.select("channel", "page", "pane", "n"), ["channel", "page"], first, last)
-                 .where(_within(number, runs)).persist(StorageLevel.MEMORY_AND_DISK))
+        stats = statistics_at(spark, self.hourly, stored, runs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             obj = F.struct("channel", "page", "mean", "standard_deviation",
                            F.unix_millis("as_of").alias("timestamp"), "count")
             chunks = P.chunked_arrays(stats, ["as_of"], obj, self.chunk_rows)
-            instants = spark.range(first, last + 1).where(_within(F.col("id"), runs)).select(
+            instants = spark.range(runs[0][0], runs[-1][1] + 1).where(within(F.col("id"), runs)).select(
                 F.timestamp_millis(F.col("id") * F.lit(ANOMALY_SLIDE_MS)).alias("as_of"))
             quiet = (instants.join(stats.select("as_of").distinct(), "as_of", "left_anti")
                      .select("as_of", F.lit(0).alias("chunk"), F.lit("[]").alias("payload")))

@@ -9,10 +9,12 @@ import pytest
 from feedpulse.operators import activity as A
 from feedpulse.operators.repairs import vandalism_repair_times
 from feedpulse.schemas import POLLS, RAW_MESSAGES
-from feedpulse.streaming.activity_windows import run_activity_window_store
-from feedpulse.streaming.edit_app import EditFeedApp, Outputs, changed_boundaries
-from feedpulse.streaming.page_windows import PageWindowStore
 from feedpulse.streaming import published as PUB
+from feedpulse.streaming.activity_windows import run_activity_window_store
+from feedpulse.streaming.burst_alerts import run_burst_alerts
+from feedpulse.streaming.edit_app import EditFeedApp, Outputs
+from feedpulse.streaming.page_windows import PageWindowStore, changed_boundaries
+from tests.conftest import tables
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -115,3 +117,16 @@ def test_undone_edits_by_hand(spark):
         got = sorted((r.diff, r.undone_diff, r.seconds) for r in vandalism_repair_times(df, block_ms).collect())
         assert got == [("r1", None, None), ("r2", "d1", 60.0), ("r2", "d1", 60.0), ("r3", "d1", 199 * 60.0),
                        ("r4", "d3", 198 * 60.0), ("r5", None, None)]
+
+
+def test_burst_alerts_in_batches_equal_one_batch(spark, scratch):
+    """Each of four files, read by jobs started anew, has rows of the whole time span."""
+    raw = spark.read.parquet(tables("sf0.01/raw_messages.parquet"))
+    found = []
+    for parts in (1, 4):
+        for part in range(parts):
+            some = raw.where(f"pmod(hash(message, ts), {parts}) = {part}")
+            some.coalesce(1).write.mode("append").parquet(f"{scratch}/feed-{parts}")
+            alerts = run_burst_alerts(spark, f"{scratch}/feed-{parts}", f"{scratch}/out-{parts}")
+        found.append(sorted(tuple(r) for r in alerts.table(spark).collect()))
+    assert found[0] and found[0] == found[1]
