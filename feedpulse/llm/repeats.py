@@ -55,35 +55,30 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
         for batch in slices(batches):
             found = [pieces_of(text.split(), window) for text in utf8(batch.column(1))]
             rows = np.repeat(np.arange(batch.num_rows), [len(f[0]) for f in found])
-            anchor, piece, first, end = (np.concatenate([f[i] for f in found]) for i in range(4))
+            anchor, piece = (np.concatenate([f[i] for f in found]) for i in range(2))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(piece), batch.column(0).take(pa.array(rows)),
-                 pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))],
-                [*KEY, "id", "first", "end"])
+                [pa.array(anchor), pa.array(piece), batch.column(0).take(pa.array(rows))], [*KEY, "id"])
 
-    return docs.mapInArrow(work, f"anchor long, piece long, id {type_of(docs, 'id')}, first int, end int")
+    return docs.mapInArrow(work, f"anchor long, piece long, id {type_of(docs, 'id')}")
 
 
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` pieces with their words, cut from the documents that ``source`` names."""
-    lists = wanted.groupBy(F.col("source.id").alias("id")).agg(F.collect_list(F.struct(
-        *KEY, "source.first", "source.end", "again", "variants")).alias("pieces"))
+def _texts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+    """``wanted`` pieces with their words, cut from the document that each names by ``id``."""
+    lists = wanted.groupBy("id").agg(F.collect_list(F.struct(*KEY, "again", "variants")).alias("pieces"))
     sources = docs.join(lists, "id").select("id", "text", "pieces")
 
     def work(batches):
         for batch in slices(batches):
             for row, (text, found) in enumerate(zip(utf8(batch.column(1)), batch.column(2))):
                 words, found = text.split(), pa.RecordBatch.from_struct_array(found.values)
-                first, end = (found.column(i).to_numpy() for i in (2, 3))
-                inside = end <= len(words)
-                if inside.any():  # a row that repeats the id may have another text
-                    hashes = PhraseHashes(word_hashes(words)).hashed(first[inside], end[inside])
-                    inside[inside] = hashes == found.column(1).to_numpy()[inside]
-                found = found.filter(pa.array(inside))
-                cut = [b" ".join(words[a:b]) for a, b in zip(first[inside], end[inside])]
+                _, pieces, first, end = pieces_of(words, window)
+                places = dict(zip(pieces.tolist(), zip(first.tolist(), end.tolist())))
+                at = [places.get(piece) for piece in found.column(1).to_pylist()]
+                found = found.filter(pa.array([a is not None for a in at]))  # a row with the same id has the others
+                cut = [b" ".join(words[a[0] : a[1]]) for a in at if a]
                 yield pa.RecordBatch.from_arrays(
                     [found.column(0), found.column(1), batch.column(0).take(pa.array([row] * len(cut), pa.int32())),
-                     found.column(4), found.column(5), pa.array(cut, pa.binary())],
+                     found.column(2), found.column(3), pa.array(cut, pa.binary())],
                     [*KEY, "id", "again", "variants", "words"])
 
     return sources.mapInArrow(work, f"anchor long, piece long, id {type_of(docs, 'id')}, again boolean, "
@@ -111,15 +106,13 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def recurring_phrases(docs: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
-    """Per recurring piece its ``words`` and ``phrases``: stretches ``first`` to
-    ``end`` all of whose windows are in documents up to ``since``, so that later
-    documents repeat them."""
-    known = pieces.groupBy(*KEY).agg(F.min(F.struct("id", "first", "end")).alias("source"), F.max("id").alias("last"))
-    shared = (known.groupBy("anchor").agg(F.min("source.id").alias("earliest"), F.max("last").alias("latest"),
-                                          (F.count(F.lit(1)) > 1).alias("variants"))
-              .where("earliest < latest").select("anchor", "variants"))
-    wanted = known.join(shared, "anchor").withColumn("again", F.col("source.id") < F.col("last"))
-    texts = materialized(_texts(docs, wanted), "recurring-pieces")
+    """The ``words`` of recurring ``pieces`` and what later documents repeat of them: all of
+    a piece for those after the document ``since``, and by ``parts`` windows that earlier
+    documents have too. Only pieces whose anchor several documents have need be given."""
+    known = pieces.groupBy(*KEY).agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    variants = known.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("variants"))
+    wanted = known.join(variants, "anchor").withColumn("again", F.col("id") < F.col("last"))
+    texts = materialized(_texts(docs, wanted, window), "recurring-pieces")
 
     windows = _windows(texts, window)
     earliest = windows.groupBy("anchor", "words").agg(F.min("id").alias("since"), F.max("id").alias("last"))
@@ -178,6 +171,8 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     pieces = materialized(_pieces(slim.where("id is not null"), window), "pieces")
     buckets = 1 + pieces.count() // BUCKET_PIECES
     home = F.pmod(F.xxhash64(F.coalesce(F.col("id").cast("string"), F.col("text"))), F.lit(buckets)).alias("bucket")
+    anchors = pieces.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    pieces = materialized(pieces.join(anchors.where("first < last"), "anchor", "left_semi"), "shared-pieces")
     needed = (pieces.select(*KEY, F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(buckets)).alias("bucket"))
               .distinct().join(recurring_phrases(slim, pieces, window), KEY).select("bucket", "words", "since", "parts"))
 
