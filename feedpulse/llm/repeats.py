@@ -9,7 +9,8 @@
    compiles them into one Aho-Corasick automaton and streams its documents through it.
 
 Sizes of pieces, automata and buckets are bounded whatever the number of documents,
-and a passage shared by very many documents reaches each bucket once.
+and a passage shared by very many documents reaches each bucket once. Aggregates are
+written before they are joined, so that Spark can split the rows of a frequent anchor.
 """
 
 from __future__ import annotations
@@ -111,12 +112,13 @@ def recurring_phrases(docs: DataFrame, pieces: DataFrame, window: int) -> DataFr
     documents have too. Only pieces whose anchor several documents have need be given."""
     known = pieces.groupBy(*KEY).agg(F.min("id").alias("id"), F.max("id").alias("last"))
     variants = known.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("variants"))
-    wanted = known.join(variants, "anchor").withColumn("again", F.col("id") < F.col("last"))
+    wanted = known.join(materialized(variants, "variants"), "anchor").withColumn("again", F.col("id") < F.col("last"))
     texts = materialized(_texts(docs, wanted, window), "recurring-pieces")
 
     windows = _windows(texts, window)
     earliest = windows.groupBy("anchor", "words").agg(F.min("id").alias("since"), F.max("id").alias("last"))
-    parts = (windows.join(earliest.where("since < last"), ["anchor", "words"]).where("since < id").groupBy(*KEY)
+    earliest = materialized(earliest.where("since < last").drop("last"), "recurring-windows")
+    parts = (windows.join(earliest, ["anchor", "words"]).where("since < id").groupBy(*KEY)
              .agg(F.collect_list(F.struct("first", (F.col("first") + window).alias("end"), "since")).alias("parts")))
     return (texts.join(parts, KEY, "left").where(F.col("again") | F.col("parts").isNotNull())
             .select(*KEY, "words", F.when(F.col("again"), F.col("id")).alias("since"), "parts"))
@@ -172,7 +174,8 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     buckets = 1 + pieces.count() // BUCKET_PIECES
     home = F.pmod(F.xxhash64(F.coalesce(F.col("id").cast("string"), F.col("text"))), F.lit(buckets)).alias("bucket")
     anchors = pieces.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    pieces = materialized(pieces.join(anchors.where("first < last"), "anchor", "left_semi"), "shared-pieces")
+    anchors = materialized(anchors.where("first < last").select("anchor"), "shared-anchors")
+    pieces = materialized(pieces.join(anchors, "anchor", "left_semi"), "shared-pieces")
     needed = (pieces.select(*KEY, F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(buckets)).alias("bucket"))
               .distinct().join(recurring_phrases(slim, pieces, window), KEY).select("bucket", "words", "since", "parts"))
 
