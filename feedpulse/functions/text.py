@@ -13,6 +13,9 @@ EDIT_PATTERN = r"^14\[\[07(.*?)14\]\]4 (\S*)10 02(\S+) 5\* 03(.*?) 5\* \([+-]?\d
 # The same with the size as a group of its own, the fifth.
 SIZED_EDIT_PATTERN = EDIT_PATTERN.replace(r"\([+-]?\d+\)", r"\(([+-]?\d+)\)")
 
+# A log action after filtering: type, action, username and details.
+LOG_PATTERN = r"^14\[\[07Special:Log/([^ ]+?)14\]\]4 ([^ ]*)10 02 5\* 03(.*?) 5\* +10(.*)$"
+
 # Characters deleted before matching: everything outside U+0020..U+007F, or,
 # when non-ASCII text is kept, only the control characters.
 ASCII_ONLY_DELETE = r"[^\x20-\x7F]"
@@ -43,6 +46,12 @@ def detailed_edit_fields(message, ascii_only: bool = True) -> Column:
     return _matched_groups(message, ascii_only, SIZED_EDIT_PATTERN, [1, 3, 4, 6, 2, 5])
 
 
+def log_fields(message) -> Column:
+    """Array ``["", log type, action, username, details]`` of a log action, non-ASCII
+    letters kept; of any other line an array of another size."""
+    return _matched_groups(message, False, LOG_PATTERN, [1, 2, 3, 4])
+
+
 def _matched_groups(message, ascii_only: bool, pattern: str, groups: list[int]) -> Column:
     cleaned = filter_characters(message, ascii_only)
     template = _SEP + _SEP.join(f"${g}" for g in groups)

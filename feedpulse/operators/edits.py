@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.text import (ascii_lower, detailed_edit_fields, edit_fields, is_edit,
-                                      is_english_channel, is_vandalism_revert_comment)
+                                      is_english_channel, is_vandalism_revert_comment, log_fields)
 from feedpulse.operators.joins import sized_broadcast
 
 _FIELDS = "_fields"
@@ -106,6 +106,24 @@ def is_vandalism_revert() -> Column:
     return is_english_channel("channel") & is_vandalism_revert_comment("comment")
 
 
+def moderation_log(rejected: DataFrame) -> DataFrame:
+    """Blocks, deletions, uploads and other log actions among rejected feed lines:
+    ``(channel, log_type, action, username, target, details, ts)``.
+
+    ``target`` is the page or user that the details link to, or else name after
+    ``blocked``; null if they do neither.
+    """
+    f, details = F.col(_FIELDS), F.col("details")
+    linked, blocked = r"(?s)^.*?\[\[02(.*?)10\]\]", r"(?s)^blocked (.*) \("
+    target = (F.when(details.rlike(linked), F.regexp_extract(details, linked, 1))
+              .when(details.rlike(blocked), F.regexp_extract(details, blocked, 1)))
+    return (rejected.select("channel", "ts", F.explode(F.array(log_fields("message"))).alias(_FIELDS))
+            .where(F.size(f) == 5)
+            .select(F.expr("substring(channel, 2)").alias("channel"), f[1].alias("log_type"), f[2].alias("action"),
+                    f[3].alias("username"), f[4].alias("details"), "ts")
+            .select("channel", "log_type", "action", "username", target.alias("target"), "details", "ts"))
+
+
 # Shapes of rejected lines, tested in this order on the filtered line: only
 # white space; a log action (its diff link is empty); the start of an edit
 # line that does not complete (cut short or missing its size).

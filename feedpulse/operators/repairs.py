@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.functions.text import filter_characters
 from feedpulse.functions.timecols import HOUR_MS
 from feedpulse.operators.edits import english_edits, is_vandalism_revert
+from feedpulse.session import materialized
 
 PAGE = ["channel", "page"]
 
@@ -66,3 +68,26 @@ def vandalism_repair_times(edits: DataFrame, block_ms: int = HOUR_MS) -> DataFra
     return found.select(*PAGE, "username", "diff", "ts", F.col("undone.username").alias("undone_username"),
                         F.col("undone.diff").alias("undone_diff"), F.col("undone.ts").alias("undone_ts"),
                         seconds.alias("seconds"))
+
+
+def vandal_patrol(edits: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per account whose edits were undone as vandalism: how many ``reverts`` in how
+    many ``channels``, the ``first_revert`` and ``last_revert``, when the account was first
+    blocked after the first of them (``blocked_at``), and its ``edits_after`` the last.
+
+    ``log`` holds moderation log rows. The list is written before it is joined with all
+    edits, so that Spark can split the rows of very active accounts.
+    """
+    undone = vandalism_repair_times(edits).where("undone_username != ''")
+    accounts = materialized(undone.groupBy(F.col("undone_username").alias("username")).agg(
+        F.count(F.lit(1)).alias("reverts"), F.count_distinct("channel").alias("channels"),
+        F.min("ts").alias("first_revert"), F.max("ts").alias("last_revert")), "undone-accounts")
+    blocks = log.where("log_type = 'block' and action = 'block'").select(
+        filter_characters("target").alias("target"), F.col("ts").alias("blocked"))
+    blocked = (accounts.join(blocks, F.concat(F.lit("User:"), "username") == F.col("target"))
+               .where("blocked >= first_revert").groupBy("username").agg(F.min("blocked").alias("blocked_at")))
+    after = (edits.select("username", "ts").join(accounts.select("username", "last_revert"), "username")
+             .where("ts > last_revert").groupBy("username").agg(F.count(F.lit(1)).alias("edits_after")))
+    return accounts.join(blocked, "username", "left").join(after, "username", "left").select(
+        "username", "reverts", "channels", "first_revert", "last_revert", "blocked_at",
+        F.coalesce("edits_after", F.lit(0).cast("long")).alias("edits_after"))

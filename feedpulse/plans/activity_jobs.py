@@ -14,7 +14,6 @@ from feedpulse.functions.timecols import DEFAULT_AS_OF_MS, to_ms
 from feedpulse.operators import activity as A
 from feedpulse.operators import roster as R
 from feedpulse.operators import sliding as W
-from feedpulse.operators.counts import top_per_group
 from feedpulse.plans import loaders as L
 from feedpulse.session import scratch_path
 
@@ -112,9 +111,8 @@ def sliding_leaderboard(spark: SparkSession, tables_dir: str,
     """The top-20 leaderboard at every 10-second slide of a range."""
     start = to_ms(start)
     end = to_ms(end)
-    counts = sliding_member_counts(spark, tables_dir, start, end)
-    return top_per_group(counts, ["window_end"], "username", 20).select(
-        "window_end", "rank", "username", "count")
+    activity = A.new_activity(L.polls(spark, tables_dir, distinct=False))
+    return W.sliding_top(activity, [], "username", start, end, W.SLIDING_ACTIVITY_WINDOW_MS)
 
 
 def leaderboard_report(spark: SparkSession, tables_dir: str, as_of: int | str = DEFAULT_AS_OF_MS,

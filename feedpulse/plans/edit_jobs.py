@@ -18,11 +18,12 @@ from feedpulse.operators import repairs
 from feedpulse.operators import series as S
 from feedpulse.operators import sliding as W
 from feedpulse.plans import loaders as L
+from feedpulse.session import scratch_path
 
 
 def read_edit_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed feed lines with their fixed schema."""
-    return L.raw_messages(spark, tables_dir)
+    return L.feed(spark, tables_dir)
 
 
 def read_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def rejected_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscribed_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines from channels on the subscription list."""
-    return E.subscribed_edits(L.raw_messages(spark, tables_dir), L.channels(spark, tables_dir))
+    return E.subscribed_edits(L.feed(spark, tables_dir), L.channels(spark, tables_dir))
 
 
 def english_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,3 +265,13 @@ def channel_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vandalism_repair_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vandalism revert with the edit it undid and how long that stood."""
     return repairs.vandalism_repair_times(L.edits(spark, tables_dir))
+
+
+def vandal_patrol_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Writes the patrol list of accounts whose edits were undone as vandalism, replacing
+    the table; returns the written table."""
+    raw = L.raw_messages(spark, tables_dir)
+    path = out_path or scratch_path(spark, "vandal-patrol")
+    listed = repairs.vandal_patrol(E.parse_edits(raw), E.moderation_log(E.rejected_edits(raw)))
+    listed.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -269,3 +269,27 @@ SELECT r.channel, r.page, r.username, r.diff, r.ts, c.username AS undone_usernam
        c.ts AS undone_ts, (epoch_us(r.ts) - epoch_us(c.ts)) / 1e6 AS seconds
 FROM r LEFT JOIN c ON c.channel = r.channel AND c.page = r.page AND c.ts < r.ts AND c.username <> r.username
 QUALIFY row_number() OVER (PARTITION BY r.n ORDER BY c.ts DESC NULLS LAST, c.username, c.diff) = 1"""
+
+_LOG_PATTERN = r"'^14\[\[07Special:Log/([^ ]+?)14\]\]4 ([^ ]*)10 02 5\* 03(.*?) 5\* +10(.*)$'"
+
+MODERATION_LOG_SQL = rf"""
+SELECT channel, log_type, action, username,
+       CASE WHEN regexp_matches(details, '\[\[02.*?10\]\]', 's') THEN regexp_extract(details, '\[\[02(.*?)10\]\]', 1, 's')
+            WHEN regexp_matches(details, '^blocked .* \(', 's') THEN regexp_extract(details, '^blocked (.*) \(', 1, 's')
+       END AS target, details, ts
+FROM (SELECT substring(channel, 2) AS channel, regexp_extract(m, {_LOG_PATTERN}, 1, 's') AS log_type,
+             regexp_extract(m, {_LOG_PATTERN}, 2, 's') AS action, regexp_extract(m, {_LOG_PATTERN}, 3, 's') AS username,
+             regexp_extract(m, {_LOG_PATTERN}, 4, 's') AS details, ts
+      FROM (SELECT channel, ts, regexp_replace(message, '[\x00-\x1F\x7F]', '', 'g') AS m FROM ({REJECTED_EDITS_SQL}))
+      WHERE regexp_matches(m, {_LOG_PATTERN}, 's'))"""
+
+VANDAL_PATROL_JOB_SQL = f"""
+WITH a AS (SELECT undone_username AS username, count(*) AS reverts, count(DISTINCT channel) AS channels,
+                  min(ts) AS first_revert, max(ts) AS last_revert
+           FROM ({VANDALISM_REPAIR_TIMES_SQL}) WHERE undone_username <> '' GROUP BY ALL)
+SELECT a.*,
+       (SELECT min(ts) FROM ({MODERATION_LOG_SQL}) l
+        WHERE log_type = 'block' AND action = 'block' AND l.ts >= a.first_revert
+          AND regexp_replace(target, '[^\\x20-\\x7F]', '', 'g') = 'User:' || a.username) AS blocked_at,
+       (SELECT count(*) FROM ({PARSE_EDITS_SQL}) e WHERE e.username = a.username AND e.ts > a.last_revert) AS edits_after
+FROM a"""

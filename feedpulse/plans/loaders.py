@@ -10,8 +10,14 @@ from feedpulse.sources import read_activity_polls, read_channels, read_edit_feed
 from feedpulse.sources.feed import spread
 
 
+def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines as the scan deals them out."""
+    return read_edit_feed(spark, table_path(tables_dir, "raw_messages"))
+
+
 def raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_edit_feed(spark, table_path(tables_dir, "raw_messages")))
+    """Feed lines to be parsed, on all cores even if they come from one large file."""
+    return spread(feed(spark, tables_dir))
 
 
 def edits(spark: SparkSession, tables_dir: str, ascii_only: bool = True) -> DataFrame:

@@ -15,6 +15,7 @@ from feedpulse.streaming.activity_windows import run_activity_window_store
 from feedpulse.streaming.burst_alerts import run_burst_alerts
 from feedpulse.streaming.edit_app import (ROUTE_ANOMALIES, ROUTE_CHANNEL_COUNTS, ROUTE_TOP_PAGES,
                                           ROUTE_VANDALISM, Outputs, run_edit_feed)
+from feedpulse.streaming.moderation_log import read_moderation_log, run_moderation_log
 from feedpulse.streaming.page_windows import run_page_window_store
 
 
@@ -103,6 +104,14 @@ def activity_window_store_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return run_activity_window_store(spark, table_path(tables_dir, "polls"), out).table(spark)
 
 
+def moderation_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the feed's blocks, deletions, uploads and other log actions into a table;
+    returns the table."""
+    out = scratch_path(spark, "moderation-log")
+    run_moderation_log(spark, _feed(tables_dir), out)
+    return read_moderation_log(spark, out)
+
+
 def roster_refresh_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Writes each org's roster from its latest fetch, replacing the table;
     returns the written table."""
@@ -114,4 +123,5 @@ def roster_refresh_job(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 __all__ = ["edit_stream_job", "edit_log_archive", "edit_reject_quarantine", "vandalism_stream",
            "anomalies_stream", "top_lists_stream", "activity_ingest_job", "activity_stream_job",
-           "edit_burst_alerts_job", "edit_window_store_job", "activity_window_store_job", "roster_refresh_job"]
+           "edit_burst_alerts_job", "edit_window_store_job", "activity_window_store_job",
+           "moderation_log_job", "roster_refresh_job"]

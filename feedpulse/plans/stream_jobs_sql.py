@@ -2,13 +2,15 @@
 table-writing jobs: what they leave behind once all landed rows are read."""
 
 from feedpulse.plans.activity_jobs_sql import MEMBER_ROSTER_SQL, NEW_ACTIVITY_SQL, MEMBER_ACTIVITY_SQL
-from feedpulse.plans.edit_jobs_sql import (PARSE_EDITS_SQL, READ_CHANNELS_SQL, REJECTED_EDITS_SQL,
+from feedpulse.plans.edit_jobs_sql import (MODERATION_LOG_SQL, PARSE_EDITS_SQL, READ_CHANNELS_SQL, REJECTED_EDITS_SQL,
                                            VANDALISM_REVERTS_SQL, _DEV, _MEAN)
 
 EDIT_LOG_ARCHIVE_SQL = f"SELECT *, epoch_ms(ts) AS timestamp FROM ({PARSE_EDITS_SQL})"
 
 EDIT_REJECT_QUARANTINE_SQL = REJECTED_EDITS_SQL
 
+MODERATION_LOG_JOB_SQL = MODERATION_LOG_SQL
+
 VANDALISM_STREAM_SQL = f"SELECT *, epoch_ms(ts) AS timestamp FROM ({VANDALISM_REVERTS_SQL})"
 
 ACTIVITY_INGEST_JOB_SQL = NEW_ACTIVITY_SQL

@@ -67,6 +67,7 @@ CASES = [
     (A.sliding_leaderboard, AS.SLIDING_LEADERBOARD_SQL),
     (E.channel_daily_report, ES.CHANNEL_DAILY_REPORT_SQL),
     (E.vandalism_repair_times, ES.VANDALISM_REPAIR_TIMES_SQL),
+    (E.vandal_patrol_job, ES.VANDAL_PATROL_JOB_SQL),
     (A.activity_gaps, AS.ACTIVITY_GAPS_SQL),
     (A.repository_activity, AS.REPOSITORY_ACTIVITY_SQL),
 ]

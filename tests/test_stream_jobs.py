@@ -18,6 +18,7 @@ CASES = [
     (S.top_lists_stream, SS.TOP_LISTS_STREAM_SQL),
     (S.anomalies_stream, SS.ANOMALIES_STREAM_SQL),
     (S.activity_stream_job, SS.ACTIVITY_STREAM_JOB_SQL),
+    (S.moderation_log_job, SS.MODERATION_LOG_JOB_SQL),
     (S.edit_burst_alerts_job, SS.EDIT_BURST_ALERTS_JOB_SQL),
     (S.edit_window_store_job, SS.EDIT_WINDOW_STORE_JOB_SQL),
     (S.activity_window_store_job, SS.ACTIVITY_WINDOW_STORE_JOB_SQL),
