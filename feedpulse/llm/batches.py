@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 SLICE_ROWS = 2_000
 
@@ -30,4 +31,14 @@ def strings(column: pa.Array) -> list[str]:
 
 def type_of(df: DataFrame, column: str) -> str:
     """The column's type as it is written in a schema string."""
-    return df.schema[column].dataType.simpleString()
+    return _written(df.schema[column].dataType)
+
+
+def _written(kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return "struct<" + ", ".join(f"`{f.name}`: {_written(f.dataType)}" for f in kind.fields) + ">"
+    if isinstance(kind, ArrayType):
+        return f"array<{_written(kind.elementType)}>"
+    if isinstance(kind, MapType):
+        return f"map<{_written(kind.keyType)}, {_written(kind.valueType)}>"
+    return kind.simpleString()

@@ -144,4 +144,4 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The rows of ``docs`` without those whose text a smaller id has too. Rows
     without an id stay, as do rows that repeat the id of one that stays."""
     extra = exact_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
-    return docs.join(extra, id_col, "left_anti").select(*docs.columns)
+    return docs.join(extra, id_col, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

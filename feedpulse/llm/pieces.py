@@ -165,14 +165,15 @@ def encoded(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col
     encodes the text; with ``verify`` also ``restored``, whether they decode to it.
 
     Null and empty texts have no ids. A text that holds the model's own mark for
-    spaces is read, and restored, with spaces. Repeated rows each give a row;
+    spaces is read with spaces, and so not restored. Repeated rows each give a row;
     other columns are not read.
     """
 
     def work(batches):
         known: dict[str, bytes] = {}
         for batch in slices(batches):
-            texts = [t.replace(SPACE, " ") for t in strings(batch.column(1))]
+            given = strings(batch.column(1))
+            texts = [t.replace(SPACE, " ") for t in given]
             if len(known) > CACHED_WORDS:
                 known = {}
             known.update(model.coded(set().union(*(words_of(t) for t in texts)) - known.keys()))
@@ -181,7 +182,7 @@ def encoded(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col
             ids = np.frombuffer(b"".join(coded), np.int32)
             columns = [batch.column(0), pa.ListArray.from_arrays(ends, ids)]
             if verify:
-                columns.append(pa.array([model.decode(ids[a:b]) == t for t, a, b in zip(texts, ends, ends[1:])]))
+                columns.append(pa.array([model.decode(ids[a:b]) == t for t, a, b in zip(given, ends, ends[1:])]))
             yield pa.RecordBatch.from_arrays(columns, ["id", "token_ids", "restored"][: len(columns)])
 
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -139,4 +139,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The rows of ``docs`` without those whose component holds a smaller id.
     Rows without an id stay, as do rows that repeat the id of one that stays."""
     extra = near_duplicates(docs, id_col, text_col, shingle, radius).where(F.col(id_col) != F.col("component_id"))
-    return docs.join(extra.select(id_col).distinct(), id_col, "left_anti").select(*docs.columns)
+    return docs.join(extra.select(id_col).distinct(), id_col, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -139,4 +139,4 @@ def drop_blocked(pages: DataFrame, rules: list[UrlRule], default: str = "allow",
                  url_col: str = "url") -> DataFrame:
     """The rows of ``pages`` whose id has no blocked URL."""
     blocked = judge_urls(pages, rules, default, id_col, url_col).where("verdict = 'block'")
-    return pages.join(blocked.select(id_col).distinct(), id_col, "left_anti").select(*pages.columns)
+    return pages.join(blocked.select(id_col).distinct(), id_col, "left_anti").select(*(F.col(f"`{c}`") for c in pages.columns))
