@@ -22,8 +22,8 @@ REST = "(other)"
 ROUNDS = 500
 #: Shares that miss their targets by less than this count as met.
 CLOSE = 1e-3
-#: Values that would cut the sample below this part of all tokens do not decide its size.
-SCARCE = 0.25
+#: Part of all tokens that a sample holds at least, however scarce a value with a target is.
+LEAST = 0.25
 log = logging.getLogger(__name__)
 
 
@@ -79,44 +79,43 @@ def _amounts(held: np.ndarray, share: np.ndarray, total: float) -> np.ndarray:
 
 
 def _largest(held: np.ndarray, share: np.ndarray) -> float:
-    """The largest sample in which all values but the scarce ones can keep the
-    proportions of their shares."""
-    limit = np.divide(held, share, out=np.full(len(held), np.inf), where=share > 0)
-    scarce = limit < SCARCE * held[share > 0].sum()
-    return held[scarce].sum() + share[~scarce].sum() * limit[~scarce].min()
+    """The largest sample in which all values can keep the proportions of their shares."""
+    return np.divide(held, share, out=np.full(len(held), np.inf), where=share > 0).min()
 
 
-def raked(tokens: np.ndarray, marks: list[np.ndarray], shares: list[np.ndarray]) -> np.ndarray:
+def raked(tokens: np.ndarray, marks: list[np.ndarray], shares: list[np.ndarray], least: float = LEAST) -> np.ndarray:
     """For each combination, the part of its tokens to keep, 1 at most.
 
     ``marks[m][c]`` is combination c's value of mark m, ``shares[m]`` the target
-    share of each value. As many tokens are kept as the scarcest value allows, apart
-    from values with next to no tokens for their target: these are kept whole and
-    leave the rest of their share to the others, as do values without tokens. A smaller sample is
-    taken only if it comes closer to the targets; when they contradict each other,
-    the result is the closest mix.
+    share of each value. As many tokens are kept as the scarcest value allows, but no
+    fewer than the part ``least`` of all: values that cannot fill their share of that
+    are kept whole and leave the rest of it to the others, as do values without tokens.
+    So the sample shrinks evenly to its least size as a value becomes scarce. When the
+    targets contradict each other, a smaller sample is taken as long as it comes closer
+    to them, down to the same size.
     """
     held = [np.bincount(m, tokens, len(s)) for m, s in zip(marks, shares)]
     wanted = [np.where(h > 0, s, 0) for h, s in zip(held, shares)]
     wanted = [w / w.sum() for w in wanted]
-    total = min(map(_largest, held, wanted))
-    best, least = _fitted(tokens, marks, [_amounts(h, w, total) for h, w in zip(held, wanted)])
-    while least >= CLOSE:
-        total *= 0.9
+    smallest = least * tokens.sum()
+    total = max(smallest, min(map(_largest, held, wanted)))
+    best, missed = _fitted(tokens, marks, [_amounts(h, w, total) for h, w in zip(held, wanted)])
+    while missed >= CLOSE and total > smallest:
+        total = max(smallest, total * 0.9)
         part, off = _fitted(tokens, marks, [_amounts(h, w, total) for h, w in zip(held, wanted)])
-        if off > least - CLOSE:
+        if off > missed - CLOSE:
             break
-        best, least = part, off
+        best, missed = part, off
     return best
 
 
 def mixed(docs: DataFrame, keep: list[str], sources: Mapping[str, float], languages: Mapping[str, float], topics: Mapping[str, float],
-          topic_words: Mapping[str, str], seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
+          topic_words: Mapping[str, str], seed: int = 17, least: float = LEAST, id_col: str = "doc_id", text_col: str = "text",
           source_col: str = "source", lang_col: str = "lang") -> DataFrame:
     """The columns ``keep`` of each row of ``docs`` as struct ``row``, with its marks ``source``, ``lang``
     and ``topic``, its ``tokens`` (words), ``probability`` and whether it is ``sampled``.
 
-    The mappings give target shares of all tokens. Values that are not listed, null
+    The mappings give target shares of all tokens; ``least`` is the part of them that is sampled whatever the shares. Values that are not listed, null
     among them, keep the share they have, and the targets divide the rest. Whether a row is sampled depends on its id and the
     seed only, so repeated rows go together, as do all rows without an id.
     Texts without words take part with no tokens. An empty table gives an empty one.
@@ -140,7 +139,7 @@ def mixed(docs: DataFrame, keep: list[str], sources: Mapping[str, float], langua
             rest = cells.loc[cells[mark] == REST, "tokens"].sum() / cells["tokens"].sum()
             shares.append(np.array([*(s * (1 - rest) / sum(given.values()) for s in given.values()), rest]))
         tokens = cells.loc[full, "tokens"].to_numpy(float)
-        part = raked(tokens, marks, shares)
+        part = raked(tokens, marks, shares, least)
         cells.loc[full, "part"] = part
         for (mark, given), m, share in zip(targets.items(), marks, shares):
             reached = np.bincount(m, tokens * part, len(share)) / (tokens @ part)

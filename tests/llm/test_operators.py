@@ -177,11 +177,22 @@ def test_mixing_of_contradicting_targets_keeps_the_closest_mix():
 
 def test_mixing_keeps_scarce_values_whole():
     tokens = np.array([1.0, 5_000.0, 4_999.0])
-    kept = tokens * mixing.raked(tokens, [np.arange(3)], [np.array([0.05, 0.5, 0.45])])
-    assert kept[0] == pytest.approx(1) and kept.sum() > 0.9 * tokens.sum()
+    kept = tokens * mixing.raked(tokens, [np.arange(3)], [np.array([0.05, 0.5, 0.45])], least=0.9)
+    assert kept[0] == pytest.approx(1) and kept.sum() == pytest.approx(0.9 * tokens.sum())
     assert kept[1] / kept[2] == pytest.approx(0.5 / 0.45, rel=0.01)
 
 
+def test_mixing_sample_shrinks_without_a_jump():
+    """As one value becomes scarce, the sample falls steadily to its least size."""
+    sizes = []
+    for scarce in np.linspace(0.05, 0.0, 101):
+        tokens = np.array([scarce, 0.5, 0.5 - scarce]) * 1e6
+        part = mixing.raked(tokens[tokens > 0], [np.arange(3)[tokens > 0]], [np.array([0.05, 0.5, 0.45])])
+        sizes.append(tokens[tokens > 0] @ part / 1e6)
+    steps = -np.diff(sizes[:-1])
+    assert steps.min() > -1e-6 and steps.max() < 0.02 and sizes[-2] == pytest.approx(mixing.LEAST)
+
+
 def test_mixing_odd_rows(spark, odd):
     assert jobs.mixture(odd, odd.columns).count() == len(ODD)
     assert jobs.mixture(odd.limit(0), odd.columns).count() == 0
