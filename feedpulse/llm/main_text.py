@@ -27,6 +27,8 @@ TAG = re.compile(
       | <(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>
       | <[!?/][^>]*+>""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: A word in a class name; letters between digits belong to generated names.
+WORD = re.compile(r"(?<![^\W_])[a-z]+(?=\d*(?:[\W_]|$))")
 LABEL = re.compile(r'data-label="(\w+)"')
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
@@ -38,12 +40,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 
 def _marks(name: str, attributes: str) -> frozenset[str]:
-    """An element's tag name, and the words in its class, id and role. Those of
-    ``body`` and ``html`` tell of the page's layout, not of their text."""
+    """An element's tag name, and its classes, ids and roles as ``.`` and their words,
+    such as ``.site.header``. Those of ``body`` and ``html`` tell of the page's
+    layout, not of their text."""
     if name in ("html", "body"):
         return frozenset([name])
     named = " ".join(filter(None, sum(NAMES.findall(attributes), ()))) if "=" in attributes else ""
-    return frozenset([name, *("." + w for w in re.findall(r"[a-z]+", named.lower()))])
+    return frozenset([name, *("." + ".".join(words) for n in named.split() if (words := WORD.findall(n.lower())))])
 
 
 def _read(html: str) -> Iterable[tuple[str, str, tuple]]:
@@ -71,9 +74,23 @@ def _read(html: str) -> Iterable[tuple[str, str, tuple]]:
     yield html[at:], "", tuple(opened)
 
 
+def best_stretch(gains: list[float], costs: list[float]) -> tuple[float, int, int]:
+    """The highest sum of a contiguous stretch and its bounds, in one pass. A stretch
+    gains from each of its runs and pays for the tags between them."""
+    best, total, start, bounds = 0.0, 0.0, 0, (0, 0)
+    for i, (gain, cost) in enumerate(zip(gains, costs)):
+        if total <= 0:
+            total, start = 0.0, i
+        total += gain
+        if total > best:
+            best, bounds = total, (start, i + 1)
+        total -= cost
+    return best, *bounds
+
+
 class PageModel:
-    """What was learned: ``other``, the marks of elements that hold no main text,
-    and ``cost``, what each tag takes off a stretch's sum."""
+    """What was learned: ``other``, the tags and the words of class names that go
+    with elements without main text, and ``cost``, what each tag takes off a stretch's sum."""
 
     def __init__(self, pages: Iterable[str] = LABELLED_PAGES):
         words, tags = {"main": Counter(), "other": Counter()}, {"main": Counter(), "other": Counter()}
@@ -81,7 +98,7 @@ class PageModel:
             for text, tag, opened in _read(page):
                 labels = [m[1] for _, _, attributes in opened if (m := LABEL.search(attributes))]
                 if labels:
-                    for mark in frozenset().union(*(marks for _, marks, _ in opened)):
+                    for mark in {part for _, marks, _ in opened for mark in marks for part in self._parts(mark)}:
                         words[labels[-1]][mark] += len(text.split())
                     tags[labels[-1]][tag] += 1
         share = {mark: words["main"][mark] / max(1, words["main"][mark] + words["other"][mark])
@@ -91,12 +108,27 @@ class PageModel:
         self.cost = {tag: 0.1 + 0.6 * (tags["other"][tag] + 1) / (tags["main"][tag] + tags["other"][tag] + 2)
                      for tag in tags["main"] | tags["other"]}
 
+    @staticmethod
+    def _parts(mark: str) -> list[str]:
+        return ["." + word for word in mark[1:].split(".")] if mark[0] == "." else [mark]
+
+    def _telling(self, marks: frozenset[str]) -> set[str]:
+        """The marks that tell of something else than main text: at least half of their
+        words do, or the last one, which names the thing."""
+        found = set()
+        for mark in marks:
+            known = [part in self.other for part in self._parts(mark)]
+            if known[-1] or 2 * sum(known) >= len(known):
+                found.add(mark)
+        return found
+
     def extract(self, html: str) -> str:
         """The main text, its blocks joined by single spaces; empty if there is none."""
         runs = [(text, tag, [marks for _, marks, _ in opened]) for text, tag, opened in _read(html)]
-        core = {name for _, _, opened in runs for marks in opened if not marks & self.other for name in marks & self.core}
+        telling = {marks: self._telling(marks) for marks in {m for _, _, opened in runs for m in opened}}
+        core = {name for marks, found in telling.items() if not found for name in marks & self.core}
         inside = [not core or any(core & marks for marks in opened) for _, _, opened in runs]
-        other = [self._is_other(opened) for _, _, opened in runs]
+        other = [self._is_other(opened, telling) for _, _, opened in runs]
         best, text = self._stretch(runs, inside, [i and not o for i, o in zip(inside, other)], bool(core))
         if any(i and o for i, o in zip(inside, other)):
             marked, whole = self._stretch(runs, inside, inside, bool(core))
@@ -106,25 +138,19 @@ class PageModel:
 
     def _stretch(self, runs: list[tuple], inside: list[bool], counted: list[bool], core: bool) -> tuple[float, str]:
         """The highest sum of a stretch, and the text of the ``counted`` runs in it."""
-        best, total, start, stretch = 0.0, 0.0, 0, (0, 0)
-        parts = []
-        for i, (text, tag, _) in enumerate(runs):
-            words = len(text.split()) if counted[i] else 0
-            if total <= 0:
-                total, start = 0.0, i
-            total += words
-            if total > best:
-                best, stretch = total, (start, i + 1)
-            total -= self.cost.get(tag, 0.4) * (WITHIN if core and inside[i] else 1)
-            parts.append((text if words else "") + ("" if tag in INLINE else "\n"))
-        return best, " ".join(unescape("".join(parts[slice(*stretch)])).split())
-
-    def _is_other(self, opened: list[frozenset[str]]) -> bool:
+        gains = [len(text.split()) if c else 0 for (text, _, _), c in zip(runs, counted)]
+        costs = [self.cost.get(tag, 0.4) * (WITHIN if core and i else 1) for (_, tag, _), i in zip(runs, inside)]
+        best, start, end = best_stretch(gains, costs)
+        parts = [(text if gain else "") + ("" if tag in INLINE else "\n")
+                 for (text, tag, _), gain in zip(runs[start:end], gains[start:end])]
+        return best, " ".join(unescape("".join(parts)).split())
+
+    def _is_other(self, opened: list[frozenset[str]], telling: dict[frozenset[str], set[str]]) -> bool:
         """Whether the nearest marked element holds no main text. An article's own
         header belongs to it; a page's header does not."""
         for k in range(len(opened) - 1, -1, -1):
-            found = opened[k] & self.other
-            if found and not (found <= {"header", ".header"} and any(m & self.core for m in opened[:k])):
+            found = telling[opened[k]]
+            if found and not (all(m.endswith("header") for m in found) and any(m & self.core for m in opened[:k])):
                 return True
             if opened[k] & self.core:
                 return False
