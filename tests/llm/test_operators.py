@@ -114,14 +114,20 @@ def test_url_rules(spark):
         7: ("example.com", "*ample.com/*/http:", "block"), 8: ("w.org", "org/fr/", "allow")}
 
 
-def test_nearest_vectors_recall_and_odd_rows(spark):
+@pytest.mark.parametrize("shard, task", [(4_096, 16_384), (100, 7)])
+def test_nearest_vectors_recall_and_odd_rows(spark, monkeypatch, shard, task):
+    """In one shard, and in several with their queries divided among tasks."""
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", shard)
+    monkeypatch.setattr(neighbours, "TASK_QUERIES", task)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", task)
     random_numbers = np.random.default_rng(1)
     vectors = random_numbers.normal(size=(1_500, 24)).round(3)
     vectors[700:760] = vectors[700]
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(0, vectors[0].tolist())]
     bad = [(9_000, None), (9_050, [0.0] * 24), (9_100, [float("nan")] * 24), (9_150, [None] * 24), (9_200, [])]
-    found = neighbours.nearest_vectors(spark.createDataFrame(rows + bad, "vec_id long, embedding array<double>"),
-                                       neighbours.F.col("vec_id") % 50 == 0).collect()
+    table = spark.createDataFrame(rows + bad, "vec_id long, embedding array<double>").selectExpr("*", "1 as id", "2 as size")
+    found = neighbours.nearest_vectors(table, neighbours.F.col("vec_id") % 50 == 0).collect()
+    assert neighbours.nearest_vectors(table.limit(0), neighbours.F.col("vec_id") % 50 == 0).count() == 0
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     hits = 0
     for query in range(0, 1_500, 50):
