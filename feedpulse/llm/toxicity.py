@@ -30,7 +30,9 @@ PIECE = 24
 #: of clean ones. The labels decide which of these bars finds toxic documents best.
 BARS = (6, 5, 4.5, 4, 3.5, 3, 2.5, 2, 1.5)
 FOLDS = 5
-MAX_INSULTS = 400
+#: Misspellings of each kind that training makes of an insult, and their weight together.
+VARIANTS = 4
+MISSPELT = 0.5
 MAX_LANDMARKS = 24
 CACHED_WORDS = 1_000_000
 SPACED = re.compile(r"(?<!\S)(?:\w[^\w\s]*\s){3,}\w(?!\w)")
@@ -67,10 +69,14 @@ def _apart(documents: list[set[str]]) -> list[set[str]]:
     return kept
 
 
-def _with_insertions(words: list[str], random: np.random.Generator) -> list[str]:
-    """Each word with one letter put in at a random place."""
-    return [w[:at] + chr(97 + int(letter)) + w[at:] for w in words
-            for at, letter in zip(random.integers(1, len(w), 4), random.integers(0, 26, 4))]
+def _misspelt(word: str, random: np.random.Generator) -> list[str]:
+    """The word with a letter put in, left out, doubled, and swapped with the next,
+    each at ``VARIANTS`` random places behind the first letter."""
+    variants = []
+    for at in random.integers(1, len(word), VARIANTS).tolist():
+        variants += [word[:at] + chr(97 + int(random.integers(26))) + word[at:], word[:at] + word[at + 1 :],
+                     word[:at] + word[at - 1 :], word[: at - 1] + word[at] + word[at - 1] + word[at + 1 :]]
+    return variants
 
 
 def _telling(toxic: list[set[str]], clean: list[set[str]]) -> dict[str, float]:
@@ -107,18 +113,20 @@ class ToxicityModel:
                         for documents in (toxic, clean))
         in_toxic, in_clean = Counter(w for d in toxic for w in d), Counter(w for d in clean for w in d)
         value, bar = (_telling(toxic, clean), _bar(toxic, clean)) if toxic else ({}, 0)
-        insults = [w for w in sorted(value, key=lambda w: (-value[w], w)) if value[w] >= bar][:MAX_INSULTS]
+        insults = [w for w in sorted(value, key=lambda w: (-value[w], w)) if value[w] >= bar]
         self.svm, self.scale = None, np.array([1.0, 1.0, 1.0, -1.0])
         if not insults or not in_clean:
             return
         every = sorted(set(in_clean) - set(insults))
         common = [w for w, _ in in_clean.most_common(1_000) if w not in insults]
         rare = sorted(every, key=lambda w: xxhash.xxh32_intdigest(w))[:4_000]
-        like = kernel(every, insults[:60]).max(axis=1)
+        like = np.max([kernel(every, insults[i : i + 50]).max(axis=1) for i in range(0, len(insults), 50)], axis=0)
         near = [every[i] for i in np.argsort(-like)[:4_000]]
-        positive, negative = insults + _with_insertions(insults, random), common + rare + near
+        variants = [[v for v in _misspelt(w, random) if v not in in_clean] for w in insults]
+        positive, negative = insults + sum(variants, []), common + rare + near
         seen = np.array([in_toxic[w] for w in insults])
-        weights = np.concatenate([seen, np.repeat(seen, 4) / 8, [in_clean[w] for w in negative]])
+        shared = [n * MISSPELT / len(v) for n, v in zip(seen, variants) for _ in v]
+        weights = np.concatenate([seen, shared, [in_clean[w] for w in negative]])
         self.svm = KernelSvm(spread(insults, MAX_LANDMARKS) + spread(near, MAX_LANDMARKS // 3) + common[:1])
         self.svm.fit(positive + negative, np.repeat([1.0, -1.0], [len(positive), len(negative)]), weights)
 

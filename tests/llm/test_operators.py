@@ -236,6 +236,18 @@ def test_toxicity_learns_from_few_labels(spark, size, recall):
     assert right.sum() >= recall * (pairs.toxic == 1).sum()
 
 
+def test_toxicity_tolerates_misspelt_insults():
+    """One letter put in, left out or doubled, and signs between the letters. The documents are made up."""
+    chance = random.Random(3)
+    parts = ["ba", "ke", "li", "mo", "nu", "ter", "sta", "ing", "ed", "on"]
+    usual = ["".join(chance.choices(parts, k=chance.randint(2, 4))) for _ in range(1_500)]
+    toxic, clean = ([{*chance.sample(usual, 30), *more} for _ in range(size)] for size, more in ((200, ["idiot"]), (800, [])))
+    model = toxicity.ToxicityModel(toxic, clean)
+    scores = {word: float(model.score([model.evidence(model.decide([*usual[:30], word]))])[0])
+              for word in ["idiot", "idxiot", "idot", "idiiot", "i.d.i.o.t", "idiom", "audit", "period"]}
+    assert [word for word, score in scores.items() if score >= 0.5] == ["idiot", "idxiot", "idot", "idiiot", "i.d.i.o.t"]
+
+
 def test_toxicity_of_odd_rows(spark, odd):
     model = toxicity.ToxicityModel([{"idiot", f"w{i}"} for i in range(40)], [{"word", f"v{i}"} for i in range(200)])
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(odd, model).collect()}
