@@ -14,7 +14,7 @@ from feedpulse.functions.timecols import DEFAULT_AS_OF_MS, to_ms
 from feedpulse.operators import counts as C
 from feedpulse.operators import edits as E
 from feedpulse.operators import payloads as P
-from feedpulse.operators import repairs
+from feedpulse.operators import repairs, revisions
 from feedpulse.operators import series as S
 from feedpulse.operators import sliding as W
 from feedpulse.plans import loaders as L
@@ -275,3 +275,8 @@ def vandal_patrol_job(spark: SparkSession, tables_dir: str, out_path: str | None
     listed = repairs.vandal_patrol(E.parse_edits(raw), E.moderation_log(E.rejected_edits(raw)))
     listed.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def lost_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits the feed has not delivered, and when each was lost."""
+    return revisions.lost_edits(L.edits(spark, tables_dir))

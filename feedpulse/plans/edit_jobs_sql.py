@@ -293,3 +293,22 @@ SELECT a.*,
           AND regexp_replace(target, '[^\\x20-\\x7F]', '', 'g') = 'User:' || a.username) AS blocked_at,
        (SELECT count(*) FROM ({PARSE_EDITS_SQL}) e WHERE e.username = a.username AND e.ts > a.last_revert) AS edits_after
 FROM a"""
+
+_QUERY = r"regexp_extract(diff, '^[^?#]*\?([^#]*)', 1)"
+
+LOST_EDITS_SQL = rf"""
+WITH q AS (SELECT *, regexp_extract({_QUERY}, '(^|&)diff=([^&]*)', 2) AS d, regexp_extract({_QUERY}, '(^|&)oldid=([^&]*)', 2) AS o,
+                  regexp_matches({_QUERY}, '(^|&)diff=') AS has_d, regexp_matches({_QUERY}, '(^|&)oldid=') AS has_o
+           FROM ({PARSE_EDITS_SQL})),
+n AS (SELECT *, CASE WHEN regexp_full_match(d, '[0-9]+') THEN try_cast(d AS BIGINT) END AS dn,
+             CASE WHEN regexp_full_match(o, '[0-9]+') THEN try_cast(o AS BIGINT) END AS onum FROM q),
+e AS (SELECT channel, page, ts, CASE WHEN has_d THEN dn ELSE onum END AS revision, CASE WHEN has_d THEN onum END AS parent
+      FROM n WHERE CASE WHEN has_d THEN dn IS NOT NULL AND (NOT has_o OR onum IS NOT NULL) ELSE onum IS NOT NULL END)
+SELECT a.channel, a.parent AS revision, a.page,
+       (SELECT min(ts) FROM e b WHERE b.channel IS NOT DISTINCT FROM a.channel AND b.revision =
+          (SELECT max(c.revision) FROM e c WHERE c.channel IS NOT DISTINCT FROM a.channel AND c.revision < a.parent)) AS lost_after,
+       a.ts AS noticed_at
+FROM (SELECT * FROM e WHERE parent IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY channel, parent ORDER BY ts NULLS LAST, page) = 1) a
+WHERE NOT EXISTS (SELECT 1 FROM e b WHERE b.channel IS NOT DISTINCT FROM a.channel AND b.revision = a.parent)
+  AND a.parent > (SELECT min(revision) FROM e b WHERE b.channel IS NOT DISTINCT FROM a.channel)"""

@@ -68,6 +68,7 @@ CASES = [
     (E.channel_daily_report, ES.CHANNEL_DAILY_REPORT_SQL),
     (E.vandalism_repair_times, ES.VANDALISM_REPAIR_TIMES_SQL),
     (E.vandal_patrol_job, ES.VANDAL_PATROL_JOB_SQL),
+    (E.lost_edits, ES.LOST_EDITS_SQL),
     (A.activity_gaps, AS.ACTIVITY_GAPS_SQL),
     (A.repository_activity, AS.REPOSITORY_ACTIVITY_SQL),
 ]
