@@ -11,6 +11,7 @@ from feedpulse.session import scratch_path, table_path
 from feedpulse.sources import read_roster_pages
 from feedpulse.streaming import published as PUB
 from feedpulse.streaming.activity_app import read_activity, run_activity_app, run_activity_ingest
+from feedpulse.streaming.activity_archive import run_activity_archive
 from feedpulse.streaming.activity_windows import run_activity_window_store
 from feedpulse.streaming.burst_alerts import run_burst_alerts
 from feedpulse.streaming.edit_app import (ROUTE_ANOMALIES, ROUTE_CHANNEL_COUNTS, ROUTE_TOP_PAGES,
@@ -104,6 +105,12 @@ def activity_window_store_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return run_activity_window_store(spark, table_path(tables_dir, "polls"), out).table(spark)
 
 
+def activity_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams polls into a lasting archive of every member event, with its repository,
+    action and time; returns the archive."""
+    return run_activity_archive(spark, table_path(tables_dir, "polls"), scratch_path(spark, "activity-archive")).table(spark)
+
+
 def moderation_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the feed's blocks, deletions, uploads and other log actions into a table;
     returns the table."""
@@ -123,5 +130,5 @@ def roster_refresh_job(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 __all__ = ["edit_stream_job", "edit_log_archive", "edit_reject_quarantine", "vandalism_stream",
            "anomalies_stream", "top_lists_stream", "activity_ingest_job", "activity_stream_job",
-           "edit_burst_alerts_job", "edit_window_store_job", "activity_window_store_job",
+           "edit_burst_alerts_job", "edit_window_store_job", "activity_window_store_job", "activity_archive_job",
            "moderation_log_job", "roster_refresh_job"]

@@ -1,7 +1,8 @@
 """DuckDB statements of the expected results of the streaming applications and
 table-writing jobs: what they leave behind once all landed rows are read."""
 
-from feedpulse.plans.activity_jobs_sql import MEMBER_ROSTER_SQL, NEW_ACTIVITY_SQL, MEMBER_ACTIVITY_SQL
+from feedpulse.plans.activity_jobs_sql import (MEMBER_ACTIVITY_SQL, MEMBER_ROSTER_SQL, NEW_ACTIVITY_SQL,
+                                               PARSE_ACTIVITY_SQL)
 from feedpulse.plans.edit_jobs_sql import (MODERATION_LOG_SQL, PARSE_EDITS_SQL, READ_CHANNELS_SQL, REJECTED_EDITS_SQL,
                                            VANDALISM_REVERTS_SQL, _DEV, _MEAN)
 
@@ -93,3 +94,19 @@ SELECT channel, page, make_timestamptz(min(e) * 600000000) AS first_boundary,
        max(deviations) AS peak_deviations,
        max(e) = (SELECT max(epoch_ms(ts)) // 600000 FROM raw_messages) AS is_open
 FROM r GROUP BY channel, page, run"""
+
+
+def _text(path: str) -> str:
+    return f"CASE WHEN json_type(e, '{path}') = 'VARCHAR' THEN json_extract_string(e, '{path}') END"
+
+
+_EVENTS = PARSE_ACTIVITY_SQL.replace("SELECT id,", f"""SELECT pos, {_text("$.created_at")} AS created, {_text("$.repo.name")} AS repo,
+       {_text("$.payload.action")} AS action, {_text("$.payload.ref_type")} AS ref_type, id,""", 1)
+
+ACTIVITY_ARCHIVE_JOB_SQL = f"""
+WITH ev AS ({_EVENTS})
+SELECT username, id, event_type,
+       CASE WHEN regexp_full_match(created, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+            THEN TRY_CAST(created AS TIMESTAMPTZ) END AS created_at, repo, action, ref_type,
+       (SELECT arg_min(f.ts, f.poll_seq) FROM ev f WHERE f.username = ev.username AND f.id = ev.id) AS first_seen
+FROM ev QUALIFY row_number() OVER (PARTITION BY username, id ORDER BY poll_seq DESC, pos) = 1"""

@@ -22,6 +22,7 @@ CASES = [
     (S.edit_burst_alerts_job, SS.EDIT_BURST_ALERTS_JOB_SQL),
     (S.edit_window_store_job, SS.EDIT_WINDOW_STORE_JOB_SQL),
     (S.activity_window_store_job, SS.ACTIVITY_WINDOW_STORE_JOB_SQL),
+    (S.activity_archive_job, SS.ACTIVITY_ARCHIVE_JOB_SQL),
 ]
 
 
