@@ -23,3 +23,19 @@ def test_lost_edits_by_hand(spark):
     found = {(r.channel, r.revision, r.page, r.lost_after, r.noticed_at) for r in lost_edits(edits).collect()}
     assert found == {("a", 30, "Q", at(1), at(5)), ("a", 55, "R", at(6), at(4)), (None, 6, "N", at(1), at(3))}
     assert lost_edits(edits.limit(0)).count() == 0
+
+
+def test_feed_is_read_once(spark):
+    """The links of a long feed cost the most, so no branch of the plan may read them again."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [("a", "P", f"https://x.example.org/w?diff={n}&oldid={n - 1}", at(n)) for n in range(10, 50, 2)]
+    edits = spark.createDataFrame(rows, "channel string, page string, diff string, ts timestamp")
+    found = lost_edits(edits.mapInArrow(counted, edits.schema)).collect()
+    assert sorted(r.revision for r in found) == list(range(11, 49, 2))
+    assert read.value == len(rows)
