@@ -6,7 +6,8 @@
 2. Passages that recur are confirmed: whole pieces by their hashes, and pieces that
    only share an anchor window by window. Their texts make up the phrases.
 3. Documents are dealt into buckets. Each bucket gets the phrases of its own pieces,
-   compiles them into one Aho-Corasick automaton and streams its documents through it.
+   compiles them into one Aho-Corasick automaton and streams those of its documents
+   through it that share an anchor with others.
 
 Sizes of pieces, automata and buckets are bounded whatever the number of documents,
 and a passage shared by very many documents reaches each bucket once. Aggregates are
@@ -159,6 +160,33 @@ def _stretches(parts: list[dict]) -> list[tuple]:
     return out
 
 
+def cut_repeats(texts: pa.Table, found: pa.Table) -> pa.Table:
+    """A bucket's documents without the phrases that earlier ones have. Rows of ``found``
+    name either a phrase or, by ``id``, a document to be searched for them; in the others
+    nothing can recur."""
+    phrases, sharing = {}, set()
+    for _, piece, since, parts, doc_id in zip(*(c.to_pylist() for c in found.columns)):
+        if piece is None:
+            sharing.add(doc_id)
+            continue
+        words = tuple(piece.split())
+        whole = [] if since is None else [(0, len(words), since)]
+        for first, end, above in whole + _stretches(parts or []):
+            phrase = words[first:end]
+            phrases[phrase] = min(above, phrases.get(phrase, above))
+    dictionary = Dictionary(phrases) if phrases else None
+    kept, n_words, n_removed = [], [], []
+    for doc_id, text in zip(texts.column(1).to_pylist(), utf8(texts.column(2))):
+        words = stay = text.split()
+        if dictionary and doc_id in sharing:
+            stay = [w for w, gone in zip(words, dictionary.repeated(words, doc_id).tolist()) if not gone]
+        kept.append(b" ".join(stay).decode())
+        n_words.append(len(words))
+        n_removed.append(len(words) - len(stay))
+    return pa.table([texts.column(1), pa.array(kept, pa.string()), pa.array(n_words, pa.int64()),
+                     pa.array(n_removed, pa.int64())], ["id", "text", "n_words", "n_removed"])
+
+
 def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, the words that stay as ``text``, joined by
     one space, ``n_words`` before and ``n_removed``.
@@ -176,30 +204,11 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     anchors = pieces.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     anchors = materialized(anchors.where("first < last").select("anchor"), "shared-anchors")
     pieces = materialized(pieces.join(anchors, "anchor", "left_semi"), "shared-pieces")
-    needed = (pieces.select(*KEY, F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(buckets)).alias("bucket"))
-              .distinct().join(recurring_phrases(slim, pieces, window), KEY).select("bucket", "words", "since", "parts"))
-
-    def work(texts: pa.Table, found: pa.Table) -> pa.Table:
-        phrases = {}
-        for _, piece, since, parts in zip(*(c.to_pylist() for c in found.columns)):
-            words = tuple(piece.split())
-            whole = [] if since is None else [(0, len(words), since)]
-            for first, end, above in whole + _stretches(parts or []):
-                phrase = words[first:end]
-                phrases[phrase] = min(above, phrases.get(phrase, above))
-        dictionary = Dictionary(phrases) if phrases else None
-        kept, n_words, n_removed = [], [], []
-        for doc_id, text in zip(texts.column(1).to_pylist(), utf8(texts.column(2))):
-            words = text.split()
-            gone = np.zeros(len(words), bool)
-            if dictionary and doc_id is not None:
-                gone = dictionary.repeated(words, doc_id)
-            kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]).decode())
-            n_words.append(len(words))
-            n_removed.append(int(gone.sum()))
-        return pa.table([texts.column(1), pa.array(kept, pa.string()), pa.array(n_words), pa.array(n_removed)],
-                        ["id", "text", "n_words", "n_removed"])
+    bucket = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(buckets)).alias("bucket")
+    needed = (pieces.select(*KEY, bucket).distinct().join(recurring_phrases(slim, pieces, window), KEY)
+              .select("bucket", "words", "since", "parts")
+              .unionByName(pieces.select(bucket, "id").distinct(), allowMissingColumns=True))
 
     out = slim.select(home, "id", "text").groupBy("bucket").cogroup(needed.groupBy("bucket")).applyInArrow(
-        work, f"id {type_of(slim, 'id')}, text string, n_words long, n_removed long")
+        cut_repeats, f"id {type_of(slim, 'id')}, text string, n_words long, n_removed long")
     return out.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "n_words", "n_removed")

@@ -6,6 +6,7 @@ import re
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedpulse.llm import jobs, periodic, repeats
@@ -67,6 +68,18 @@ def test_repeated_passages_of_an_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_only_documents_that_share_an_anchor_are_searched(monkeypatch):
+    searched, search = [], repeats.Dictionary.repeated
+    monkeypatch.setattr(repeats.Dictionary, "repeated", lambda *args: searched.append(args[2]) or search(*args))
+    texts = pa.table({"bucket": [0] * 4, "id": [1, 2, 3, None], "text": ["a b c", "x a b c", " y\n z ", "a b c"]})
+    found = pa.table({"bucket": [0] * 3, "words": [b"a b c", None, None], "since": [1, None, None],
+                      "parts": pa.array([None] * 3, pa.list_(pa.struct({"first": pa.int32(), "end": pa.int32(), "since": pa.int64()}))),
+                      "id": [None, 1, 2]})
+    assert [tuple(r.values()) for r in repeats.cut_repeats(texts, found).to_pylist()] == [
+        (1, "a b c", 3, 0), (2, "x", 4, 3), (3, "y z", 2, 0), (None, "a b c", 3, 0)]
+    assert searched == [1, 2]
+
+
 def runs_by_definition(words):
     found = set()
     for lag in range(1, len(words) // 4 + 1):
